@@ -52,3 +52,31 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Name ``df`` for SQL in this session, replacing any earlier view."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def global_index(df: DataFrame, order_col: str, index_col: str = "index") -> DataFrame:
+    """Number the rows 0, 1, 2, ... by ``order_col`` ascending, without a global window.
+
+    The table is range-partitioned and sorted within partitions; each row's
+    position inside its partition comes from ``monotonically_increasing_id``
+    and each partition's offset from a prefix sum over the (few) partition
+    counts, which is broadcast back.  No task holds more than one range.
+    """
+    local_bits = 33
+    ranged = df.repartitionByRange(F.col(order_col)).sortWithinPartitions(order_col)
+    tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).withColumns(
+        {
+            "__part": F.shiftright(F.col("__id"), local_bits),
+            "__pos": F.col("__id").bitwiseAND(F.lit((1 << local_bits) - 1)),
+        }
+    )
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn(
+        "__offset",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("__part", "__offset")
+    return (
+        tagged.join(F.broadcast(offsets), "__part")
+        .withColumn(index_col, F.col("__offset") + F.col("__pos"))
+        .drop("__id", "__part", "__pos", "__offset")
+    )
