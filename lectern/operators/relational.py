@@ -69,7 +69,7 @@ def global_index(df: DataFrame, order_col: str, index_col: str = "index") -> Dat
             "__part": F.shiftright(F.col("__id"), local_bits),
             "__pos": F.col("__id").bitwiseAND(F.lit((1 << local_bits) - 1)),
         }
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",

@@ -353,3 +353,62 @@ UNION ALL SELECT 'course_without_title', count(DISTINCT course_id) FROM chapters
 UNION ALL SELECT 'course_without_chapters', count(DISTINCT course_id) FROM courses
   WHERE course_id NOT IN (SELECT course_id FROM chapters)
 """
+
+
+# --- recommendations ---------------------------------------------------------------------------
+
+RECOMMENDATIONS = 5
+ALS_RANK = 10
+ALS_ITERATIONS = 10
+ALS_REGULARIZATION = 0.1
+
+
+def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: int = RECOMMENDATIONS, seed: int = 42) -> DataFrame:
+    """Top ``k`` unseen chapters per viewer from an implicit-feedback factorisation.
+
+    Feedback strength is the number of views of (user, chapter).  Users
+    are renumbered densely with a distributed index (the factorisation
+    needs integer ids).  To leave ``k`` unseen chapters after removing the
+    seen ones, each user is scored for ``k + s`` items, where ``s`` bounds
+    the chapters they saw; users are grouped into power-of-two tiers of
+    ``s`` so each tier needs one blocked scoring pass.  The model is saved.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    from lectern.operators.relational import global_index
+
+    feedback = known_views(views, chapters).groupBy("user_id", "chapter_id").agg(
+        F.count(F.lit(1)).cast("float").alias("strength")
+    )
+    users = global_index(feedback.select("user_id").distinct(), "user_id", "user_index").withColumn(
+        "user_index", F.col("user_index").cast("int")
+    )
+    indexed = feedback.join(users, "user_id").persist()
+    als = ALS(
+        userCol="user_index", itemCol="chapter_id", ratingCol="strength", implicitPrefs=True, rank=ALS_RANK,
+        maxIter=ALS_ITERATIONS, regParam=ALS_REGULARIZATION, seed=seed, coldStartStrategy="drop",
+    )
+    model = als.fit(indexed)
+    model.write().save(f"{out_dir}/model")
+
+    seen = indexed.groupBy("user_index").agg(F.count(F.lit(1)).alias("seen"))
+    tiered = seen.withColumn("tier", F.ceil(F.log2(F.col("seen") + 1)).cast("int"))
+    tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
+    recs = None
+    for tier in tiers:
+        subset = tiered.where(F.col("tier") == tier).select("user_index")
+        part = model.recommendForUserSubset(subset, k + 2**tier)
+        recs = part if recs is None else recs.unionByName(part)
+    candidates = recs.select("user_index", F.explode("recommendations").alias("r")).select(
+        "user_index", F.col("r.chapter_id").alias("chapter_id"), F.col("r.rating").cast("double").alias("score")
+    )
+    unseen = candidates.join(indexed.select("user_index", "chapter_id"), ["user_index", "chapter_id"], "left_anti")
+    ranked = top_k_per_group(unseen, ["user_index"], [F.desc("score"), F.asc("chapter_id")], k)
+    return ranked.join(users, "user_index").select(
+        "user_id", F.col("rank").cast("int"), F.col("chapter_id").cast("int"), "score"
+    )
+
+
+def chapter_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    views, chapters, _ = _tables(spark, data_dir)
+    return recommend_chapters(views, chapters, run_folder(spark, "chapter_recommendations"))

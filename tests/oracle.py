@@ -28,7 +28,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
+        if abs(v) < 1e-12:
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (np.floating,)):

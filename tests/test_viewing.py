@@ -78,3 +78,28 @@ def test_quantiles_are_actual_counts_within_rank_error(spark, odd):
 def test_catalog_joins_do_not_shuffle_the_log(spark, sf001):
     plan = vw.views_with_courses(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_recommendations_are_unseen_and_complete(spark, data_root):
+    d = data_root + "/sf0.1"
+    recs = vw.chapter_recommendations(spark, d)
+    rows = recs.collect()
+    _, seen_rows = duckdb_rows(d, "SELECT DISTINCT v.user_id, v.chapter_id FROM chapter_views v JOIN chapters USING (chapter_id)")
+    seen = {}
+    for u, c in seen_rows:
+        seen.setdefault(u, set()).add(c)
+    _, (n_chapters,) = duckdb_rows(d, "SELECT count(DISTINCT chapter_id) FROM chapter_views JOIN chapters USING (chapter_id)")
+    n_chapters = n_chapters[0]
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.user_id, []).append(r)
+    assert set(by_user) == {u for u, s in seen.items() if len(s) < n_chapters}
+    for u, rs in by_user.items():
+        rs.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rs] == list(range(1, len(rs) + 1))
+        assert len(rs) == min(5, n_chapters - len(seen[u]))
+        assert all(r.chapter_id not in seen[u] for r in rs)
+        assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
+    _, views = duckdb_rows(d, "SELECT chapter_id, count(*) FROM chapter_views JOIN chapters USING (chapter_id) GROUP BY 1 ORDER BY 2 DESC, 1")
+    top = {c for c, _ in views[: max(1, len(views) // 10)]}
+    assert sum(r.chapter_id in top for r in rows) > len(rows) / 10
