@@ -43,6 +43,9 @@ UTC_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,
 # How long a redelivery may trail its first delivery (by append time).
 REDELIVERY_HORIZON = "1 day"
 
+# Files per day and batch in the event table.
+WRITE_BUCKETS = 4
+
 EVENT_COLUMNS = ["event_id", "user_id", "chapter_id", "viewed_at", "seconds"]
 QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
@@ -124,8 +127,16 @@ def _write_batch(events_dir: str, report_dir: str):
         rows = batch.select(*EVENT_COLUMNS).withColumns({"day": F.to_date("viewed_at"), "batch": F.lit(batch_id)})
         rows.persist()
         try:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(
-                events_dir
+            # Cluster by day and a hash bucket so each day gets at most
+            # WRITE_BUCKETS files per batch, while a busy day still spreads
+            # over several tasks.
+            bucket = F.pmod(F.xxhash64("event_id"), F.lit(WRITE_BUCKETS))
+            (
+                rows.repartition("day", bucket)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch")
+                .parquet(events_dir)
             )
             days = [r.day for r in rows.select("day").distinct().collect() if r.day is not None]
         finally:
@@ -134,7 +145,13 @@ def _write_batch(events_dir: str, report_dir: str):
             return
         touched = spark.read.parquet(events_dir).where(F.col("day").isin(days))
         report = daily_activity(touched.select(*EVENT_COLUMNS))
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(report_dir)
+        (
+            report.repartition("day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(report_dir)
+        )
 
     return write
 
@@ -220,3 +237,19 @@ def view_messages_from_log(views: DataFrame) -> DataFrame:
 def publish_views(views: DataFrame, topic_dir: str) -> DataFrame:
     """Write the messages to the topic folder and return them as written."""
     return write_and_reload(view_messages_from_log(views), topic_dir)
+
+
+def publish_stream(views: DataFrame, topic_dir: str, checkpoint: str):
+    """Publish a stream of logged views as keyed messages, exactly once.
+
+    The file sink and the checkpoint make a restarted or replayed batch
+    leave the topic folder unchanged.  Returns the started query.
+    """
+    return (
+        view_messages_from_log(views)
+        .writeStream.format("parquet")
+        .option("path", topic_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
