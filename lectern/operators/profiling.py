@@ -85,28 +85,31 @@ def pearson(x: Column, y: Column) -> tuple[Column, Column]:
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson r for every (left, right) pair, in one scan.
 
-    Returns ``left_column, right_column, r, pairs``.  Each unordered pair is
-    computed once; a pair and its mirror share the value.
+    Returns ``left_column, right_column, r, pairs``.  Each input row is
+    stacked into one (pair, x, y) row per unordered pair, and the stable
+    co-moment aggregates run per pair with partial aggregation, so the
+    shuffle carries one small buffer per pair and task.  A pair and its
+    mirror share the value.
     """
     unique = sorted({tuple(sorted(p)) for p in pairs})
-    index = {p: i for i, p in enumerate(unique)}
-    aggs = []
-    for i, (a, b) in enumerate(unique):
-        r, n = pearson(F.col(a), F.col(b))
-        aggs += [r.alias(f"r{i}"), n.alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("left_column"),
-                F.lit(b).alias("right_column"),
-                F.col(f"r{index[tuple(sorted((a, b)))]}").alias("r"),
-                F.col(f"n{index[tuple(sorted((a, b)))]}").alias("pairs"),
+    stacked = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                    for i, (a, b) in enumerate(unique)
+                ]
             )
-            for a, b in pairs
-        ]
+        ).alias("p")
+    ).select("p.*")
+    r, n = pearson(F.col("x"), F.col("y"))
+    per_pair = stacked.groupBy("pair").agg(r.alias("r"), n.alias("pairs"))
+    names = df.sparkSession.createDataFrame(
+        [(a, b, unique.index(tuple(sorted((a, b))))) for a, b in pairs], "left_column string, right_column string, pair int"
+    )
+    return names.join(F.broadcast(per_pair), "pair", "left").select(
+        "left_column", "right_column", "r", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
     )
-    return wide.select(F.inline(rows))
 
 
 def value_share_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

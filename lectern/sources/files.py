@@ -22,6 +22,7 @@ def read_delimited(
     schema: str | None = None,
     multiline: bool = False,
     glob: str | None = None,
+    null_marker: str | None = None,
 ) -> DataFrame:
     """Read one or more delimited files (each with its own header) as one table.
 
@@ -35,6 +36,8 @@ def read_delimited(
         reader = reader.option("inferSchema", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if null_marker is not None:
+        reader = reader.option("nullValue", null_marker).option("emptyValue", "")
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
@@ -49,10 +52,17 @@ def read_tsv(spark: SparkSession, paths: str | Sequence[str], **options) -> Data
     return read_delimited(spark, paths, "\t", True, **options)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
-    """Write ``df`` as delimited part files with a header in each."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", null_marker: str | None = None) -> str:
+    """Write ``df`` as delimited part files with a header in each.
+
+    Values are written exactly (no trimming).  With ``null_marker``, NULL is
+    written as that text so it stays apart from the empty string.
+    """
+    writer = df.write
+    if null_marker is not None:
+        writer = writer.option("nullValue", null_marker).option("emptyValue", '""')
     (
-        df.write.mode("errorifexists")
+        writer.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)

@@ -8,12 +8,15 @@ checkpoint, so both resume exactly where they stopped:
   unchanged with a reason, through the exactly-once file sink;
 * events -- decoded payloads, redeliveries removed by a watermarked
   de-duplication on ``event_id`` (state is kept for the redelivery
-  horizon only), written per micro-batch into ``day=/batch=`` partitions
-  with dynamic partition overwrite, so a replayed batch rewrites exactly
-  its own files.  After each batch the daily per-chapter report is
-  recomputed for the days that batch touched and those report partitions
-  are overwritten, so late events land in the day they happened and the
-  report always equals a batch aggregation over all events.
+  horizon only), written per micro-batch into ``month=/batch=``
+  partitions with dynamic partition overwrite, so a replayed batch
+  rewrites exactly its own files.  After each batch the daily per-chapter
+  report is recomputed for the days that batch touched (reading only the
+  touched months, and within them only row groups of the touched time
+  range) and merged with the previous snapshot into a new snapshot
+  ``report/batch=<id>``; late events land in the day they happened, the
+  report always equals a batch aggregation over all events, and a replayed
+  batch rebuilds the same snapshot from the one before it.
 """
 
 from __future__ import annotations
@@ -38,28 +41,32 @@ PAYLOAD_SCHEMA = T.StructType(
 
 # ISO-8601 UTC time: date, 'T', time with an optional fraction, then 'Z'
 # or a zero offset.
-UTC_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(?:Z|[+-]00:?00)$"
+UTC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]00:?00)$"
 
 # How long a redelivery may trail its first delivery (by append time).
 REDELIVERY_HORIZON = "1 day"
 
-# Files per day and batch in the event table.
-WRITE_BUCKETS = 4
+# Files in each report snapshot.
+REPORT_FILES = 4
 
 EVENT_COLUMNS = ["event_id", "user_id", "chapter_id", "viewed_at", "seconds"]
 QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
 
 def _utc_wall_clock(text: Column) -> Column:
-    """ISO-8601 UTC text as a timestamp without time zone, to the millisecond."""
-    part = [F.regexp_extract(text, UTC_TIME_PATTERN, i) for i in range(1, 8)]
-    millis = F.rpad(F.substring(part[6], 1, 3), 3, "0")
-    seconds = F.concat(part[5], F.lit("."), millis).cast("decimal(9,3)")
+    """ISO-8601 UTC text as a timestamp without time zone, to the millisecond.
+
+    The pattern fixes every field's position, so after one match the
+    fields are cut out by position; impossible dates give NULL.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    millis = F.rpad(F.regexp_extract(text, r"\.(\d{1,3})", 1), 3, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), millis).cast("decimal(9,3)")
     return F.when(
         text.rlike(UTC_TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            part[0].cast("int"), part[1].cast("int"), part[2].cast("int"), part[3].cast("int"), part[4].cast("int"), seconds
-        ),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds),
     )
 
 
@@ -121,37 +128,60 @@ def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def _snapshots(spark: SparkSession, report_dir: str) -> list[int]:
+    """Batch ids that have a complete report snapshot, ascending."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(report_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
 def _write_batch(events_dir: str, report_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*EVENT_COLUMNS).withColumns({"day": F.to_date("viewed_at"), "batch": F.lit(batch_id)})
+        rows = batch.select(*EVENT_COLUMNS).withColumns(
+            {"month": F.date_format("viewed_at", "yyyy-MM"), "batch": F.lit(batch_id)}
+        )
         rows.persist()
         try:
-            # Cluster by day and a hash bucket so each day gets at most
-            # WRITE_BUCKETS files per batch, while a busy day still spreads
-            # over several tasks.
-            bucket = F.pmod(F.xxhash64("event_id"), F.lit(WRITE_BUCKETS))
+            # One file per month and batch, sorted by time so later reads
+            # skip row groups outside the days they need.
             (
-                rows.repartition("day", bucket)
+                rows.repartition("month")
+                .sortWithinPartitions("viewed_at")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day", "batch")
+                .partitionBy("month", "batch")
                 .parquet(events_dir)
             )
-            days = [r.day for r in rows.select("day").distinct().collect() if r.day is not None]
+            days = [r.day for r in rows.select(F.to_date("viewed_at").alias("day")).distinct().collect()]
         finally:
             rows.unpersist()
-        if not days:
+        previous = [b for b in _snapshots(spark, report_dir) if b < batch_id]
+        if not days and previous and previous[-1] == batch_id - 1:
+            kept = spark.read.parquet(f"{report_dir}/batch={previous[-1]}")
+            kept.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
             return
-        touched = spark.read.parquet(events_dir).where(F.col("day").isin(days))
-        report = daily_activity(touched.select(*EVENT_COLUMNS))
-        (
-            report.repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(report_dir)
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        first, last = min(days), max(days)
+        touched = (
+            spark.read.parquet(events_dir)
+            .where(F.col("month").isin(months))
+            .where((F.col("viewed_at") >= F.lit(first).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(last), 1).cast("timestamp_ntz")))
+            .where(F.to_date("viewed_at").isin(days))
         )
+        fresh = daily_activity(touched.select(*EVENT_COLUMNS))
+        if previous:
+            old = spark.read.parquet(f"{report_dir}/batch={previous[-1]}").where(~F.col("day").isin(days))
+            fresh = old.select(*fresh.columns).unionByName(fresh)
+        fresh.coalesce(REPORT_FILES).write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
 
     return write
 
@@ -213,7 +243,11 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return _read_or_empty(spark, report_dir, REPORT_SCHEMA)
+    """The latest complete report snapshot."""
+    snapshots = _snapshots(spark, report_dir)
+    if not snapshots:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return _read_or_empty(spark, f"{report_dir}/batch={snapshots[-1]}", REPORT_SCHEMA)
 
 
 # --- publishing ------------------------------------------------------------------------------

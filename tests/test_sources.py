@@ -14,10 +14,10 @@ def _rows(df):
 
 def test_csv_round_trip_keeps_text_exactly(spark, odd, scratch):
     raw = spark.read.parquet(odd + "/exam_results.parquet")
-    write_csv(raw.repartition(3), scratch + "/exams")
+    write_csv(raw.repartition(3), scratch + "/exams", null_marker="\\N")
     parts = [os.path.join(scratch, "exams", f) for f in os.listdir(scratch + "/exams") if f.endswith(".csv")]
     assert len(parts) == 3
-    back = read_csv(spark, parts)
+    back = read_csv(spark, parts, null_marker="\\N")
     assert back.columns == raw.columns
     assert all(t == "string" for _, t in back.dtypes)
     assert _rows(back) == _rows(raw)
