@@ -67,3 +67,14 @@ def is_alpha(token: Column) -> Column:
 def is_lower(token: Column) -> Column:
     """At least one cased letter and no upper-case or title-case letter."""
     return token.rlike(r"[\p{Ll}\p{Lu}\p{Lt}]") & ~token.rlike(r"[\p{Lu}\p{Lt}]")
+
+
+def explode_present(arr: Column) -> Column:
+    """Explode an array computed from text, one row per element.
+
+    Written as an outer explode: Spark then infers no extra "array not
+    empty" filter, which it would push below the projection and so compute
+    the (regular-expression) array twice.  Callers drop the one NULL row an
+    empty array yields.
+    """
+    return F.explode_outer(arr)
