@@ -1,7 +1,7 @@
 """Model fitting and scoring on top of MLlib.
 
 Fits run as distributed MLlib jobs (the data is aggregated by tasks and
-only model-sized statistics reach the driver).  Scores are computed with a
+only model-sized statistics reach the Spark driver).  Scores are computed with a
 single aggregate over predictions rather than one job per metric.
 """
 
@@ -25,7 +25,7 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearR
     """Ordinary least squares with an intercept, solved from the normal equations.
 
     MLlib aggregates the Gram matrix of the features in one distributed pass
-    and solves the small system on the driver, so the cost is one scan.
+    and solves the small system in the Spark driver, so the cost is one scan.
     """
     lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal", regParam=0.0, fitIntercept=True)
     return lr.fit(assemble(df, features))

@@ -4,7 +4,7 @@
 appears under the same ``id`` more than once, so every hold-out split here
 keys on ``id`` and keeps a property's sales on one side.  Statistics are
 computed in single scans; models are MLlib estimators fitted on
-distributed data, with only model-sized results reaching the driver.
+distributed data, with only model-sized results reaching the Spark driver.
 """
 
 from __future__ import annotations
@@ -197,7 +197,7 @@ def prune_collinear(sales: DataFrame, maximum: float = MAX_PAIR_CORRELATION) ->
     by names; when neither is dropped yet, the one with the smaller |r| to
     price goes (the later name on a tie).  The scan computes the whole
     correlation matrix at once; the greedy pass then walks at most
-    p(p-1)/2 pair statistics of the p candidate columns on the driver.
+    p(p-1)/2 pair statistics of the p candidate columns in the Spark driver.
     """
     spark = sales.sparkSession
     with_price = {r.column_name: r.r for r in price_correlation_table(sales).collect()}

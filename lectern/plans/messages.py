@@ -1,7 +1,7 @@
 """Text-message classification: a fixed punctuation rule and three trained models.
 
 Messages are labelled 'ham' or 'spam'.  The rule-based predictions give
-exact reference reports; the trained classifiers (logistic regression,
+exactly reproducible reports; the trained classifiers (logistic regression,
 multinomial naive Bayes and a linear support-vector machine) use the
 recorded length and punctuation count on one shared 70/30 split.
 """

@@ -16,7 +16,7 @@ def _is_int(v):
 
 
 def _expected_good(value: bytes):
-    """Reference decoding of one payload, written independently of the library."""
+    """Independent decoding of one payload with the json module, for comparison."""
     try:
         text = value.decode("utf-8")
         obj = json.loads(text)
@@ -60,7 +60,7 @@ def _arrive(spark, staging, topic_dir, name):
     fs.rename(jvm.org.apache.hadoop.fs.Path(os.path.join(staging, files[0])), jvm.org.apache.hadoop.fs.Path(f"{topic_dir}/{name}.parquet"))
 
 
-def test_decode_matches_reference_decoder(spark, odd):
+def test_decode_matches_json_module(spark, odd):
     msgs = spark.read.parquet(odd + "/view_messages.parquet")
     decoded = topic.decode(msgs).collect()
     for r in decoded:
@@ -146,3 +146,38 @@ def test_publish_round_trip(spark, odd):
         for v in views
     )
     assert got == want
+
+
+def _write_lines(path, lines):
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+
+
+def test_keyed_line_stream_resumes(spark, scratch):
+    folder = scratch + "/logs"
+    os.makedirs(folder)
+    # Made-up view-log lines, some malformed on purpose.
+    _write_lines(folder + "/views-0001.csv", ["1,2,2023-01-01 00:00:00.000000", "7", "", " 8 , 9,x"])
+    _write_lines(folder + "/views-0002.csv", ["3,,", "4,5,2023-01-02 00:00:00.000000"])
+    _write_lines(folder + "/other.txt", ["9,9,9"])
+    out = logs.keyed_line_stream(spark, folder, scratch + "/out", files_per_batch=1)
+    first = sorted(map(tuple, logs.read_keyed_lines(spark, out).collect()), key=repr)
+    _write_lines(folder + "/views-0003.csv", ["6,7,2023-01-03 00:00:00.000000"])
+    logs.keyed_line_stream(spark, folder, scratch + "/out", files_per_batch=1)
+    second = sorted(map(tuple, logs.read_keyed_lines(spark, out).collect()), key=repr)
+    want = [("1", "2,2023-01-01 00:00:00.000000"), (None, "7"), (None, ""), (" 8 ", " 9,x"), ("3", ","),
+            ("4", "5,2023-01-02 00:00:00.000000")]
+    assert first == sorted(want, key=repr)
+    assert second == sorted(want + [("6", "7,2023-01-03 00:00:00.000000")], key=repr)
+
+
+def test_view_log_loading_quarantines_malformed_lines(spark, scratch):
+    folder = scratch + "/logs"
+    os.makedirs(folder)
+    # Made-up view-log lines, some malformed on purpose.
+    _write_lines(folder + "/views-a.csv", ["1,2,2023-01-01 00:00:00.000000", "1,2,2023-01-01 00:00:00.000000", "7", "", "x1,2,", "3,,"])
+    _write_lines(folder + "/views-b.csv", ["4,5", "99999999999,6,"])
+    _write_lines(folder + "/skip.txt", ["5,5,5"])
+    typed = logs.load_view_logs(spark, folder, scratch + "/out")
+    assert sorted(map(tuple, typed.collect())) == [(1, 2), (1, 2), (4, 5), (99999999999, 6)]
+    assert spark.read.parquet(scratch + "/out/quarantine").count() == 4
