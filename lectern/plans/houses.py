@@ -150,7 +150,7 @@ def _sql_r(a: str, b: str) -> str:
 
 
 PRICE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, {_sql_r(c, 'price')} AS r, regr_count(price, {c}) AS pairs FROM house_sales"
+    f"SELECT '{c}' AS column_name, {_sql_r(c, 'price')} AS r, CAST(regr_count(price, {c}) AS BIGINT) AS pairs FROM house_sales"
     for c in FEATURE_COLUMNS
 )
 
