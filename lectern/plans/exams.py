@@ -9,7 +9,7 @@ or on the validated, typed table produced by ``load_exam_results``.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.numeric import digits_as, trim_pad
@@ -104,8 +104,6 @@ def preview(df: DataFrame, order_cols: list[str], n: int = 20, field_position: i
     order = [F.col(c).cast("string").asc_nulls_first() for c in order_cols]
     head = df.orderBy(*order).limit(n)
     # The window runs over at most n rows.
-    from pyspark.sql import Window
-
     w = Window.orderBy(*order)
     picked = df.columns[field_position]
     return head.select(
