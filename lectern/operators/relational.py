@@ -4,29 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-# Largest number of rows a lookup table may have to be replicated to every
-# executor instead of shuffled.  Lookup tables above this size are joined
-# with a shuffle instead.
+# Largest lookup table that may be replicated to every executor: this many
+# bytes, and never more than this many rows.  Larger ones are joined with a
+# shuffle instead.
+BROADCAST_BYTES = 64 << 20
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
+def _value_bytes(df: DataFrame, field: StructField) -> Column:
+    """About how many bytes a value takes in a row."""
+    value = df[f"`{field.name}`"]
+    kind = field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
+        size = F.octet_length(F.array_join(value, "")) + 8 * F.size(value)
+    elif isinstance(kind, (ArrayType, MapType)):
+        size = 8 * F.size(value)
+    elif isinstance(kind, StructType):
+        size = F.octet_length(F.to_json(value))
+    else:
+        size = F.lit(0)
+    return F.coalesce(size, F.lit(0)) + 8
 
-    Counts at most ``limit + 1`` rows, so the check stays cheap on a large
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` is proven to hold at most ``max_bytes``.
+
+    Looks at no more rows than could fit, so the check stays cheap on a large
     table.
     """
-    return df.limit(limit + 1).count() <= limit
+    limit = min(BROADCAST_ROW_LIMIT, max_bytes // 8)
+    sizes = df.select(sum((_value_bytes(df, f) for f in df.schema.fields), F.lit(0)).cast("long").alias("bytes"))
+    rows, size = sizes.limit(limit + 1).agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return rows <= limit and size <= max_bytes
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast join when its size is proven small.
 
     Otherwise the DataFrame is returned unchanged and Spark plans a shuffle
     join, with adaptive execution splitting skewed partitions.
     """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def top_k_per_group(
