@@ -13,7 +13,7 @@ pairs of a group, equal sets are first made one class, each class of a band
 is compared with the band's first class only, and the confirmed links are
 joined into components.  Pairs that are still in different components are
 then compared by their sketches, in blocks of bounded size, and the similar
-ones are confirmed in the same way, so no link is lost.
+ones are confirmed there, so no link is lost.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
-            sets = pa.array([s.view(np.int64) for s in _word_sets(batch)], pa.list_(pa.int64()))
+            sets = pa.array([np.sort(s.view(np.int64)) for s in _word_sets(batch)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("class"), sets], ["class", "shingles"])
 
 
@@ -135,36 +135,49 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both * 100 >= (F.size("sa") + F.size("sb") - both) * SIMILAR_PERCENT).select("a", "b")
 
 
-def _similar_in_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block whose sketches agree enough and whose components differ."""
-    left, right = block[block.side == 0], block[block.side == 1]
-    if left.empty or right.empty:
-        return pd.DataFrame({"a": [], "b": []})
-    x, y = (np.frombuffer(b"".join(s.sketch), np.uint8).reshape(-1, COORDINATES) for s in (left, right))
-    component, names, lead = right.component.to_numpy(), right["class"].to_numpy(), right.lead.to_numpy()
+def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Confirmed links between the components that meet in one block of a band.
+
+    A pair is looked at only in the first band that it shares, if neither is
+    that band's first class, and only while its components are apart, so at
+    most one link fewer than there are components comes out.
+    """
+    names, sets, home = block["class"].to_numpy(), block.shingles.to_numpy(), block.home.to_numpy()
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    component = pd.factorize(block.component)[0]
+    rows = np.frombuffer(b"".join(block.sketch), np.uint8).reshape(-1, COORDINATES)
+    bands = np.stack(block.bands.to_numpy())
+    bucket, row, col = block.bucket.iloc[0], block.row.iloc[0], block.col.iloc[0]
+    lead = names == block.leader.iloc[0]
     found = []
-    for row, own, name, leads in zip(x, left.component, left["class"], left.lead):
-        near = np.flatnonzero((names > name) & (component != own) & ~lead & (not leads))
-        near = near[(y[near] == row).sum(axis=1) >= MIN_AGREEING]
-        found += [(name, names[i]) for i in near]
+    for i in np.flatnonzero((home == row) & ~lead):
+        open_ = (component != component[i]) & ~lead & (home == col)
+        if row == col:
+            open_[: i + 1] = False
+        near = np.flatnonzero(open_ & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * SIMILAR_PERCENT))
+        near = near[(rows[near] == rows[i]).sum(axis=1) >= MIN_AGREEING]
+        near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == bucket]
+        for j in near:
+            if component[j] == component[i]:
+                continue
+            few, many = (sets[i], sets[j]) if sizes[i] < sizes[j] else (sets[j], sets[i])
+            both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
+            if both * 100 >= (sizes[i] + sizes[j] - both) * SIMILAR_PERCENT:
+                found.append((names[i], names[j]))
+                component[component == component[j]] = component[i]
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, known: DataFrame) -> DataFrame:
-    """Similar sketches within a band that the comparison with its first class left apart."""
+def _remaining_links(members: DataFrame, components: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within a band that the comparison with its first class left out."""
     labelled = members.where("n > 2").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
     placed = labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    # Every member meets every block once: as the left side of its own row of
-    # blocks, and as the right side of its own column.
-    across = F.sequence(F.lit(0), F.col("blocks") - 1)
-    cells = F.concat(
-        F.transform(across, lambda j: F.struct(own.alias("row"), j.alias("col"), F.lit(0).alias("side"))),
-        F.transform(across, lambda i: F.struct(i.alias("row"), own.alias("col"), F.lit(1).alias("side"))),
-    )
-    dealt = placed.select("bucket", "class", "component", (F.col("class") == F.col("leader")).alias("lead"), F.inline(cells)).join(known.select("class", "sketch"), "class")
-    return dealt.groupBy("bucket", "row", "col").applyInPandas(_similar_in_block, "a binary, b binary").distinct()
+    placed = placed.withColumn("home", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    # A member goes to each pair of blocks that its own block is part of.
+    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("home", k).alias("row"), F.greatest("home", k).alias("col")))
+    dealt = placed.select("bucket", "leader", "class", "component", "home", F.inline(cells)).join(sketched, "class").join(sets, "class")
+    return dealt.groupBy("bucket", "row", "col").applyInPandas(_links_in_block, "a binary, b binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
@@ -195,7 +208,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = members.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
     links = write_and_reload(_confirm(first, sets), f"{folder}/links-first")
     components = connected_components(links, f"{folder}/components-first")
-    more = write_and_reload(_confirm(_open_pairs(members, components, one_each), sets), f"{folder}/links-more")
+    more = write_and_reload(_remaining_links(members, components, one_each, sets), f"{folder}/links-more")
     if not more.isEmpty():
         joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(joined.unionByName(more), f"{folder}/components")
