@@ -9,6 +9,7 @@ more than part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.llm.decontamination import drop_contaminated
 from lectern.llm.near_duplicates import drop_near_duplicates
@@ -21,7 +22,7 @@ from lectern.workspace import run_folder
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of enough clean text, without their failing lines."""
-    return keep_clean(docs)
+    return keep_clean(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets."""
-    return replace_personal_data(docs, key="corpus pipeline")
+    return replace_personal_data(docs, key="corpus pipeline").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
