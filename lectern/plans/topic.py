@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.sources.tables import read_table
+from lectern.sources.tables import read_table, table_path
 from lectern.streaming.topic import (
     publish_views,
     read_events,
@@ -20,26 +20,21 @@ from lectern.streaming.topic import (
 )
 from lectern.workspace import run_folder
 
-MESSAGE_FILES = "view_messages.parquet"
 
-
-def _ingest(spark: SparkSession, data_dir: str, job: str) -> tuple[SparkSession, dict[str, str]]:
-    return spark, run_ingestion(topic_stream(spark, data_dir, MESSAGE_FILES), run_folder(spark, job))
+def _ingest(spark: SparkSession, data_dir: str, job: str, output: str) -> dict[str, str]:
+    return run_ingestion(topic_stream(spark, table_path(data_dir, "view_messages")), run_folder(spark, job), (output,))
 
 
 def view_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, out = _ingest(spark, data_dir, "view_topic_ingest")
-    return read_events(spark, out["events"])
+    return read_events(spark, _ingest(spark, data_dir, "view_topic_ingest", "events")["events"])
 
 
 def view_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, out = _ingest(spark, data_dir, "view_topic_quarantine")
-    return read_quarantine(spark, out["quarantine"])
+    return read_quarantine(spark, _ingest(spark, data_dir, "view_topic_quarantine", "quarantine")["quarantine"])
 
 
 def view_activity_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, out = _ingest(spark, data_dir, "view_activity_report")
-    return read_report(spark, out["report"])
+    return read_report(spark, _ingest(spark, data_dir, "view_activity_report", "events")["report"])
 
 
 def publish_views_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new folder ``path`` (fails if it exists)."""
     writer = df.write.mode("errorifexists")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.sources.tables import path_exists
+
 from lectern.sources.tables import write_and_reload, write_table
 
 VIEW_LOG_GLOB = "views-*.csv"
@@ -80,7 +82,7 @@ def keyed_line_stream(spark: SparkSession, folder: str, out_dir: str, glob: str
 
 
 def read_keyed_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(lines_dir).select("key", "value")
-    except Exception:
+    """The streamed rows; empty while no stream has made the folder."""
+    if not path_exists(spark, lines_dir):
         return spark.createDataFrame([], "key string, value string")
+    return spark.read.parquet(lines_dir).select("key", "value")

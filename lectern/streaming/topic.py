@@ -6,17 +6,14 @@ checkpoint, so both resume exactly where they stopped:
 
 * quarantine -- every message whose payload cannot be decoded, copied
   unchanged with a reason, through the exactly-once file sink;
-* events -- decoded payloads, redeliveries removed by a watermarked
-  de-duplication on ``event_id`` (state is kept for the redelivery
-  horizon only), written per micro-batch into ``month=/batch=``
-  partitions with dynamic partition overwrite, so a replayed batch
-  rewrites exactly its own files.  After each batch the daily per-chapter
-  report is recomputed for the days that batch touched (reading only the
-  touched months, and within them only row groups of the touched time
-  range) and merged with the previous snapshot into a new snapshot
-  ``report/batch=<id>``; late events land in the day they happened, the
-  report always equals a batch aggregation over all events, and a replayed
-  batch rebuilds the same snapshot from the one before it.
+* events -- decoded payloads.  Each micro-batch drops its own repeats and
+  those already stored: a redelivery repeats its payload, so it can only
+  be in the same month, and only months that the batch touches are read.
+  However late a message comes, it is kept.  Rows go to ``month=/batch=``
+  partitions with dynamic partition overwrite, so a replayed batch rewrites
+  exactly its own files.  The daily report is then recomputed for the days
+  that the batch touched and merged with the previous snapshot into
+  ``report/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -24,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from lectern.sources.tables import write_and_reload
+from lectern.sources.tables import path_exists, write_and_reload
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -35,16 +31,15 @@ PAYLOAD_SCHEMA = T.StructType(
         T.StructField("chapter_id", T.IntegerType()),
         T.StructField("viewed_at", T.StringType()),
         T.StructField("seconds", T.IntegerType()),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
 # ISO-8601 UTC time: date, 'T', time with an optional fraction, then 'Z'
 # or a zero offset.
-UTC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]00:?00)$"
+UTC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]00:?00)\z"
 
-# How long a redelivery may trail its first delivery (by append time).
-REDELIVERY_HORIZON = "1 day"
+# Most events in one file of a month, and so in one task that writes them.
+EVENTS_PER_FILE = 2_000_000
 
 # Files in each report snapshot.
 REPORT_FILES = 4
@@ -76,15 +71,19 @@ def decode(messages: DataFrame) -> DataFrame:
     Works on batch and streaming DataFrames alike: it is a projection.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    with_payload = messages.withColumns({"__text": text, "__p": parsed})
+    # Between brackets and before a last element of our own, the text is one
+    # JSON object exactly when the array has two elements.
+    framed = F.concat(F.lit("["), text, F.lit(', {"event_id": -1}]'))
+    elements = F.from_json(framed, T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = text.rlike(r"^\s*\{") & (F.size(elements) == 2)
+    with_payload = messages.withColumns({"__text": text, "__p": F.when(whole, F.get(elements, 0))})
     p = F.col("__p")
     viewed_at = _utc_wall_clock(p["viewed_at"])
     raw_seconds = F.get_json_object(F.col("__text"), "$.seconds")
     reason = (
         F.when(F.col("value").isNull(), "missing value")
         .when(~F.is_valid_utf8(F.col("__text")), "not UTF-8")
-        .when(p.isNull() | p["_corrupt"].isNotNull(), "not a JSON object of the expected types")
+        .when(p.isNull(), "not one JSON object")
         .when(p["event_id"].isNull(), "event_id missing or not an integer")
         .when(p["user_id"].isNull(), "user_id missing or not an integer")
         .when(p["chapter_id"].isNull(), "chapter_id missing or not an integer")
@@ -119,13 +118,12 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Read the topic's message files in ``folder`` as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the topic's message table, one file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _snapshots(spark: SparkSession, report_dir: str) -> list[int]:
@@ -143,81 +141,74 @@ def _snapshots(spark: SparkSession, report_dir: str) -> list[int]:
     return sorted(ids)
 
 
+def _new_events(batch: DataFrame, batch_id: int, events_dir: str) -> DataFrame:
+    """The batch's events once each, without those that earlier batches stored."""
+    spark = batch.sparkSession
+    rows = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).withColumn("month", F.date_format("viewed_at", "yyyy-MM"))
+    if not path_exists(spark, events_dir):
+        return rows
+    months = [r.month for r in batch.select(F.date_format("viewed_at", "yyyy-MM").alias("month")).distinct().collect()]
+    stored = spark.read.parquet(events_dir).where(F.col("month").isin(months) & (F.col("batch") < batch_id))
+    return rows.join(stored.select("event_id"), "event_id", "left_anti")
+
+
 def _write_batch(events_dir: str, report_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*EVENT_COLUMNS).withColumns(
-            {"month": F.date_format("viewed_at", "yyyy-MM"), "batch": F.lit(batch_id)}
-        )
-        rows.persist()
+        batch.persist()
+        rows = _new_events(batch, batch_id, events_dir).withColumn("batch", F.lit(batch_id)).persist()
         try:
-            # One file per month and batch, sorted by time so later reads
-            # skip row groups outside the days they need.
-            (
-                rows.repartition("month")
-                .sortWithinPartitions("viewed_at")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month", "batch")
-                .parquet(events_dir)
-            )
+            # A month goes to as many tasks as its files need, each sorted by
+            # time so later reads skip row groups outside the days they need.
+            spread = F.pmod(F.xxhash64("event_id"), F.lit(1 + rows.count() // EVENTS_PER_FILE))
             days = [r.day for r in rows.select(F.to_date("viewed_at").alias("day")).distinct().collect()]
+            if days:
+                (
+                    rows.repartition("month", spread)
+                    .sortWithinPartitions("viewed_at")
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("month", "batch")
+                    .parquet(events_dir)
+                )
         finally:
             rows.unpersist()
+            batch.unpersist()
         previous = [b for b in _snapshots(spark, report_dir) if b < batch_id]
-        if not days and previous and previous[-1] == batch_id - 1:
-            kept = spark.read.parquet(f"{report_dir}/batch={previous[-1]}")
-            kept.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
-            return
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        first, last = min(days), max(days)
-        touched = (
-            spark.read.parquet(events_dir)
-            .where(F.col("month").isin(months))
-            .where((F.col("viewed_at") >= F.lit(first).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(last), 1).cast("timestamp_ntz")))
-            .where(F.to_date("viewed_at").isin(days))
-        )
-        fresh = daily_activity(touched.select(*EVENT_COLUMNS))
-        if previous:
-            old = spark.read.parquet(f"{report_dir}/batch={previous[-1]}").where(~F.col("day").isin(days))
-            fresh = old.select(*fresh.columns).unionByName(fresh)
-        fresh.coalesce(REPORT_FILES).write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
+        report = spark.read.parquet(f"{report_dir}/batch={previous[-1]}") if previous else spark.createDataFrame([], REPORT_SCHEMA)
+        if days:
+            touched = (
+                spark.read.parquet(events_dir)
+                .where(F.col("month").isin(sorted({d.strftime("%Y-%m") for d in days})) & (F.col("batch") <= batch_id))
+                .where((F.col("viewed_at") >= F.lit(min(days)).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz")))
+                .where(F.to_date("viewed_at").isin(days))
+            )
+            fresh = daily_activity(touched.select(*EVENT_COLUMNS))
+            report = report.where(~F.col("day").isin(days)).select(*fresh.columns).unionByName(fresh)
+        report.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
 
     return write
 
 
-def run_ingestion(messages: DataFrame, out_dir: str, horizon: str = REDELIVERY_HORIZON) -> dict[str, str]:
-    """Run both ingestion queries until the source is drained; return the output folders.
+def run_ingestion(messages: DataFrame, out_dir: str, outputs: tuple[str, ...] = ("quarantine", "events")) -> dict[str, str]:
+    """Run the ingestion queries until the source is drained; return the output folders.
 
-    Calling it again with the same ``out_dir`` resumes from the checkpoints
-    and processes only new messages.
+    ``outputs`` names the queries to run; the events query also keeps the
+    report.  Calling it again with the same ``out_dir`` resumes from the
+    checkpoints and processes only new messages.
     """
     decoded = decode(messages)
-    quarantine_dir = f"{out_dir}/quarantine"
-    q1 = (
-        bad_messages(decoded)
-        .writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/quarantine")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    events = (
-        good_events(decoded)
-        .withColumn("__arrived", F.col("timestamp").cast("timestamp"))
-        .withWatermark("__arrived", horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    q2 = (
-        events.writeStream.foreachBatch(_write_batch(f"{out_dir}/events", f"{out_dir}/report"))
-        .option("checkpointLocation", f"{out_dir}/checkpoints/events")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return {"quarantine": quarantine_dir, "events": f"{out_dir}/events", "report": f"{out_dir}/report"}
+    folders = {name: f"{out_dir}/{name}" for name in ("quarantine", "events", "report")}
+    running = []
+    if "quarantine" in outputs:
+        writer = bad_messages(decoded).writeStream.format("parquet").option("path", folders["quarantine"]).outputMode("append")
+        running.append(writer.option("checkpointLocation", f"{out_dir}/checkpoints/quarantine").trigger(availableNow=True).start())
+    if "events" in outputs:
+        writer = good_events(decoded).writeStream.foreachBatch(_write_batch(folders["events"], folders["report"]))
+        running.append(writer.option("checkpointLocation", f"{out_dir}/checkpoints/events").trigger(availableNow=True).start())
+    for query in running:
+        query.awaitTermination()
+    return folders
 
 
 EVENT_SCHEMA = "event_id bigint, user_id bigint, chapter_id int, viewed_at timestamp_ntz, seconds int"
@@ -226,12 +217,10 @@ REPORT_SCHEMA = "day date, chapter_id int, views bigint, viewers bigint, watch_s
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an output folder; a stream that produced nothing yet reads as empty."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+    """Read an output folder; one that no stream has made yet reads as empty."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
 def read_events(spark: SparkSession, events_dir: str) -> DataFrame:

@@ -82,6 +82,13 @@ def test_decode_odd_payloads(spark):
         b'[1, 2]',
         b'\xff\xfe{}',
         b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01 00:00:00"}',
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z"} more',
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z"}]',
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z"}{"event_id":2}',
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z"},{"event_id":2}',
+        b"{'event_id':1,'user_id':2,'chapter_id':3,'viewed_at':'2024-01-01T00:00:00Z'}",
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z","seconds":NaN}',
+        b'{"event_id":1,"user_id":2,"chapter_id":3,"viewed_at":"2024-01-01T00:00:00Z\\n"}',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     reasons = [r.reason for r in topic.decode(df).collect()]
@@ -95,11 +102,11 @@ def test_ingestion_survives_restart_and_replay(spark, sf001, scratch):
     out = f"{scratch}/ingest"
     for i in (1, 2):
         _arrive(spark, staging[i - 1], topic_dir, f"part-{i}")
-    stream = topic.topic_stream(spark, topic_dir, "*.parquet", files_per_batch=1)
+    stream = topic.topic_stream(spark, topic_dir, files_per_batch=1)
     topic.run_ingestion(stream, out)
     for i in (3, 4):
         _arrive(spark, staging[i - 1], topic_dir, f"part-{i}")
-    stream = topic.topic_stream(spark, topic_dir, "*.parquet", files_per_batch=1)
+    stream = topic.topic_stream(spark, topic_dir, files_per_batch=1)
     topic.run_ingestion(stream, out)
     events = sorted(map(tuple, topic.read_events(spark, out + "/events").collect()))
     report = sorted(map(tuple, topic.read_report(spark, out + "/report").collect()))
@@ -111,7 +118,7 @@ def test_ingestion_survives_restart_and_replay(spark, sf001, scratch):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    stream = topic.topic_stream(spark, topic_dir, "*.parquet", files_per_batch=1)
+    stream = topic.topic_stream(spark, topic_dir, files_per_batch=1)
     topic.run_ingestion(stream, out)
     assert sorted(map(tuple, topic.read_events(spark, out + "/events").collect())) == events
     assert sorted(map(tuple, topic.read_report(spark, out + "/report").collect())) == report
@@ -181,3 +188,26 @@ def test_view_log_loading_quarantines_malformed_lines(spark, scratch):
     typed = logs.load_view_logs(spark, folder, scratch + "/out")
     assert sorted(map(tuple, typed.collect())) == [(1, 2), (1, 2), (4, 5), (99999999999, 6)]
     assert spark.read.parquet(scratch + "/out/quarantine").count() == 4
+
+
+def test_late_files_and_bad_batches_lose_nothing(spark, tiny, scratch):
+    """One file per partition, newest first, after a first file of bad messages only."""
+    source = spark.read.parquet(tiny + "/view_messages.parquet")
+    staged = [source.where(topic.F.col("partition") == p).orderBy(F.desc("timestamp")) for p in range(7, -1, -1)]
+    bad = source.limit(3).withColumn("value", F.lit("{}").cast("binary"))
+    out, folder = f"{scratch}/ingest", f"{scratch}/topic"
+    for number, part in enumerate([bad, *staged]):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        if number in (0, 8):
+            topic.run_ingestion(topic.topic_stream(spark, folder, files_per_batch=1), out)
+    good = {g[0]: g for m in source.collect() if (g := _expected_good(bytes(m.value)))}
+    assert sorted(map(tuple, topic.read_events(spark, f"{out}/events").collect())) == sorted(good.values())
+    assert topic.read_report(spark, f"{out}/report").agg(F.sum("views")).first()[0] == len(good)
+
+
+def test_damaged_output_is_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/events")
+    with open(f"{scratch}/events/part-0.parquet", "w") as damaged:
+        damaged.write("not parquet")
+    with pytest.raises(Exception):
+        topic.read_events(spark, f"{scratch}/events").collect()
