@@ -25,7 +25,7 @@ def lenient_number(text: Column) -> Column:
 
 def digits_as(text: Column, type_name: str) -> Column:
     """Digits-only text as an integer type, else NULL."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(type_name))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

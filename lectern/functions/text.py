@@ -1,7 +1,7 @@
 """Tokenisation and character-class expressions.
 
-All patterns avoid look-around so that the same text can be checked by
-other regular-expression engines.  They are applied with Spark's built-in
+Where a pattern needs look-around, a second one without it gives the same
+matches in other regular-expression engines.  They are applied with Spark's built-in
 ``regexp_extract_all`` and ``rlike``, which run in the JVM inside
 whole-stage code generation.
 """
@@ -29,6 +29,13 @@ TOKEN_PATTERN = (
     rf"|[^{WHITE_SPACE_CLASS}]"
 )
 
+# The same tokens, matched without backtracking, so that a run of any length
+# takes constant stack space.
+SAFE_TOKEN_PATTERN = (
+    r"[\p{L}\p{N}](?:[\p{L}\p{N}]|(?<=\p{L})\.(?=\p{L}))*+"
+    rf"|[^{WHITE_SPACE_CLASS}]"
+)
+
 # Words: maximal runs of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
 
@@ -46,7 +53,7 @@ def is_blank(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """Array of tokens of ``text``; an empty array for NULL text."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(text, F.lit(SAFE_TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
 def words(text: Column) -> Column:

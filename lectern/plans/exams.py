@@ -221,10 +221,10 @@ def typed_exam_rows(raw: DataFrame) -> DataFrame:
             "t_student_id": digits_as(t["student_id"], "bigint"),
             "t_exam_center_id": digits_as(t["exam_center_id"], "bigint"),
             "t_subject": F.when(F.length(t["subject"]) > 0, t["subject"]),
-            "t_year": F.when(t["year"].rlike(r"^[0-9]{4}$"), t["year"].cast("int")),
-            "t_quarter": F.when(t["quarter"].rlike(r"^[1-4]$"), t["quarter"].cast("int")),
+            "t_year": F.when(t["year"].rlike(r"^[0-9]{4}\z"), t["year"].cast("int")),
+            "t_quarter": F.when(t["quarter"].rlike(r"^[1-4]\z"), t["quarter"].cast("int")),
             "t_score": F.when(
-                t["score"].rlike(r"^[0-9]+$") & (t["score"].try_cast("int") <= 100), t["score"].try_cast("int")
+                t["score"].rlike(r"^[0-9]+\z") & (t["score"].try_cast("int") <= 100), t["score"].try_cast("int")
             ),
             "t_grade": F.when(F.length(t["grade"]) > 0, t["grade"]),
         }

@@ -230,9 +230,9 @@ def screen(sales: DataFrame) -> DataFrame:
     """Flag candidate features that are nearly constant or nearly restate price."""
     shares = value_share_profile(sales, FEATURE_COLUMNS)
     corr = price_correlation_table(sales).select("column_name", "r")
-    return shares.join(corr, "column_name").select(
+    return corr.join(shares, "column_name", "left").select(
         "column_name",
-        "distinct_values",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         "top_share",
         "r",
         (F.col("top_share") >= NEAR_CONSTANT_SHARE).alias("near_constant"),

@@ -387,7 +387,7 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
     als = ALS(
         userCol="user_index", itemCol="chapter_id", ratingCol="strength", implicitPrefs=True, rank=ALS_RANK,
         maxIter=ALS_ITERATIONS, regParam=ALS_REGULARIZATION, seed=seed, coldStartStrategy="drop",
-    )
+    ).setNumBlocks(max(10, indexed.sparkSession.sparkContext.defaultParallelism))
     model = als.fit(indexed)
     model.write().save(f"{out_dir}/model")
 

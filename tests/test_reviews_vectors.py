@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.functions.numeric import digits_as
 from lectern.operators.relational import global_index
 from lectern.operators.similarity import cosine_top_k
 from lectern.plans import reviews as rv
@@ -75,3 +76,14 @@ def test_blocked_top_k_matches_brute_force(spark):
             sims.append((-(m[i] @ m[j]) / (norms[i] * norms[j]), ck))
         want = [ck for _, ck in sorted(sims)[:4]]
         assert [k for _, k, _ in sorted(by[qk])] == want
+
+
+def test_rows_of_other_classes_count_in_the_support(spark):
+    rows = [(1, "pos", "good"), (2, "neg", "bad"), (3, "Pos", "good")]
+    lexicon = spark.createDataFrame([("good", "positive", 1.0), ("bad", "negative", -1.0)], "word string, kind string, valence double")
+    report = rv.sentiment_report(spark.createDataFrame(rows, "review_id long, label string, review string"), lexicon)
+    assert 3 in {r.support for r in report.collect()}
+
+
+def test_digits_followed_by_a_line_break_are_no_number(spark):
+    assert spark.range(1).select(digits_as(F.lit("85\n"), "int")).first()[0] is None

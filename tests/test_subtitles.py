@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.functions.text import tokens
 from lectern.plans import subtitles as st
 from tests.oracle import assert_matches_sql
 
@@ -85,3 +86,9 @@ def test_train_word_vectors(spark, sf001):
     assert len(rows) > 10
     assert all(len(r.vector) == st.WORD2VEC_DIMENSIONS for r in rows)
     assert len({r.word for r in rows}) == len(rows)
+
+
+def test_long_dotted_runs(spark):
+    text = spark.createDataFrame([("ab." * 20000 + "c 1.5 U.S.",)], "t string")
+    got = text.select(tokens(F.col("t")).alias("x")).first().x
+    assert got == ["ab." * 20000 + "c", "1", ".", "5", "U.S", "."]
