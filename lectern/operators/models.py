@@ -10,8 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +113,45 @@ def elastic_net_from_moments(moments: dict, reg: float, alpha: float, tol: float
     w = v * sy / sx
     intercept = mean[p] - float(w @ mean[:p])
     return intercept, w
+
+
+def tune_linear(
+    train: DataFrame, encoders: Sequence, label: str, reg_params: Sequence[float], mixes: Sequence[float], train_ratio: float, seed: int
+) -> tuple[PipelineModel, list[tuple[float, float, float]]]:
+    """Encode ``train`` once, then tune a linear model on the encoded rows by validation R2.
+
+    Returns the encoders and the winner, refitted on all of ``train``, as one
+    model, and (regParam, elasticNetParam, R2) of every candidate.
+    """
+    encoding = Pipeline(stages=list(encoders)).fit(train)
+    encoded = encoding.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    lr = LinearRegression(featuresCol="features", labelCol=label)
+    tuned = TrainValidationSplit(
+        estimator=lr,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(mixes)).build(),
+        evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
+        trainRatio=train_ratio,
+        seed=seed,
+        parallelism=3,
+    ).fit(encoded)
+    encoded.unpersist()
+    scores = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), float(r2)) for p, r2 in zip(tuned.getEstimatorParamMaps(), tuned.validationMetrics)]
+    return PipelineModel(stages=[*encoding.stages, tuned.bestModel]), scores
+
+
+def settled_kmeans(data: DataFrame, k: int, seed: int) -> KMeansModel:
+    """k-means over ``features``, run until no centre moves, with ``k`` clusters that have rows.
+
+    There are fewer clusters only where there are fewer distinct rows, or rows
+    so close that none of 50 starts tells them apart.
+    """
+    wanted = data.select("features").distinct().limit(k).count()
+    iterations, starts = 1000, 1
+    while True:
+        model = KMeans(k=k, seed=seed + starts, maxIter=iterations, tol=1e-9, featuresCol="features", predictionCol="cluster").fit(data)
+        if model.summary.numIter >= iterations:
+            iterations *= 4
+        elif starts < 50 and sum(size > 0 for size in model.summary.clusterSizes) < wanted:
+            starts += 1
+        else:
+            return model

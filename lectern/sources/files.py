@@ -11,6 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lectern.sources.tables import write_table
 
 
 def read_delimited(
@@ -26,10 +29,12 @@ def read_delimited(
 ) -> DataFrame:
     """Read one or more delimited files (each with its own header) as one table.
 
-    Quoted fields may hold the separator; with ``multiline`` they may also
+    Quoted fields may hold the separator, and quotes written twice; with ``multiline`` they may also
     hold line breaks.  ``glob`` keeps only matching file names.
     """
-    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", multiline)
+    reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
+    if multiline:  # line breaks inside quotes stay as they are
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:
@@ -65,8 +70,40 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", null_marker: str | None
         writer.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
+
+
+# Types in order of preference, and how their values are written.
+VALUE_PATTERNS = {
+    "boolean": r"(?i)^(?:true|false)\z",
+    "int": r"^[+-]?[0-9]+\z",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
+
+
+def load_typed(raw: DataFrame, path: str) -> DataFrame:
+    """Write an all-text table with each column in the first type that fits all its values.
+
+    Returns position, column_name, data_type and filled_values (the values
+    that aren't empty) per column.  A column without values stays text.
+    """
+    checks = []
+    for i, name in enumerate(raw.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        checks.append(F.count(value).alias(f"filled{i}"))
+        checks += [F.count_if(value.rlike(pattern) & value.try_cast(kind).isNotNull()).alias(f"{kind}{i}") for kind, pattern in VALUE_PATTERNS.items()]
+    found = raw.agg(*checks).first()
+    types = []
+    for i, name in enumerate(raw.columns):
+        filled = found[f"filled{i}"]
+        fitting = [kind for kind in VALUE_PATTERNS if filled and found[f"{kind}{i}"] == filled]
+        types.append((i, name, fitting[0] if fitting else "string", filled))
+    write_table(raw.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).cast(kind).alias(name) for _, name, kind, _ in types]), path)
+    return raw.sparkSession.createDataFrame(types, "position int, column_name string, data_type string, filled_values long")

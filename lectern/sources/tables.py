@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is one file rather than a folder of files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new folder ``path`` (fails if it exists)."""
     writer = df.write.mode("errorifexists")

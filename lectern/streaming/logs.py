@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.sources.tables import path_exists
-
-from lectern.sources.tables import write_and_reload, write_table
+from lectern.sources.tables import path_exists, write_and_reload, write_table
+from lectern.streaming.topic import publish_stream
 
 VIEW_LOG_GLOB = "views-*.csv"
 
@@ -86,3 +85,22 @@ def read_keyed_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
     if not path_exists(spark, lines_dir):
         return spark.createDataFrame([], "key string, value string")
     return spark.read.parquet(lines_dir).select("key", "value")
+
+
+def publish_log_files(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Publish each line of the log files in ``folder`` as one keyed message, exactly once.
+
+    Fields that are empty or can't be read are NULL in the message.  A later
+    call with the same folders publishes only files that arrived since.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fields = F.split("value", ",")
+    views = reader.text(folder).select(
+        F.get(fields, 0).try_cast("bigint").alias("user_id"),
+        F.get(fields, 1).try_cast("int").alias("chapter_id"),
+        F.get(fields, 2).try_cast("timestamp_ntz").alias("date_and_time"),
+    )
+    publish_stream(views, f"{out_dir}/topic", f"{out_dir}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out_dir}/topic").select("key", "value")

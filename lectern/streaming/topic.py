@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lectern.sources.tables import path_exists, write_and_reload
+from lectern.sources.tables import is_file, path_exists, write_and_reload
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -123,11 +123,12 @@ def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # A stream takes a single file only by a pattern; this one matches just the file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
-def _snapshots(spark: SparkSession, report_dir: str) -> list[int]:
-    """Batch ids that have a complete report snapshot, ascending."""
+def complete_snapshots(spark: SparkSession, report_dir: str) -> list[int]:
+    """Ids of the batches whose snapshot below ``report_dir`` is complete, ascending."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(report_dir)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -174,7 +175,7 @@ def _write_batch(events_dir: str, report_dir: str):
         finally:
             rows.unpersist()
             batch.unpersist()
-        previous = [b for b in _snapshots(spark, report_dir) if b < batch_id]
+        previous = [b for b in complete_snapshots(spark, report_dir) if b < batch_id]
         report = spark.read.parquet(f"{report_dir}/batch={previous[-1]}") if previous else spark.createDataFrame([], REPORT_SCHEMA)
         if days:
             touched = (
@@ -233,7 +234,7 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The latest complete report snapshot."""
-    snapshots = _snapshots(spark, report_dir)
+    snapshots = complete_snapshots(spark, report_dir)
     if not snapshots:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return _read_or_empty(spark, f"{report_dir}/batch={snapshots[-1]}", REPORT_SCHEMA)
