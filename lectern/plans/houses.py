@@ -14,12 +14,9 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +28,9 @@ from lectern.operators.models import (
     elastic_net_from_moments,
     least_squares,
     regression_scores,
+    settled_kmeans,
     standardized_moments,
+    tune_linear,
     assemble,
 )
 from lectern.operators.profiling import correlations, describe_numeric, value_share_profile
@@ -443,36 +442,17 @@ def regularized_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- tuned price model -----------------------------------------------------------------------
 
 
-def price_model_estimator(reg_params=MODEL_REG_PARAMS, mixes=MODEL_ELASTIC_NET_PARAMS, seed: int = SPLIT_SEED):
-    """Encoding stages and a linear model, tuned on one validation fifth by R2."""
-    lr = LinearRegression(featuresCol="features", labelCol="price")
-    pipeline = Pipeline(
-        stages=[*encoding_stages(MODEL_NUMERIC, MODEL_CATEGORIES, MODEL_NUMERIC_AFTER, handle_invalid="keep"), lr]
-    )
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(mixes)).build()
-    return TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="price", metricName="r2"),
-        trainRatio=0.8,
-        seed=seed,
-        parallelism=3,
-    ), lr
-
-
 def _tune(sales: DataFrame, seed: int = SPLIT_SEED):
+    """The split sales, the tuned model and the validation R2 of each candidate."""
     tagged = split_sales(model_rows(sales), seed, TEST_SHARE).persist(StorageLevel.MEMORY_AND_DISK)
+    encoders = encoding_stages(MODEL_NUMERIC, MODEL_CATEGORIES, MODEL_NUMERIC_AFTER, handle_invalid="keep")
     train = tagged.where(F.col("split") == "train")
-    tvs, lr = price_model_estimator(seed=seed)
-    return tagged, tvs.fit(train), lr
+    return tagged, *tune_linear(train, encoders, "price", MODEL_REG_PARAMS, MODEL_ELASTIC_NET_PARAMS, 0.8, seed)
 
 
 def grid_score_table(sales: DataFrame) -> DataFrame:
     """Validation R2 of every (regParam, elasticNetParam) candidate."""
-    tagged, tuned, lr = _tune(sales)
-    rows = []
-    for params, metric in zip(tuned.getEstimatorParamMaps(), tuned.validationMetrics):
-        rows.append((float(params[lr.regParam]), float(params[lr.elasticNetParam]), float(metric)))
+    tagged, _, rows = _tune(sales)
     best = max(range(len(rows)), key=lambda i: rows[i][2])
     tagged.unpersist()
     return sales.sparkSession.createDataFrame(
@@ -487,8 +467,7 @@ def grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_price_model(sales: DataFrame, out_dir: str) -> DataFrame:
     """Tune, refit on all training rows, save the model and score both parts."""
-    tagged, tuned, lr = _tune(sales)
-    best: PipelineModel = tuned.bestModel
+    tagged, best, _ = _tune(sales)
     best.write().save(f"{out_dir}/model")
     scored = best.transform(tagged)
     preds = scored.drop(*[c for c in scored.columns if c.endswith("__index") or c.endswith("__vector")])
@@ -600,7 +579,7 @@ def segment_sales(sales: DataFrame, out_dir: str, k: int = SEGMENTS, seed: int =
     stds = rows.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in SEGMENT_FEATURES]).first().asDict()
     scaled = rows.withColumns({f"z_{c}": F.col(c).cast("double") / F.lit(stds[c]) for c in SEGMENT_FEATURES})
     data = assemble(scaled, [f"z_{c}" for c in SEGMENT_FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    model = settled_kmeans(data, k, seed)
     model.write().save(f"{out_dir}/model")
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     write_table(sales.sparkSession.createDataFrame(centres, "cluster int, centre array<double>"), f"{out_dir}/centres")

@@ -8,8 +8,13 @@ recorded length and punctuation count on one shared 70/30 split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +22,8 @@ from pyspark.sql import functions as F
 from lectern.operators.features import hash_split
 from lectern.operators.metrics import accuracy_summary, classification_report, confusion_counts
 from lectern.operators.models import assemble
-from lectern.sources.tables import read_table, write_table
+from lectern.operators.python_columns import with_python_column
+from lectern.sources.tables import read_table, write_and_reload, write_table
 from lectern.workspace import run_folder
 
 CLASSES = ["ham", "spam"]
@@ -189,3 +195,70 @@ def compare_classifiers(df: DataFrame, out_dir: str) -> DataFrame:
 
 def sms_classifier_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_classifiers(messages(spark, data_dir), run_folder(spark, "sms_classifier_comparison"))
+
+
+# --- recounted features -----------------------------------------------------------------------
+
+PUNCTUATION = r"[!-/:-@\[-`{-~]"
+
+
+def count_characters(texts: pd.Series) -> pd.Series:
+    return texts.str.len()
+
+
+def count_punctuation(texts: pd.Series) -> pd.Series:
+    return texts.str.count(PUNCTUATION)
+
+
+def check_features(
+    df: DataFrame, length: Callable[[pd.Series], pd.Series] = count_characters, punct: Callable[[pd.Series], pd.Series] = count_punctuation
+) -> DataFrame:
+    """Compare the recorded length and punctuation of each message with counts by the caller's code.
+
+    The code gets a pandas Series of messages and returns one whole number for each.
+    """
+    counted = with_python_column(df, "counted_length", length, ["message"], "int")
+    counted = with_python_column(counted, "counted_punct", punct, ["message"], "int")
+    agree = F.col("length").eqNullSafe(F.col("counted_length")) & F.col("punct").eqNullSafe(F.col("counted_punct"))
+    return counted.select("msg_id", "length", "punct", "counted_length", "counted_punct", agree.alias("correct"))
+
+
+def sms_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_features(messages(spark, data_dir))
+
+
+SMS_FEATURE_CHECK_SQL = r"""
+WITH c AS (SELECT *, CAST(length(message) AS INTEGER) AS counted_length,
+                  CAST(len(regexp_extract_all(message, '[!-/:-@\[-`{-~]')) AS INTEGER) AS counted_punct FROM sms_messages)
+SELECT msg_id, length, punct, counted_length, counted_punct, length = counted_length AND punct = counted_punct AS correct FROM c
+"""
+
+
+# --- spam by words ------------------------------------------------------------------------------
+
+WORD_FEATURES = 1 << 14
+WORD_SMOOTHING = 0.25
+
+
+def word_model_predictions(df: DataFrame, out_dir: str) -> DataFrame:
+    """Predict held-out messages from their words by naive Bayes.
+
+    The split hashes the text, so equal messages are on one side.  Words are
+    hashed to features, so there is no vocabulary to learn.  Writes the
+    model, the confusion matrix and the report per class to ``out_dir``.
+    """
+    labelled = df.withColumn("class", F.when(F.col("label") == "spam", 1.0).otherwise(0.0))
+    data = hash_split(labelled, "message", SPLIT_SEED, TEST_SHARE)
+    words = RegexTokenizer(inputCol="message", outputCol="words", pattern=r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]", gaps=False)
+    stages = [words, HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES), NaiveBayes(labelCol="class", smoothing=WORD_SMOOTHING)]
+    model = Pipeline(stages=stages).fit(data.where("split = 'train'"))
+    model.write().save(f"{out_dir}/model")
+    held = model.transform(data.where("split = 'test'")).select("msg_id", "label", _name(F.col("prediction")).alias("prediction"))
+    held = write_and_reload(held, f"{out_dir}/predictions")
+    confusion = write_and_reload(confusion_counts(held, F.col("label"), F.col("prediction"), CLASSES), f"{out_dir}/confusion")
+    write_table(classification_report(confusion, CLASSES), f"{out_dir}/report")
+    return held
+
+
+def spam_text_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_model_predictions(messages(spark, data_dir), run_folder(spark, "spam_text_model"))

@@ -10,18 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.numeric import english_date, pad_left, pad_right
 from lectern.operators.cleaning import fill_zero
 from lectern.operators.features import category_index_table, encoding_stages, hash_split
+from lectern.operators.models import tune_linear
 from lectern.operators.profiling import missing_profile
-from lectern.sources.tables import read_table, table_path
+from lectern.sources.tables import read_table, table_path, write_and_reload
 from lectern.workspace import run_folder
 
 CATEGORY_COLUMNS = ["payment_method_type", "country", "rebill_period_in_months"]
@@ -120,14 +117,8 @@ def usage_forecast(df: DataFrame, out_dir: str, seed: int = FORECAST_SEED) -> Da
     """
     tagged = hash_split(forecast_rows(df), "customer_id", seed, FORECAST_TEST_SHARE).persist(StorageLevel.MEMORY_AND_DISK)
     train = tagged.where(F.col("split") == "train")
-    lr = LinearRegression(featuresCol="features", labelCol="label")
-    pipeline = Pipeline(stages=[*encoding_stages(FORECAST_NUMERIC, CATEGORY_COLUMNS, handle_invalid="keep"), lr])
-    grid = ParamGridBuilder().addGrid(lr.regParam, FORECAST_REG_PARAMS).addGrid(lr.elasticNetParam, FORECAST_MIXES).build()
-    tvs = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol="label", metricName="r2"),
-        trainRatio=0.9, seed=seed, parallelism=3,
-    )
-    best = tvs.fit(train).bestModel
+    encoders = encoding_stages(FORECAST_NUMERIC, CATEGORY_COLUMNS, handle_invalid="keep")
+    best, _ = tune_linear(train, encoders, "label", FORECAST_REG_PARAMS, FORECAST_MIXES, 0.9, seed)
     best.write().save(f"{out_dir}/model")
     preds = best.transform(tagged)
     e2 = (F.col("label") - F.col("prediction")) ** 2
@@ -154,3 +145,48 @@ def usage_forecast(df: DataFrame, out_dir: str, seed: int = FORECAST_SEED) -> Da
 def usage_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_snapshot_files(spark, [table_path(data_dir, "subscriber_months")])
     return usage_forecast(df, run_folder(spark, "usage_forecast"))
+
+
+# --- snapshots from the viewing log --------------------------------------------------------
+
+
+def usage_snapshots(snapshots: DataFrame, views: DataFrame) -> DataFrame:
+    """Views of each (customer_id, observation_date) up to, during and after its month.
+
+    The log is first reduced to one count per user and month.  Views in the
+    following month are NULL while nobody has a later view, as that month is
+    not logged yet.
+    """
+    dated = views.where(F.col("date_and_time").isNotNull())
+    latest = dated.agg(F.max("date_and_time").cast("date")).first()[0]
+    monthly = dated.groupBy(F.col("user_id").alias("customer_id"), F.trunc("date_and_time", "month").alias("month")).agg(F.count("*").alias("views"))
+    wanted = snapshots.select("customer_id", "observation_date").distinct().withColumn("this_month", F.trunc("observation_date", "month"))
+    joined = wanted.join(monthly, "customer_id", "left")
+    next_month = F.add_months("this_month", 1)
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("views"))), F.lit(0)).cast("long")
+
+    counted = joined.groupBy("customer_id", "observation_date", "this_month").agg(
+        total(F.col("month") <= F.col("this_month")).alias("all_time_views"),
+        total(F.col("month") == F.col("this_month")).alias("last_month_views"),
+        total(F.col("month") == next_month).alias("following"),
+    )
+    logged = F.lit(latest).cast("date") >= next_month
+    return counted.select("customer_id", "observation_date", "all_time_views", "last_month_views", F.when(logged, F.col("following")).alias("next_month_views"))
+
+
+def usage_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = usage_snapshots(snapshots(spark, data_dir), read_table(spark, data_dir, "chapter_views"))
+    return write_and_reload(found, run_folder(spark, "usage_snapshots") + "/snapshots")
+
+
+USAGE_SNAPSHOT_SQL = """
+WITH s AS (SELECT DISTINCT customer_id, observation_date, date_trunc('month', observation_date) AS m FROM subscriber_months),
+v AS (SELECT user_id, date_trunc('month', date_and_time) AS vm FROM chapter_views WHERE date_and_time IS NOT NULL)
+SELECT s.customer_id, s.observation_date,
+       count(*) FILTER (WHERE vm <= m) AS all_time_views,
+       count(*) FILTER (WHERE vm = m) AS last_month_views,
+       CASE WHEN (SELECT max(vm) FROM v) > m THEN count(*) FILTER (WHERE vm = m + INTERVAL 1 MONTH) END AS next_month_views
+FROM s LEFT JOIN v ON v.user_id = s.customer_id GROUP BY s.customer_id, s.observation_date, m
+"""

@@ -11,7 +11,7 @@ never forms one oversized group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.operators.relational import small_side, top_k_per_group
@@ -402,6 +402,11 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
     candidates = recs.select("user_index", F.explode("recommendations").alias("r")).select(
         "user_index", F.col("r.chapter_id").alias("chapter_id"), F.col("r.rating").cast("double").alias("score")
     )
+    # Chapters without any view have no factors; their preference is 0, and the first k are enough for anyone.
+    unviewed = chapters.select("chapter_id").join(feedback.select("chapter_id").distinct(), "chapter_id", "left_anti").orderBy("chapter_id").limit(k).collect()
+    if unviewed:
+        never_viewed = F.explode(F.array(*[F.lit(r.chapter_id) for r in unviewed]))
+        candidates = candidates.unionByName(seen.select("user_index", never_viewed.alias("chapter_id"), F.lit(0.0).alias("score")))
     unseen = candidates.join(indexed.select("user_index", "chapter_id"), ["user_index", "chapter_id"], "left_anti")
     ranked = top_k_per_group(unseen, ["user_index"], [F.desc("score"), F.asc("chapter_id")], k)
     return ranked.join(users, "user_index").select(
@@ -412,3 +417,41 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
 def chapter_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     views, chapters, _ = _tables(spark, data_dir)
     return recommend_chapters(views, chapters, run_folder(spark, "chapter_recommendations"))
+
+
+# --- related courses ------------------------------------------------------------------------
+
+RELATED_COURSES = 5
+
+
+def related_courses(views: DataFrame, chapters: DataFrame, k: int = RELATED_COURSES) -> DataFrame:
+    """For each course the ``k`` others that most of its viewers also watched.
+
+    Users who watched the same set of courses are counted together before any
+    pair is made, so pairs grow with the number of different sets, not users.
+    """
+    sets = known_views(views, chapters).groupBy("user_id").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
+    audiences = sets.groupBy("courses").agg(F.count("*").alias("users"))
+    firsts = audiences.select("courses", "users", F.explode("courses").alias("course_id"))
+    pairs = firsts.select("course_id", F.explode("courses").alias("related_course_id"), "users").groupBy("course_id", "related_course_id").agg(F.sum("users").alias("shared_viewers"))
+    # A course paired with itself counts all its viewers.
+    itself = F.when(F.col("course_id") == F.col("related_course_id"), F.col("shared_viewers"))
+    shares = pairs.withColumn("share", F.col("shared_viewers") / F.max(itself).over(Window.partitionBy("course_id")))
+    ranked = top_k_per_group(shares.where("course_id <> related_course_id"), ["course_id"], [F.desc("shared_viewers"), F.asc("related_course_id")], k)
+    return ranked.select("course_id", F.col("rank").cast("int"), "related_course_id", "shared_viewers", "share")
+
+
+def related_courses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    views, chapters, _ = _tables(spark, data_dir)
+    return related_courses(views, chapters)
+
+
+RELATED_COURSES_SQL = f"""
+WITH w AS (SELECT DISTINCT v.user_id, c.course_id FROM chapter_views v JOIN chapters c USING (chapter_id)),
+n AS (SELECT course_id, count(*) AS viewers FROM w GROUP BY 1),
+p AS (SELECT a.course_id, b.course_id AS related_course_id, count(*) AS shared_viewers
+      FROM w a JOIN w b ON a.user_id = b.user_id AND a.course_id <> b.course_id GROUP BY 1, 2)
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY shared_viewers DESC, related_course_id) AS INTEGER) AS rank,
+       related_course_id, shared_viewers, shared_viewers / viewers AS share
+FROM p JOIN n USING (course_id) QUALIFY rank <= {RELATED_COURSES}
+"""
