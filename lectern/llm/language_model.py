@@ -9,8 +9,8 @@ documents kept out of the estimates.  The estimates are then made anew from all
 training documents.
 
 Word counts grow with the collection.  Only a bounded number of frequent words
-is looked up where the documents are read; the rare rest of the tokens is
-shuffled to meet its counts.
+is looked up where the documents are read, which leaves one row of sums per
+text; the rare rest of the tokens is shuffled to meet its counts.
 """
 
 from __future__ import annotations
@@ -19,39 +19,89 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm.words import ascii_lower, let, spaced_words
 from lectern.sources import read_table, write_and_reload
 from lectern.workspace import run_folder
 
 # The end of a text counts as a word that no text can hold.
 END = "\n"
+END_HASH = int(hash_array(np.array([END], dtype=object)).view(np.int64)[0])
 # Context 0 is the start of a text; the others are its commonest words.
 CONTEXTS = 16
 BUCKETS = 16
 ROUNDS = 10
 FREQUENT_WORDS = 1 << 17
+SLICE_BYTES = 16 << 20
 FIT = [f"fit{k}" for k in range(CONTEXTS)]
 HELD = [f"held{k}" for k in range(CONTEXTS)]
 
 
-def tokens_in_context(words: Column, common: list[str]) -> Column:
-    """The words as runs (context, words): each run ends with the next common word."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of about SLICE_BYTES of text, so that memory stays bounded."""
+    for batch in batches:
+        portion = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
-    def runs(w: Column) -> Column:
-        at = F.filter(F.transform(w, lambda x, i: F.when(x.isin(common), i)), lambda i: i.isNotNull())
 
-        def cut(p: Column) -> Column:
-            first = F.array(F.struct(F.lit(0).alias("context"), F.slice(w, 1, F.coalesce(F.get(p, F.lit(0)) + 1, F.size(w))).alias("words")))
-            names = F.array(*map(F.lit, common))
-            rest = F.transform(p, lambda i, j: F.struct(F.array_position(names, F.get(w, i)).cast("int").alias("context"), F.slice(w, i + 2, F.coalesce(F.get(p, j + 1), F.size(w) - 1) - i).alias("words")))
-            return F.concat(first, rest)
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of lower-cased texts, each text followed by END.
 
-        return let(at, cut)
+    Gives the hashes of the distinct words, the number of each token's word
+    among these, and each text's first token, with the number of tokens last.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    coded = words.flatten().dictionary_encode()
+    names = np.append(np.array(coded.dictionary.to_pylist(), dtype=object), END)
+    tokens, sizes = coded.indices.to_numpy(), pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes)
+    # A text without words is split into one empty word.
+    tokens = np.insert(tokens, ends, len(names) - 1)
+    starts = np.append(0, ends + np.arange(1, len(ends) + 1))
+    real = names[tokens] != "" if "" in names else np.ones(len(tokens), dtype=bool)
+    return hash_array(names, categorize=False).view(np.int64), tokens[real], np.append(0, np.cumsum(real))[starts]
+
+
+def nearest_common(own: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each token's context, given each token's number as a context itself (0: none)."""
+    marked = np.where(own > 0, np.arange(len(own)), -1)
+    nearest = np.maximum.accumulate(np.append(-1, marked[:-1]))
+    return np.where(nearest >= np.repeat(starts[:-1], np.diff(starts)), own[nearest], 0)
+
+
+def _look_up(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of ``hashes`` in the sorted ``known``; -1 for others."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        hashes, tokens, _ = split_words(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(tokens, minlength=len(hashes)))], ["word_hash", "n"])
+
+
+def _count_in_context(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Uses of each word by cell, that is by part of the collection and context."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            hashes, tokens, starts = split_words(batch.column("text"))
+            context = nearest_common((_look_up(hashes, common) + 1)[tokens], starts)
+            part = np.repeat(batch.column("part").to_numpy(), np.diff(starts))
+            keys, n = np.unique((tokens.astype(np.int64) * 3 + part) * CONTEXTS + context, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[keys // (3 * CONTEXTS)]), pa.array((keys % (3 * CONTEXTS)).astype(np.int32)), pa.array(n)], ["word_hash", "cell", "n"])
 
-    return let(words, runs)
+    return run
 
 
 class Mixture:
@@ -125,10 +175,11 @@ def word_scores(counts: DataFrame, folder: str) -> tuple[DataFrame, int]:
     return write_and_reload(scored, f"{folder}/scores"), int((fit + held).sum())
 
 
-def common_words(rows: DataFrame) -> list[str]:
-    """The commonest words of a column ``word``, by a sketch of bounded size."""
-    top = rows.agg(F.expr(f"approx_top_k(word, {CONTEXTS - 1}, 10000)").alias("top")).first()["top"]
-    return [t["item"] for t in top or []]
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the commonest words of a column ``text``."""
+    counts = texts.mapInArrow(_count_words, "word_hash long, n long").groupBy("word_hash").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("word_hash") != END_HASH).orderBy(F.desc("n"), "word_hash").limit(CONTEXTS - 1)
+    return np.array(sorted(r["word_hash"] for r in top.collect()), dtype=np.int64)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -136,12 +187,44 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 1, F.lit(False))
 
 
-def _frequent(scores: DataFrame) -> DataFrame:
-    """The most used words, at most FREQUENT_WORDS of them."""
-    by_use = scores.groupBy(F.least("uses", F.lit(1_000_000)).alias("uses")).count().orderBy(F.desc("uses")).toPandas()  # a million rows at most
+def _frequent(scores: DataFrame) -> pa.Table:
+    """The most used words in order of their hashes, at most FREQUENT_WORDS of them."""
+    step = F.floor(F.log2("uses") * 8)
+    by_use = scores.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()  # 512 rows at most
     fitting = by_use[by_use["count"].cumsum() <= FREQUENT_WORDS]
-    least = int(fitting.uses.min()) if len(fitting) else 1 << 62
-    return F.broadcast(scores.where(F.col("uses") >= least))
+    least = int(fitting.step.min()) if len(fitting) else 1 << 10
+    return scores.where(step >= least).drop("uses").toArrow().sort_by("word_hash").combine_chunks()
+
+
+def _add_up(common: np.ndarray, frequent: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per text one row with the sums over its frequent words, and one row for each other token."""
+    known, seen, base = (frequent.column(c).to_numpy() for c in ("word_hash", "seen", "base"))
+    scores = np.array(pc.list_flatten(frequent.column("scores")).to_numpy(), dtype=np.float32).reshape(-1, CONTEXTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            hashes, tokens, starts = split_words(batch.column("text"))
+            context = nearest_common((_look_up(hashes, common) + 1)[tokens], starts)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+            at = _look_up(hashes, known)[tokens]
+            near, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+
+            def total(values: np.ndarray | None) -> np.ndarray:
+                return np.bincount(row[near], weights=values, minlength=batch.num_rows)
+
+            found = at[near]
+            sums = [total(None), total(seen[found] > 0).astype(np.int64), total(base[found]), total(scores[found, context[near]])]
+            sums = pa.StructArray.from_arrays([pa.array(s) for s in sums], ["n_tokens", "n_known", "base_score", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([batch.column(c), batch.column(c).take(pa.array(row[rare]))]) if c != "word_hash" else pa.concat_arrays([batch.column("text_hash"), pa.array(hashes[tokens[rare]])])
+                    for c in ("doc_id", "text_hash", "word_hash")
+                ]
+                + [pa.array(np.append(np.zeros(batch.num_rows), context[rare]).astype(np.int32)), pa.concat_arrays([sums, pa.nulls(len(rare), sums.type)])],
+                ["doc_id", "text_hash", "word_hash", "context", "sums"],
+            )
+
+    return run
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
@@ -153,32 +236,36 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     64-bit hashes.
     """
     folder = folder or run_folder(docs.sparkSession, "score_texts")
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.array_append(spaced_words(ascii_lower(F.col(text))), END).alias("words"))
-    common = common_words(keyed.where(~held_out(F.col("doc_id"))).select(F.explode("words").alias("word")))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
+    common = common_words(keyed.where(~held_out(F.col("doc_id"))).select("text"))
     # A tenth of the training documents is kept from the estimates to learn the weights.
     part = F.when(held_out(F.col("doc_id")), 0).when(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(10)) == 0, 1).otherwise(2)
-    runs = keyed.select("doc_id", "text_hash", part.alias("part"), F.inline(tokens_in_context(F.col("words"), common)))
-    hashed = runs.select("doc_id", "text_hash", "part", "context", F.explode("words").alias("word")).withColumn("word_hash", F.xxhash64("word")).drop("word")
-    cell = F.col("part") * CONTEXTS + F.col("context")
-    numbered = [F.count_if(cell == 2 * CONTEXTS + k).alias(n) for k, n in enumerate(FIT)] + [F.count_if(cell == CONTEXTS + k).alias(n) for k, n in enumerate(HELD)]
-    counts = write_and_reload(hashed.select("word_hash", cell.alias("cell"), "part", "context").groupBy("word_hash").agg(F.count("*").alias("uses"), *numbered), f"{folder}/words")
+    uses = keyed.select("text", part.alias("part")).mapInArrow(_count_in_context(common), "word_hash long, cell int, n long")
+    by_cell = [F.coalesce(F.sum(F.when(F.col("cell") == first + k, F.col("n"))), F.lit(0)).alias(n) for first, names in ((2 * CONTEXTS, FIT), (CONTEXTS, HELD)) for k, n in enumerate(names)]
+    counts = write_and_reload(uses.groupBy("word_hash").agg(F.sum("n").alias("uses"), *by_cell), f"{folder}/words")
     scores, tokens = word_scores(counts, folder)
 
-    frequent = _frequent(scores)
-    sums = {
-        "n_tokens": F.count("*"),
-        "n_known": F.count_if(F.col("seen") > 0),
-        "base_score": F.sum("base"),
-        "score": F.sum(F.get("scores", F.col("context")).cast("double")),
-        "copies": F.count_if(F.col("word_hash") == F.xxhash64(F.lit(END))),
-    }
-    key = ["doc_id", "text_hash"]
-    near = hashed.join(frequent, "word_hash").groupBy(*key).agg(*[c.alias(n) for n, c in sums.items()])
-    rare = hashed.join(frequent, "word_hash", "left_anti").join(scores, "word_hash").groupBy(*key).agg(*[c.alias(n) for n, c in sums.items()])
-    both = near.unionByName(rare).groupBy(*key).agg(*[F.sum(n).alias(n) for n in sums])
-    each = both.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    per_copy = [(F.col(n) / F.col("copies")).cast(kind).alias(n) for n, kind in (("n_tokens", "long"), ("n_known", "long"))]
-    return each.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *per_copy, F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"))
+    ids = docs.schema[doc_id].dataType.simpleString()
+    parts = keyed.mapInArrow(
+        _add_up(common, _frequent(scores)),
+        f"doc_id {ids}, text_hash long, word_hash long, context int, sums struct<n_tokens: long, n_known: long, base_score: double, score: double>",
+    )
+    # The row of sums meets no word, or one that it ignores.
+    of_word = {"n_tokens": F.lit(1), "n_known": (F.col("seen") > 0).cast("int"), "base_score": F.col("base"), "score": F.get("scores", F.col("context")).cast("double")}
+    added = [F.sum(F.when(F.col("sums").isNull(), value).otherwise(F.col("sums")[name])).alias(name) for name, value in of_word.items()]
+    totals = parts.join(scores.drop("uses"), "word_hash", "left").groupBy("doc_id", "text_hash").agg(F.count("sums").alias("copies"), *added)
+    each = totals.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    per_copy = {name: F.col(name) / F.col("copies") for name in of_word}
+    return each.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        per_copy["n_tokens"].cast("long").alias("n_tokens"),
+        per_copy["n_known"].cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        per_copy["base_score"].alias("base_score"),
+        per_copy["score"].alias("score"),
+    )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
