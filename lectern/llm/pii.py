@@ -4,15 +4,16 @@ A surrogate is made from the found value and a secret key, so one person or
 account has the same surrogate wherever it occurs.  Numbers keep their
 format and are enciphered digit by digit with a keyed permutation, so different
 numbers stay different.  Names keep gender, script and capitals.  Surrogates
-of names and addresses are checked over the whole collection: where two values
-would share one, or a surrogate is itself a value that occurs, all but the
-first take their next choice until none is left.
+of names, addresses, secrets and accounts are checked over the whole collection:
+where two values would share one, or a surrogate is itself a value that occurs,
+all but the first take their next choice, and this is repeated until none is left.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
+import itertools
 import re
 from collections.abc import Callable, Iterator
 
@@ -49,6 +50,12 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ga ka ke ko la le lo ma me mo na
 FEMALE_NAMES = {n.lower() for (_, gender), names in GIVEN_NAMES.items() if gender == "female" for n in names}
 
 
+# Kinds whose surrogates are checked; those of the others are permutations.
+CHECKED = {"email", "name", "secret", "iban"}
+# From this choice on, a secret's surrogate is longer than the secret.
+LENGTHENED = 3
+
+
 def _stream(key: bytes, *parts: str) -> int:
     return int.from_bytes(hmac.new(key, "\x00".join(parts).encode("utf-8", "surrogatepass"), hashlib.sha256).digest(), "big")
 
@@ -90,13 +97,14 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, female: bool
         female = female or words[0].lower() in FEMALE_NAMES
         given = GIVEN_NAMES[script, "female" if female else "male"]
         made = [given[_stream(key, "given", w.lower(), str(attempt)) % len(given)] for w in words[:-1]]
-        made.append(_word(key, script, words[-1].lower() + "\x00" * attempt, 5).capitalize())
+        made.append(_word(key, script, words[-1].lower() + "\x00" * attempt, 6).capitalize())
         return " ".join(m.upper() if w.isupper() and len(w) > 1 else m for m, w in zip(made, words))
     digits = re.sub(r"\D", "", value)
     if kind in ("card", "ssn", "phone"):
         replaced = iter(_digits(key, kind, digits))
         return re.sub(r"\d", lambda _: next(replaced), value)
-    # Secrets and account numbers keep their length and the class of every character.
+    # Secrets and account numbers keep their length and the class of every character,
+    # unless these leave too few choices.
     out, n = [], _stream(key, kind, salted)
     for i, c in enumerate(value):
         if i % 32 == 31:
@@ -104,7 +112,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, female: bool
         pool = "0123456789" if c.isdigit() else "abcdef" if c in "abcdef" else "abcdefghijklmnopqrstuvwxyz" if c.islower() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if c.isupper() else c
         n, j = divmod(n, len(pool))
         out.append(pool[j])
-    return "".join(out)
+    return "".join(out) + (_word(key, "latin", salted, 6) if attempt >= LENGTHENED else "")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str, bool]]:
@@ -114,6 +122,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str, bool]]:
         for m in pattern.finditer(text):
             group = 1 if m.re.groups and m[1] is not None else 0
             start, end = m.span(group)
+            if not any(map(str.isalnum, m[group])):
+                continue  # masked already
             found.append((start, end, kind, m[group], kind == "name" and bool(FEMALE_TITLES.match(m[0]))))
     order = list(PATTERNS)
     kept: list[tuple[int, int, str, str, bool]] = []
@@ -123,25 +133,42 @@ def find_entities(text: str) -> list[tuple[int, int, str, str, bool]]:
     return kept
 
 
-def _entity_rows(key: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = {(k, v.lower(), f) for text in batch.text for _, _, k, v, f in find_entities(text) if k in ("email", "name", "secret", "iban")}
-            yield pd.DataFrame([(k, v, surrogate(k, v, key, 0, f).lower(), f) for k, v, f in rows], columns=["kind", "value", "surrogate", "female"])
+def _identity(kind: str, value: str) -> str:
+    """What tells values of a kind apart: names and addresses are the same in any case."""
+    return value.lower() if kind in ("email", "name") else value
 
-    return run
+
+def _entity_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = {(kind, _identity(kind, value), female) for text in batch.text for _, _, kind, value, female in find_entities(text) if kind in CHECKED}
+        yield pd.DataFrame(sorted(rows), columns=["kind", "value", "female"])
 
 
 def taken_choices(texts: DataFrame, key: bytes, folder: str) -> dict[tuple[str, str], int]:
     """Values whose first surrogates are taken, with the number of their free choice.
 
-    Surrogates have about 25 bits of variety and more, so few are taken.
+    Surrogates of names have about 29 bits of variety, the others more, so
+    few are taken.
     """
-    choices = write_and_reload(texts.mapInPandas(_entity_rows(key), "kind string, value string, surrogate string, female boolean").groupBy("kind", "value").agg(F.min("surrogate").alias("surrogate"), F.max("female").alias("female")), f"{folder}/entities")
-    real = choices.select("kind", F.col("value").alias("surrogate")).withColumn("real", F.lit(1))
-    clash = Window.partitionBy("kind", "surrogate").orderBy("value")
-    ranked = choices.join(real, ["kind", "surrogate"], "left").withColumn("attempt", F.row_number().over(clash) - 1 + F.coalesce("real", F.lit(0)))
-    return {(r["kind"], r["value"]): r["attempt"] for r in ranked.where("attempt > 0").select("kind", "value", "attempt").toLocalIterator()}
+
+    def choose(kind: pd.Series, value: pd.Series, attempt: pd.Series, female: pd.Series) -> pd.Series:
+        return pd.Series([_identity(k, surrogate(k, v, key, a, f)) for k, v, a, f in zip(kind, value, attempt, female)], dtype=object)
+
+    choice = F.pandas_udf(choose, "string")
+    entities = texts.mapInPandas(_entity_rows, "kind string, value string, female boolean").distinct()
+    values = write_and_reload(entities.withColumn("attempt", F.lit(0)), f"{folder}/entities-0")
+    for step in itertools.count(1):
+        real = values.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        made = values.withColumn("surrogate", choice("kind", "value", "attempt", "female")).join(real, ["kind", "surrogate"], "left")
+        # Who keeps a shared surrogate: the value that has had it for longest.
+        first = F.min(F.struct("attempt", "value")).over(Window.partitionBy("kind", "surrogate"))["value"]
+        losing = made.withColumn("first", first).where(F.col("real") | (F.col("value") != F.col("first"))).select("kind", "value").distinct()
+        losing = write_and_reload(losing.withColumn("more", F.lit(1)), f"{folder}/taken-{step}")
+        if losing.isEmpty():
+            break
+        moved = values.join(losing, ["kind", "value"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
+        values = write_and_reload(moved.drop("more"), f"{folder}/entities-{step}")
+    return {(r["kind"], r["value"]): r["attempt"] for r in values.where("attempt > 0").toLocalIterator()}
 
 
 def replace_entities(text: str, key: bytes, taken: dict[tuple[str, str], int]) -> tuple[str, int]:
@@ -149,7 +176,7 @@ def replace_entities(text: str, key: bytes, taken: dict[tuple[str, str], int]) -
     entities = find_entities(text)
     out, at, parts = [], 0, {}
     for start, end, kind, value, female in entities:
-        made = surrogate(kind, value, key, taken.get((kind, value.lower()), 0), female)
+        made = surrogate(kind, value, key, taken.get((kind, _identity(kind, value)), 0), female)
         if kind == "name":
             parts.update({w: m for w, m in zip(value.split(), made.split()) if len(w) > 2})
         out += [text[at:start], made]

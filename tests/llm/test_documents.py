@@ -188,6 +188,11 @@ def test_surrogates(spark, odd_rows):
     mails = re.findall(r"\S+@example\.org", new)
     assert mails[0] == mails[2] != mails[1] and re.search(r"\+\d \(\d{3}\) \d{3}-\d{4}\. Mrs\. [A-Z]\w+ ([A-Z]\w+): card (\d{4} ){3}\d{4},.*\1 left", new)
     assert len({pii._digits(b"key", "phone", f"{n:03}") for n in range(1000)}) == 1000
+    # Made-up secrets with so little variety that every first choice is another secret.
+    secrets = [f"-----{n}" for n in range(10)]
+    texts = spark.createDataFrame([(f"token={s}",) for s in [*secrets, "******"]], "text string")
+    made = {r.text.removeprefix("token=") for r in pii.replace_personal_data(texts, "key").collect()}
+    assert len(made) == 11 and not made & set(secrets) and "******" in made
     same = pii.replace_personal_data(odd_rows, "key")
     assert same.columns == odd_rows.columns and sorted(map(str, same.collect())) == sorted(map(str, odd_rows.collect()))
 
