@@ -9,11 +9,12 @@ It tells where the host puts its varying text, which decides for pages that
 don't mark their article themselves.
 
 Wrappers of parts of a host merge like pages do, so each task folds the pages
-that it reads and only these small wrappers are grouped by host.
+that it reads and only these small wrappers are grouped, by parts of a host first.
 """
 
 from __future__ import annotations
 
+import functools
 import html as entities
 import json
 import re
@@ -37,6 +38,9 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|comments?|disqus|respond|share|sharing|social|related|recommended|widget|footer|toolbar|pagination|pager|search)(?:$|[^a-z])"
 )
+# Most hosts whose wrappers a task keeps before it hands them on, and portions of a host's wrappers.
+HOSTS_IN_MEMORY = 10_000
+PORTIONS = 1024
 LANDMARKS = {"article", "main"}
 BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -167,19 +171,31 @@ def main_text(page: str | None, region: str | None) -> str:
 
 
 def _fold_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    wrappers: dict[str, list[dict]] = {}
+
+    def done() -> pd.DataFrame:
+        return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]})
+
     for batch in batches:
-        wrappers: dict[str, list[dict]] = {}
         for host, page in zip(batch.host, batch.html):
             own = page_wrapper(page)
             wrappers[host] = align(wrappers[host], own) if host in wrappers else own
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]})
+        if len(wrappers) > HOSTS_IN_MEMORY:
+            yield done()
+            wrappers.clear()
+    yield done()
+
+
+def _merged(parts: pd.DataFrame) -> list[dict]:
+    return functools.reduce(align, map(json.loads, sorted(parts.wrapper)))
 
 
 def _merge_wrappers(parts: pd.DataFrame) -> pd.DataFrame:
-    merged: list[dict] | None = None
-    for part in sorted(parts.wrapper):
-        merged = json.loads(part) if merged is None else align(merged, json.loads(part))
-    return pd.DataFrame({"host": [parts.host.iloc[0]], "region": [text_region(merged or [])]})
+    return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [json.dumps(_merged(parts))]})
+
+
+def _host_region(parts: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"host": [parts.host.iloc[0]], "region": [text_region(_merged(parts))]})
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,7 +213,10 @@ def extract_text(pages: DataFrame, folder: str | None = None) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     folded = rows.select("host", "html").mapInPandas(_fold_pages, "host string, wrapper string")
-    regions = folded.groupBy("host").applyInPandas(_merge_wrappers, "host string, region string")
+    # A large host has a wrapper from every task, so these are merged in two steps.
+    portion = F.pmod(F.spark_partition_id(), F.lit(PORTIONS)).alias("portion")
+    merged = folded.select("*", portion).groupBy("host", "portion").applyInPandas(_merge_wrappers, "host string, wrapper string")
+    regions = merged.groupBy("host").applyInPandas(_host_region, "host string, region string")
     regions = write_and_reload(regions, f"{folder or run_folder(pages.sparkSession, 'extract_text')}/regions")
     known = rows.join(small_side(regions), "host", "left").select("page_id", "url", "html", "region")
     ids = pages.schema["page_id"].dataType.simpleString()
