@@ -183,7 +183,8 @@ def _fold_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(wrappers) > HOSTS_IN_MEMORY:
             yield done()
             wrappers.clear()
-    yield done()
+    if wrappers:
+        yield done()
 
 
 def _merged(parts: pd.DataFrame) -> list[dict]:
