@@ -73,11 +73,11 @@ def test_flags(spark):
 def test_keywords_ignore_case_and_punctuation(spark):
     a = _lines(spark, ["Alpha beta, beta! Gamma", "alpha BETA delta"])
     b = _lines(spark, ["ALPHA: Beta. beta gamma", "Alpha beta Delta"])
-    ka = sorted(map(tuple, st.course_keywords(a).collect()))
-    kb = sorted(map(tuple, st.course_keywords(b).collect()))
+    ka = sorted(map(tuple, st.course_keywords(st.course_word_counts(a)).collect()))
+    kb = sorted(map(tuple, st.course_keywords(st.course_word_counts(b)).collect()))
     assert ka == kb
-    common = {r.word for r in st.common_words(a).collect()}
-    assert "alpha" in common and all(r.word not in common for r in st.course_keywords(a).collect())
+    common = {r.word for r in st.common_words(st.course_word_counts(a)).collect()}
+    assert "alpha" in common and all(r.word not in common for r in st.course_keywords(st.course_word_counts(a)).collect())
 
 
 def test_train_word_vectors(spark, sf001):
