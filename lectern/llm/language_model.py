@@ -1,16 +1,15 @@
 """Scores texts with an interpolated n-gram model trained on the collection.
 
-A word's context is the nearest of the commonest words before it, so that every
-word has one, however rare its direct neighbour is.  The probability of a word mixes
-its frequency after that context, its frequency anywhere, and an even share
-for words never seen.  The weights of the three depend on how often the
-context occurs; they are learned by expectation-maximisation on the counts of
-documents kept out of the estimates.  The estimates are then made anew from all
-training documents.
-
-Word counts grow with the collection.  Only a bounded number of frequent words
-is looked up where the documents are read, which leaves one row of sums per
-text; the rare rest of the tokens is shuffled to meet its counts.
+The probability of a word mixes its frequency after the word before it, its
+frequency anywhere, and an even share for words never seen.  The weights of
+the three depend on how often the word before it occurs; they are learned by
+expectation-maximisation on documents kept out of the estimates.  The estimates
+are then made anew from all training documents.
+
+Every word and every pair of neighbours is counted.  Most of them occur once in the
+whole collection, and their counts follow from the text that holds them.
+The most used ones are looked up where the documents are read, which leaves one row
+of sums per text; only the tokens in between are shuffled to meet their counts.
 """
 
 from __future__ import annotations
@@ -28,23 +27,26 @@ from pyspark.sql import functions as F
 from lectern.sources import read_table, write_and_reload
 from lectern.workspace import run_folder
 
-# The end of a text counts as a word that no text can hold.
+# The end of a text counts as a word that no text can hold.  It also stands before each text.
 END = "\n"
-END_HASH = int(hash_array(np.array([END], dtype=object)).view(np.int64)[0])
-# Context 0 is the start of a text; the others are its commonest words.
-CONTEXTS = 16
-BUCKETS = 16
+BUCKETS = 40
 ROUNDS = 10
-FREQUENT_WORDS = 1 << 17
-SLICE_BYTES = 16 << 20
-FIT = [f"fit{k}" for k in range(CONTEXTS)]
-HELD = [f"held{k}" for k in range(CONTEXTS)]
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in portions of about SLICE_BYTES of text, so that memory stays bounded."""
+# Most words, and most pairs, whose counts every task holds.
+FREQUENT_WORDS = 1 << 21
+FREQUENT_PAIRS = 1 << 20
+FILTER_BITS = 26
+# Text counted and text looked up at a time; a look-up holds more numbers per token.
+COUNT_BYTES, LOOK_UP_BYTES = 16 << 20, 3 << 20
+# Marks of counts that follow from the text itself, and of those to be looked up in the table.
+ONCE, ELSEWHERE = -2, -1
+TOKEN_COLUMNS = ["doc_id", "text_hash", "once", "word", "context", "pair", "word_n", "context_n", "pair_n", "sums"]
+SUMS = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
-        portion = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        portion = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
@@ -69,11 +71,10 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hash_array(names, categorize=False).view(np.int64), tokens[real], np.append(0, np.cumsum(real))[starts]
 
 
-def nearest_common(own: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each token's context, given each token's number as a context itself (0: none)."""
-    marked = np.where(own > 0, np.arange(len(own)), -1)
-    nearest = np.maximum.accumulate(np.append(-1, marked[:-1]))
-    return np.where(nearest >= np.repeat(starts[:-1], np.diff(starts)), own[nearest], 0)
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each token's word and the one before it, given the words' hashes."""
+    words = words.view(np.uint64)
+    return (words * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, 1)).view(np.int64)
 
 
 def _look_up(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -84,102 +85,89 @@ def _look_up(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, -1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        hashes, tokens, _ = split_words(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(tokens, minlength=len(hashes)))], ["word_hash", "n"])
-
-
-def _count_in_context(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Uses of each word by cell, that is by part of the collection and context."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            hashes, tokens, starts = split_words(batch.column("text"))
-            context = nearest_common((_look_up(hashes, common) + 1)[tokens], starts)
-            part = np.repeat(batch.column("part").to_numpy(), np.diff(starts))
-            keys, n = np.unique((tokens.astype(np.int64) * 3 + part) * CONTEXTS + context, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[keys // (3 * CONTEXTS)]), pa.array((keys % (3 * CONTEXTS)).astype(np.int32)), pa.array(n)], ["word_hash", "cell", "n"])
-
-    return run
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of each word and each pair by part of the collection."""
+    for batch in _slices(batches, COUNT_BYTES):
+        hashes, tokens, starts = split_words(batch.column("text"))
+        pairs, part = pair_hashes(hashes[tokens]), np.repeat(batch.column("part").to_numpy(), np.diff(starts))
+        for p in np.unique(part):
+            n = np.bincount(tokens[part == p], minlength=len(hashes))
+            for is_pair, found, uses in ((False, hashes[n > 0], n[n > 0]), (True, *np.unique(pairs[part == p], return_counts=True))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), is_pair)), pa.array(found), pa.array(np.full(len(found), p, np.int32)), pa.array(uses)], ["pair", "hash", "part", "n"])
+
+
+class Known:
+    """Counts ``n`` of the most used words or pairs, and a filter for the others used more than once."""
+
+    def __init__(self, counts: DataFrame, n: str, most: int):
+        step = F.floor(F.log2("uses") * 8)
+        repeated = counts.where("uses > 1")
+        by_use = repeated.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()  # 512 rows at most
+        fitting = by_use[by_use["count"].cumsum() <= most]
+        least = int(fitting.step.min()) if len(fitting) else 1 << 10
+        table = repeated.where(step >= least).select("hash", F.expr(n).alias("n")).toArrow().sort_by("hash")
+        self.hashes, self.n = table.column("hash").to_numpy(), table.column("n").to_numpy()
+        self.complete = len(fitting) == len(by_use)
+        self.marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        if not self.complete:
+            place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+            marks = repeated.where(step < least).groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+            self.marks[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each hash, or ONCE or ELSEWHERE."""
+        place = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        marked = (self.marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)
+        found = np.where(marked > 0, ELSEWHERE, ONCE)
+        at = _look_up(hashes, self.hashes)
+        found[at >= 0] = self.n[at[at >= 0]]
+        return found
 
 
 class Mixture:
-    """Probabilities of words in each context, from counts in rows of CONTEXTS numbers."""
+    """Probabilities of words from the counts of the word before, of both together and of the word."""
 
-    def __init__(self, in_context: np.ndarray, distinct: int):
-        self.in_context = np.maximum(in_context, 1)
-        self.total = max(in_context.sum(), 1)
-        self.unseen = 1 / (distinct + 1)
-        self.bucket = np.minimum(np.log2(1 + in_context) / 2, BUCKETS - 1).astype(int)
+    def __init__(self, total: int, distinct: int):
+        self.total, self.distinct = max(total, 1), distinct
         self.weights = np.full((BUCKETS, 3), 1 / 3)
 
-    def shares(self, seen: np.ndarray) -> np.ndarray:
-        """What each estimate adds to the probability: words x contexts x 3."""
-        anywhere = np.broadcast_to(seen.sum(axis=1, keepdims=True) / self.total, seen.shape)
-        return np.stack([seen / self.in_context, anywhere, np.full(seen.shape, self.unseen)], axis=2) * self.weights[self.bucket]
+    def bucket(self, context_n: np.ndarray) -> np.ndarray:
+        return np.minimum(np.floor(np.log2(context_n + 0.5)) + 1, BUCKETS - 1).astype(int)
 
+    def shares(self, context_n: np.ndarray, pair_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
+        """What each estimate adds to the probability: tokens x 3."""
+        parts = [pair_n / np.maximum(context_n, 1), word_n / self.total, np.full(len(word_n), 1 / (self.distinct + 1))]
+        return np.stack(parts, axis=1) * self.weights[self.bucket(context_n)]
 
-def held_cells(counts: DataFrame) -> DataFrame:
-    """Held-out tokens by context and by what the estimates know of their word there and anywhere."""
-    anywhere = sum((F.col(c) for c in FIT), F.lit(0))
-    cells = F.array(*[F.struct(F.lit(k).alias("context"), F.col(f).alias("fit"), F.col(h).alias("held")) for k, (f, h) in enumerate(zip(FIT, HELD))])
-    rows = counts.select(anywhere.alias("anywhere"), F.inline(F.filter(cells, lambda c: c["held"] > 0)))
-    return rows.groupBy("context", "fit", "anywhere").agg(F.sum("held").alias("held"))
+    def score(self, context_n: np.ndarray, pair_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
+        return np.log10(self.shares(context_n, pair_n, word_n).sum(axis=1))
+
+    def base(self, word_n: np.ndarray) -> np.ndarray:
+        return np.log10((word_n + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
 def _expected(model: Mixture) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """How many held-out tokens each estimate accounts for, per context."""
+    """How many held-out tokens each estimate accounts for, per bucket."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((CONTEXTS, 3))
+        total = np.zeros((BUCKETS, 3))
         for batch in batches:
-            context = batch.context.to_numpy()
-            parts = np.stack([batch.fit / model.in_context[context], batch.anywhere / model.total, np.full(len(batch), model.unseen)], axis=1)
-            shares = parts * model.weights[model.bucket[context]]
-            np.add.at(total, context, shares * (batch.held.to_numpy() / shares.sum(axis=1))[:, None])
+            context_n = batch.context_n.to_numpy()
+            shares = model.shares(context_n, batch.pair_n.to_numpy(), batch.word_n.to_numpy())
+            np.add.at(total, model.bucket(context_n), shares * (batch.n.to_numpy() / shares.sum(axis=1))[:, None])
         yield pd.DataFrame({"cell": np.arange(total.size), "n": total.ravel()})
 
     return run
 
 
-def _scores(model: Mixture, distinct: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = batch[FIT].to_numpy(np.float64) + batch[HELD].to_numpy(np.float64)
-            seen = counts.sum(axis=1)
-            base = np.log10((seen + 0.5) / (counts_total + 0.5 * (distinct + 1)))
-            scores = np.log10(model.shares(counts).sum(axis=2)).astype(np.float32)
-            yield pd.DataFrame({"word_hash": batch.word_hash, "seen": seen.astype(np.int64), "uses": batch.uses, "base": base, "scores": list(scores)})
-
-    counts_total = model.total
-    return run
-
-
-def word_scores(counts: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Train on counts per word and context and score every word; also the number of training tokens."""
-    fitted = sum((F.col(c) for c in FIT), F.lit(0))
-    known = sum((F.col(c) for c in HELD), fitted)
-    sums = counts.agg(F.count_if(fitted > 0), F.count_if(known > 0), *[F.coalesce(F.sum(c), F.lit(0)) for c in FIT + HELD]).first()
-    fit, held = np.array(sums[2 : 2 + CONTEXTS], float), np.array(sums[2 + CONTEXTS :], float)
-    model = Mixture(fit, sums[0])
-    held_out_tokens = write_and_reload(held_cells(counts), f"{folder}/held")
+def learn_weights(model: Mixture, tokens: DataFrame) -> np.ndarray:
+    """The weights under which tokens with these counts (context_n, pair_n, word_n, n) are likeliest."""
     for _ in range(ROUNDS):
-        cells = held_out_tokens.mapInPandas(_expected(model), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
-        expected = np.full((BUCKETS, 3), 1e-3)
-        np.add.at(expected, model.bucket, cells.n.to_numpy().reshape(CONTEXTS, 3) if len(cells) else 0)
+        cells = tokens.mapInPandas(_expected(model), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
+        expected = np.full((BUCKETS, 3), 1e-3) + (cells.n.to_numpy().reshape(BUCKETS, 3) if len(cells) else 0)
         model.weights = expected / expected.sum(axis=1, keepdims=True)
-    final = Mixture(fit + held, sums[1])
-    final.weights, final.bucket = model.weights, model.bucket
-    scored = counts.mapInPandas(_scores(final, sums[1]), "word_hash long, seen long, uses long, base double, scores array<float>")
-    return write_and_reload(scored, f"{folder}/scores"), int((fit + held).sum())
-
-
-def common_words(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the commonest words of a column ``text``."""
-    counts = texts.mapInArrow(_count_words, "word_hash long, n long").groupBy("word_hash").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("word_hash") != END_HASH).orderBy(F.desc("n"), "word_hash").limit(CONTEXTS - 1)
-    return np.array(sorted(r["word_hash"] for r in top.collect()), dtype=np.int64)
+    return model.weights
 
 
 def held_out(doc_id: Column) -> Column:
@@ -187,76 +175,93 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 1, F.lit(False))
 
 
-def _frequent(scores: DataFrame) -> pa.Table:
-    """The most used words in order of their hashes, at most FREQUENT_WORDS of them."""
-    step = F.floor(F.log2("uses") * 8)
-    by_use = scores.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()  # 512 rows at most
-    fitting = by_use[by_use["count"].cumsum() <= FREQUENT_WORDS]
-    least = int(fitting.step.min()) if len(fitting) else 1 << 10
-    return scores.where(step >= least).drop("uses").toArrow().sort_by("word_hash").combine_chunks()
+def _look_up_tokens(words: Known, pairs: Known, model: Mixture | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row with its counts for each token.
 
-
-def _add_up(common: np.ndarray, frequent: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text one row with the sums over its frequent words, and one row for each other token."""
-    known, seen, base = (frequent.column(c).to_numpy() for c in ("word_hash", "seen", "base"))
-    scores = np.array(pc.list_flatten(frequent.column("scores")).to_numpy(), dtype=np.float32).reshape(-1, CONTEXTS)
+    With a model, tokens whose counts are known are added up instead, in one
+    row per text.  ``once`` is the count of what only this text holds.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, LOOK_UP_BYTES):
             hashes, tokens, starts = split_words(batch.column("text"))
-            context = nearest_common((_look_up(hashes, common) + 1)[tokens], starts)
             row = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            at = _look_up(hashes, known)[tokens]
-            near, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-
-            def total(values: np.ndarray | None) -> np.ndarray:
-                return np.bincount(row[near], weights=values, minlength=batch.num_rows)
-
-            found = at[near]
-            sums = [total(None), total(seen[found] > 0).astype(np.int64), total(base[found]), total(scores[found, context[near]])]
-            sums = pa.StructArray.from_arrays([pa.array(s) for s in sums], ["n_tokens", "n_known", "base_score", "score"])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch.column(c), batch.column(c).take(pa.array(row[rare]))]) if c != "word_hash" else pa.concat_arrays([batch.column("text_hash"), pa.array(hashes[tokens[rare]])])
-                    for c in ("doc_id", "text_hash", "word_hash")
-                ]
-                + [pa.array(np.append(np.zeros(batch.num_rows), context[rare]).astype(np.int32)), pa.concat_arrays([sums, pa.nulls(len(rare), sums.type)])],
-                ["doc_id", "text_hash", "word_hash", "context", "sums"],
-            )
+            once = batch.column("once").to_numpy()
+            word, pair = hashes[tokens], pair_hashes(hashes[tokens])
+            word_n, pair_n = words.find(hashes)[tokens], pairs.find(pair)
+            context_n = np.roll(word_n, 1)
+            for n in (word_n, context_n, pair_n):
+                np.copyto(n, once[row], where=n == ONCE)
+            near = (np.minimum(np.minimum(word_n, context_n), pair_n) != ELSEWHERE) & (model is not None)
+            rare = np.flatnonzero(~near)
+            # Keys that need no look-up are spread like the pairs.
+            keys = [np.where(n == ELSEWHERE, key, pair)[rare] for n, key in ((word_n, word), (context_n, np.roll(word, 1)), (pair_n, pair))]
+            columns = [batch.column(c).take(pa.array(row[rare])) for c in ("doc_id", "text_hash", "once")] + [pa.array(x) for x in (*keys, word_n[rare], context_n[rare], pair_n[rare])]
+            if model is not None:
+
+                def total(values: np.ndarray | None) -> np.ndarray:
+                    return np.bincount(row[near], weights=values, minlength=batch.num_rows)
+
+                sums = [total(None), total(word_n[near] > 0).astype(np.int64), total(model.base(word_n[near])), total(model.score(context_n[near], pair_n[near], word_n[near]))]
+                sums = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "n_known", "base_score", "score"])
+                own = [batch.column(c) for c in ("doc_id", "text_hash", "once")] + [batch.column("text_hash")] * 3 + [pa.array(np.zeros(batch.num_rows, np.int64))] * 3
+                yield pa.RecordBatch.from_arrays([*own, sums], TOKEN_COLUMNS)
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rare), SUMS)], TOKEN_COLUMNS)
 
     return run
 
 
-def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
+def token_counts(texts: DataFrame, counts: DataFrame, n: str, frequent: tuple[int, int], model: Mixture | None = None) -> DataFrame:
+    """The tokens of ``texts`` (doc_id, text_hash, once, text) with the counts ``n`` of their words and pairs."""
+    tables = {False: counts.where("not pair"), True: counts.where("pair and uses > 1")}
+    words, pairs = Known(tables[False], n, frequent[0]), Known(tables[True], n, frequent[1])
+    ids = texts.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {ids}, text_hash long, once long, word long, context long, pair long, word_n long, context_n long, pair_n long, sums struct<n_tokens: long, n_known: long, base_score: double, score: double>"
+    rows = texts.mapInArrow(_look_up_tokens(words, pairs, model), schema)
+    for key, known in (("word", words), ("context", words), ("pair", pairs)):
+        if not known.complete:
+            table = tables[key == "pair"].where("uses > 1").select(F.col("hash").alias(key), F.expr(n).alias("found"))
+            count = F.when(F.col(f"{key}_n") == ELSEWHERE, F.coalesce("found", "once")).otherwise(F.col(f"{key}_n"))
+            rows = rows.join(table, key, "left").withColumn(f"{key}_n", count).drop("found")
+        rows = rows.drop(key)
+    return rows
+
+
+def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None, frequent: tuple[int, int] = (FREQUENT_WORDS, FREQUENT_PAIRS)) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Documents that ``held_out`` chooses are scored only, all others also train
     the model.  NULL and empty texts consist of their end alone.  Repeated
-    rows train and are scored as often as they occur.  Words are told apart by
-    64-bit hashes.
+    rows train and are scored as often as they occur.  Words and pairs are
+    told apart by 64-bit hashes.  ``frequent`` bounds the words and the pairs
+    whose counts every task holds; it doesn't change the scores.
     """
     folder = folder or run_folder(docs.sparkSession, "score_texts")
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
-    common = common_words(keyed.where(~held_out(F.col("doc_id"))).select("text"))
     # A tenth of the training documents is kept from the estimates to learn the weights.
     part = F.when(held_out(F.col("doc_id")), 0).when(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(10)) == 0, 1).otherwise(2)
-    uses = keyed.select("text", part.alias("part")).mapInArrow(_count_in_context(common), "word_hash long, cell int, n long")
-    by_cell = [F.coalesce(F.sum(F.when(F.col("cell") == first + k, F.col("n"))), F.lit(0)).alias(n) for first, names in ((2 * CONTEXTS, FIT), (CONTEXTS, HELD)) for k, n in enumerate(names)]
-    counts = write_and_reload(uses.groupBy("word_hash").agg(F.sum("n").alias("uses"), *by_cell), f"{folder}/words")
-    scores, tokens = word_scores(counts, folder)
-
-    ids = docs.schema[doc_id].dataType.simpleString()
-    parts = keyed.mapInArrow(
-        _add_up(common, _frequent(scores)),
-        f"doc_id {ids}, text_hash long, word_hash long, context int, sums struct<n_tokens: long, n_known: long, base_score: double, score: double>",
-    )
-    # The row of sums meets no word, or one that it ignores.
-    of_word = {"n_tokens": F.lit(1), "n_known": (F.col("seen") > 0).cast("int"), "base_score": F.col("base"), "score": F.get("scores", F.col("context")).cast("double")}
-    added = [F.sum(F.when(F.col("sums").isNull(), value).otherwise(F.col("sums")[name])).alias(name) for name, value in of_word.items()]
-    totals = parts.join(scores.drop("uses"), "word_hash", "left").groupBy("doc_id", "text_hash").agg(F.count("sums").alias("copies"), *added)
+    uses = keyed.select("text", part.alias("part")).mapInArrow(_count, "pair boolean, hash long, part int, n long")
+    by_part = [F.sum(F.when(F.col("part") == p, F.col("n")).otherwise(0)).alias(name) for p, name in ((2, "fit"), (1, "held"))]
+    counts = uses.groupBy("pair", "hash").agg(F.sum("n").alias("uses"), *by_part).where("not pair or uses > 1")
+    counts = write_and_reload(counts, f"{folder}/counts")
+    fit, fit_words, tokens, words = counts.where("not pair").selectExpr("coalesce(sum(fit), 0)", "count_if(fit > 0)", "coalesce(sum(fit + held), 0)", "count_if(fit + held > 0)").first()
+
+    weighing = keyed.where(part == 1).withColumn("once", F.lit(0).cast("long"))
+    cells = token_counts(weighing, counts, "fit", frequent).groupBy("context_n", "pair_n", "word_n").agg(F.count("*").alias("n"))
+    model = Mixture(tokens, words)
+    model.weights = learn_weights(Mixture(fit, fit_words), write_and_reload(cells, f"{folder}/held"))
+
+    once = F.when(held_out(F.col("doc_id")), 0).otherwise(1).cast("long")
+    rows = token_counts(keyed.withColumn("once", once), counts, "fit + held", frequent, model)
+    score = F.pandas_udf(lambda c, p, w: pd.Series(model.score(c.to_numpy(), p.to_numpy(), w.to_numpy())), "double")
+    base = F.log10((F.col("word_n") + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
+    of_token = {"n_tokens": F.lit(1), "n_known": (F.col("word_n") > 0).cast("int"), "base_score": base, "score": F.col("token_score")}
+    added = [F.sum(F.when(F.col("sums").isNull(), value).otherwise(F.col("sums")[name])).alias(name) for name, value in of_token.items()]
+    scored = rows.withColumn("token_score", score("context_n", "pair_n", "word_n"))
+    totals = scored.groupBy("doc_id", "text_hash").agg(F.count("sums").alias("copies"), *added)
     each = totals.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    per_copy = {name: F.col(name) / F.col("copies") for name in of_word}
+    per_copy = {name: F.col(name) / F.col("copies") for name in of_token}
     return each.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

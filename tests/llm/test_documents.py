@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import math
+import random
 import re
 import string
 import zlib
@@ -211,6 +212,21 @@ def test_language_model(spark, tiny):
     assert better > 0
 
 
+def test_language_model_learns_from_direct_neighbours(spark):
+    # Made-up texts: 300 words, each followed by a partner of its own, in changing order.
+    rng = random.Random(1)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.sample(range(300), 60))) for i in range(200)]
+    apart = next(i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 5 == 1)
+    rows.append((apart, " ".join(f"a{k} b{(k + 1) % 300}" for k in range(60))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    held = [r.score for r in scores.values() if r.held_out and r.doc_id != apart]
+    # A known partner saves about two of the 2.5 decimal digits that a word of 300 costs.
+    assert min(held) > scores[apart].score + 60
+    few = {r.doc_id: r for r in language_model.score_texts(docs, frequent=(50, 50)).collect()}
+    assert all((r.n_tokens, r.n_known) == (few[i].n_tokens, few[i].n_known) and r.score == pytest.approx(few[i].score) for i, r in scores.items())
+
+
 def test_empty_tables(spark, odd_rows):
     none, items = odd_rows.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.drop_near_duplicates(none).isEmpty() and packing.pack_documents(none).isEmpty()
