@@ -5,8 +5,9 @@ of text blocks below the same tags, a run of several being a repeated group.
 The fields of all pages of a host are aligned one page after another; fields
 missing in some pages become optional, and texts that differ become slots.
 The result is a regular expression without alternatives, the host's wrapper.
-It tells where the host puts its varying text, which decides for pages that
-don't mark their article themselves.
+It tells where the host puts its varying text, which decides what is taken
+from each of its pages.  Article and main tags are evidence within the wrapper:
+they count if most of the varying text lies under them.
 
 Wrappers of parts of a host merge like pages do, so each task folds the pages
 that it reads and only these small wrappers are grouped, by parts of a host first.
@@ -145,10 +146,23 @@ def align(a: list[dict], b: list[dict]) -> list[dict]:
     return folded
 
 
-def text_region(wrapper: list[dict]) -> str:
-    """The innermost path that holds four fifths of the wrapper's varying text."""
+def _landmark(path: str) -> str:
+    """The path down to its outermost article or main element; empty if there is none."""
+    parts = path.split("/")
+    return next(("/".join(parts[: i + 1]) for i, tag in enumerate(parts) if tag in LANDMARKS), "")
+
+
+def text_regions(wrapper: list[dict]) -> list[str]:
+    """Paths below which the host puts its articles.
+
+    These are its article and main elements if they hold most of the varying
+    text, else the innermost path that holds four fifths of it.
+    """
     slots = [f for f in wrapper if f["text"] is None] or wrapper
     total, region = sum(f["chars"] for f in slots), ""
+    marked = [f for f in slots if _landmark(f["path"])]
+    if marked and sum(f["chars"] for f in marked) * 2 >= total:
+        return sorted({_landmark(f["path"]) for f in marked})
     weight: dict[str, int] = {}
     for f in slots:
         parts = f["path"].split("/")
@@ -158,16 +172,15 @@ def text_region(wrapper: list[dict]) -> str:
     for prefix, chars in weight.items():
         if chars * 5 >= total * 4 and len(prefix) > len(region):
             region = prefix
-    return region
+    return [region]
 
 
-def main_text(page: str | None, region: str | None) -> str:
-    """Text of the article: what the page marks as such, else what lies in the host's region."""
+def main_text(page: str | None, regions: list[str] | None) -> str:
+    """Text of the article: what lies in the host's regions, or all text of a page that has none of them."""
     found = blocks(page or "")
-    marked = [t for path, t in found if LANDMARKS & set(path.split("/"))]
-    if not marked and region:
-        marked = [t for path, t in found if f"{path}/".startswith(f"{region}/")]
-    return "\n".join(marked or [t for _, t in found])
+    inside = tuple(f"{region}/" for region in (regions if regions is not None else []) if region)
+    chosen = [t for path, t in found if f"{path}/".startswith(inside)]
+    return "\n".join(chosen or [t for _, t in found])
 
 
 def _fold_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,13 +208,13 @@ def _merge_wrappers(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [parts.host.iloc[0]], "wrapper": [json.dumps(_merged(parts))]})
 
 
-def _host_region(parts: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"host": [parts.host.iloc[0]], "region": [text_region(_merged(parts))]})
+def _host_regions(parts: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"host": [parts.host.iloc[0]], "regions": [text_regions(_merged(parts))]})
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield batch.assign(html=[main_text(p, r) for p, r in zip(batch.html, batch.region)]).drop(columns="region").rename(columns={"html": "text"})
+        yield batch.assign(html=[main_text(p, r) for p, r in zip(batch.html, batch.regions)]).drop(columns="regions").rename(columns={"html": "text"})
 
 
 def extract_text(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -217,9 +230,9 @@ def extract_text(pages: DataFrame, folder: str | None = None) -> DataFrame:
     # A large host has a wrapper from every task, so these are merged in two steps.
     portion = F.pmod(F.spark_partition_id(), F.lit(PORTIONS)).alias("portion")
     merged = folded.select("*", portion).groupBy("host", "portion").applyInPandas(_merge_wrappers, "host string, wrapper string")
-    regions = merged.groupBy("host").applyInPandas(_host_region, "host string, region string")
+    regions = merged.groupBy("host").applyInPandas(_host_regions, "host string, regions array<string>")
     regions = write_and_reload(regions, f"{folder or run_folder(pages.sparkSession, 'extract_text')}/regions")
-    known = rows.join(small_side(regions), "host", "left").select("page_id", "url", "html", "region")
+    known = rows.join(small_side(regions), "host", "left").select("page_id", "url", "html", "regions")
     ids = pages.schema["page_id"].dataType.simpleString()
     return known.mapInPandas(_texts, f"page_id {ids}, url string, text string")
 

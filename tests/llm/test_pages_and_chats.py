@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import functions as F
 
 from lectern.llm import chat, html_text
@@ -19,6 +21,16 @@ def test_main_text(spark):
     assert got == [(n, f"Head & more\nOne t{n} three\nFour five") for n in range(3)] + [(3, ""), (4, ""), (4, "")]
 
 
+def regions(pages):
+    return html_text.text_regions(functools.reduce(html_text.align, map(html_text.page_wrapper, pages)))
+
+
+def test_the_wrapper_decides_on_pages_with_article_tags():
+    # Made-up pages whose article tag holds a teaser only.
+    pages = [f"<body><article><p>Offer {n}</p></article><div><h1>Title {n}</h1><p>{f'long text {n} ' * 20}</p></div>" for n in range(3)]
+    assert html_text.main_text(pages[1], regions(pages)) == f"Title 1\n{('long text 1 ' * 20).strip()}"
+
+
 def test_alignment_makes_slots_and_optional_fields():
     a, b = (html_text.page_wrapper(f"<body><div><h2>Same</h2></div><section><p>{t}</p></section>{more}") for t, more in (("x", ""), ("y", "<table><tr><td>1</table>")))
     merged = {f["path"]: (f["text"], f["optional"]) for f in html_text.align(a, b)}
