@@ -16,7 +16,9 @@ that it reads and only these small wrappers are grouped, by parts of a host firs
 from __future__ import annotations
 
 import functools
+import hashlib
 import html as entities
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -114,6 +116,11 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
+def _told_apart(text: str) -> str:
+    """The text itself if it is short, else a digest of the whole."""
+    return text if len(text) <= 80 else hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def page_wrapper(page: str) -> list[dict]:
     """A page's own wrapper: its fields in order, runs of equal paths as repeated groups."""
     fields: list[dict] = []
@@ -121,7 +128,7 @@ def page_wrapper(page: str) -> list[dict]:
         if fields and fields[-1]["path"] == path:
             fields[-1] |= {"repeated": True, "text": None, "chars": fields[-1]["chars"] + len(text)}
         else:
-            fields.append({"path": path, "repeated": False, "optional": False, "text": text[:80], "chars": len(text)})
+            fields.append({"path": path, "repeated": False, "optional": False, "text": _told_apart(text), "chars": len(text)})
     return fields
 
 
@@ -156,23 +163,16 @@ def text_regions(wrapper: list[dict]) -> list[str]:
     """Paths below which the host puts its articles.
 
     These are its article and main elements if they hold most of the varying
-    text, else the innermost path that holds four fifths of it.
+    text, else the innermost path that holds all of it.
     """
     slots = [f for f in wrapper if f["text"] is None] or wrapper
-    total, region = sum(f["chars"] for f in slots), ""
     marked = [f for f in slots if _landmark(f["path"])]
-    if marked and sum(f["chars"] for f in marked) * 2 >= total:
+    if marked and sum(f["chars"] for f in marked) * 2 >= sum(f["chars"] for f in slots):
         return sorted({_landmark(f["path"]) for f in marked})
-    weight: dict[str, int] = {}
-    for f in slots:
-        parts = f["path"].split("/")
-        for i in range(1, len(parts) + 1):
-            prefix = "/".join(parts[:i])
-            weight[prefix] = weight.get(prefix, 0) + f["chars"]
-    for prefix, chars in weight.items():
-        if chars * 5 >= total * 4 and len(prefix) > len(region):
-            region = prefix
-    return [region]
+    # The first and the last path in order share only what all of them share.
+    paths = sorted(f["path"].split("/") for f in slots) or [[]]
+    shared = itertools.takewhile(lambda tags: tags[0] == tags[1], zip(paths[0], paths[-1]))
+    return ["/".join(tag for tag, _ in shared)]
 
 
 def main_text(page: str | None, regions: list[str] | None) -> str:

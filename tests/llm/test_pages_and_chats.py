@@ -28,7 +28,16 @@ def regions(pages):
 def test_the_wrapper_decides_on_pages_with_article_tags():
     # Made-up pages whose article tag holds a teaser only.
     pages = [f"<body><article><p>Offer {n}</p></article><div><h1>Title {n}</h1><p>{f'long text {n} ' * 20}</p></div>" for n in range(3)]
-    assert html_text.main_text(pages[1], regions(pages)) == f"Title 1\n{('long text 1 ' * 20).strip()}"
+    assert html_text.main_text(pages[1], regions(pages)) == f"Offer 1\nTitle 1\n{('long text 1 ' * 20).strip()}"
+
+
+def test_all_varying_text_of_a_host_is_kept():
+    # Made-up pages whose longest text lies in a list.
+    pages = [f"<body><div><h1>Title {n}</h1><p>Opening {n}</p><ul><li>{f'step {n} ' * 50}</li></ul></div>" for n in range(3)]
+    assert html_text.main_text(pages[1], regions(pages)).split("\n")[:2] == ["Title 1", "Opening 1"]
+    # Made-up articles that open alike.
+    pages = [f"<body><h2>Site</h2><div><p>{'the same opening ' * 10}{n}</p></div>" for n in range(3)]
+    assert html_text.main_text(pages[1], regions(pages)) == "the same opening " * 10 + "1"
 
 
 def test_alignment_makes_slots_and_optional_fields():
