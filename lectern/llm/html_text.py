@@ -36,11 +36,14 @@ from lectern.workspace import run_folder
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|math|object"
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu", "form"}
-# Words in class and id names that mark page furniture and reader comments.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|comments?|disqus|respond|share|sharing|social|related|recommended|widget|footer|toolbar|pagination|pager|search)(?:$|[^a-z])"
+# Class and id names that mark page furniture and reader comments: one of these words,
+# alone or with words that only say which part of it.
+_NAMES = (
+    r"(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|newsletter|subscribe|signup|login|"
+    r"side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|comments?|disqus|respond|share|sharing|social|related|recommended|widget|footer|toolbar|pagination|pager|search)"
 )
+_PARTS = r"(?:site|page|main|top|bottom|left|right|primary|secondary|area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts?|articles?|section|slot|thread|unit|wrap(?:per)?|\d+)"
+FURNITURE_NAMES = re.compile(rf"(?:{_PARTS}[-_]+)*{_NAMES}(?:[-_]+(?:{_NAMES}|{_PARTS}))*")
 # Most hosts whose wrappers a task keeps before it hands them on, and portions of a host's wrappers.
 HOSTS_IN_MEMORY = 10_000
 PORTIONS = 1024
@@ -54,23 +57,42 @@ TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, in_article: bool) -> str:
+    """"sure" for page furniture, "likely" for what could also enclose the article, else empty."""
+    if tag == "form":
+        return "likely"
     if tag in FURNITURE or (tag == "header" and not in_article):
-        return True
+        return "sure"
     if tag in LANDMARKS or tag in ("html", "body") or not attributes:
-        return False
+        return ""
+    likely = ""
     for name, a, b, c in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), (a or b or c).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in FURNITURE_ROLES):
-            return True
-        if (name in ("class", "id") and FURNITURE_NAMES.search(value)) or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+            return "sure"
+        if name == "style" and re.search(r"display\s*:\s*none", value):
+            return "sure"
+        if name in ("class", "id") and any(map(FURNITURE_NAMES.fullmatch, value.split())):
+            likely = "likely"
+    return likely
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """(path of enclosing blocks, text) of each text block outside page furniture."""
+def _enclosing(skipped: list[dict], shown: int, landmark_shown: bool) -> set[int]:
+    """Skipped elements that enclose the article: the page's only article or main tags, or most of its text."""
+    total, marked = shown + sum(s["chars"] for s in skipped), sum(s["landmark"] for s in skipped)
+    if landmark_shown:
+        return {s["at"] for s in skipped if s["likely"] and s["main"]}
+    return {s["at"] for s in skipped if s["likely"] and (s["landmark"] if marked else s["chars"] * 2 > total)}
+
+
+def blocks(page: str, enclosing: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
+    """(path of enclosing blocks, text) of each text block outside page furniture.
+
+    ``enclosing`` are the places of tags that look like furniture but hold the article.
+    """
     found, text, stack, skipping = [], [], [], None
+    skipped: list[dict] = []
+    landmark_shown = False
 
     def end_block() -> None:
         joined = " ".join(entities.unescape("".join(text)).split())
@@ -78,10 +100,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
             found.append(("/".join(t for t in stack if t != "p"), joined))
         text.clear()
 
-    for raw, closing, tag, attributes, content in TOKEN.findall(page):
+    for at, (_, closing, tag, attributes, content) in enumerate(TOKEN.findall(page)):
         if content:
             if skipping is None:
                 text.append(content)
+            else:
+                skipped[-1]["chars"] += len(content.strip())
             continue
         tag = tag.lower()
         if tag == "br":
@@ -106,14 +130,20 @@ def blocks(page: str) -> list[tuple[str, str]]:
             stack.pop()
             if skipping is not None and len(stack) < skipping:
                 skipping = None
-        furniture = skipping is None and _is_furniture(tag, attributes, bool(LANDMARKS & set(stack)))
+        furniture = skipping is None and at not in enclosing and _furniture(tag, attributes, bool(LANDMARKS & set(stack)))
+        if tag in LANDMARKS and skipping is None:
+            landmark_shown = True
+        elif tag in LANDMARKS:
+            skipped[-1] |= {"landmark": True, "main": skipped[-1]["main"] or tag == "main"}
         if tag in BLOCKS or furniture or skipping is not None:
             stack.append(tag)
             if furniture:
                 skipping = len(stack)
+                skipped.append({"at": at, "likely": furniture == "likely", "chars": 0, "landmark": False, "main": False})
     if skipping is None:
         end_block()
-    return found
+    more = _enclosing(skipped, sum(len(t) for _, t in found), landmark_shown)
+    return blocks(page, enclosing | more) if more else found
 
 
 def _told_apart(text: str) -> str:

@@ -40,6 +40,17 @@ def test_all_varying_text_of_a_host_is_kept():
     assert html_text.main_text(pages[1], regions(pages)) == "the same opening " * 10 + "1"
 
 
+def test_elements_around_the_article_are_read():
+    # Made-up pages whose outer elements have names or tags of page furniture.
+    for outer in ('div class="content-sidebar-wrap"', 'div class="content has-sidebar"', 'div class="widget"', "form"):
+        for inner in ("main", "div"):
+            page = f'<body><p>Top</p><{outer}><{inner}><p>{"The text. " * 9}</p></{inner}><div class="share-buttons">Share</div></{outer.split()[0]}><div class="comments"><p>Nice!</p></div>'
+            assert [t for _, t in html_text.blocks(page)] == ["Top", ("The text. " * 9).strip()]
+    # Made-up comments that are longer than the article and marked as articles themselves.
+    page = f'<body><article><p>Short</p></article><section id="comments" class="comments-area"><article>{"Nice! " * 50}</article></section>'
+    assert [t for _, t in html_text.blocks(page)] == ["Short"]
+
+
 def test_alignment_makes_slots_and_optional_fields():
     a, b = (html_text.page_wrapper(f"<body><div><h2>Same</h2></div><section><p>{t}</p></section>{more}") for t, more in (("x", ""), ("y", "<table><tr><td>1</table>")))
     merged = {f["path"]: (f["text"], f["optional"]) for f in html_text.align(a, b)}
