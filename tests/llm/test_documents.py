@@ -12,6 +12,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from lectern.llm import decontamination, language_model, licenses, near_duplicates, packing, pii, quality, sharding
 from lectern.sources import read_table
 
@@ -135,6 +136,15 @@ def test_near_copies_of_one_text_that_differ_among_themselves(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
 
 
+def test_similarity_is_chosen_by_the_caller(spark):
+    # Made-up texts that share 82 % of their shingles.
+    words = [f"w{i}" for i in range(104)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:94], *"abcdefghij"]))], "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(docs, percent=85).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+    assert (near_duplicates.band_rows(85), near_duplicates.band_rows(80)) == (6, 5)
+
+
 def test_dropping_near_duplicates_keeps_one_of_each(spark, odd_rows):
     left = near_duplicates.drop_near_duplicates(odd_rows)
     kept = sorted((str(r.doc_id), (r.text or "")[:12]) for r in left.collect())
