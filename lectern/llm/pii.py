@@ -7,12 +7,16 @@ numbers stay different.  Names keep gender, script and capitals.  Surrogates
 of names, addresses, secrets and accounts are checked over the whole collection:
 where two values would share one, or a surrogate is itself a value that occurs,
 all but the first take their next choice, and this is repeated until none is left.
+
+Not detected are names without a title whose given name isn't listed here, single names,
+telephone numbers written as one run of digits, and postal addresses.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import itertools
 import re
 from collections.abc import Callable, Iterator
@@ -24,20 +28,45 @@ from pyspark.sql import functions as F
 from lectern.sources import read_table, write_and_reload
 from lectern.workspace import run_folder
 
+# Given names by which a name without a title is known.
+KNOWN_FEMALE = (
+    "Abigail Alexandra Alice Alicia Amanda Amy Ana Andrea Angela Anja Ann Anna Anne Annette Antonia Ashley Barbara Beatrice Birgit Brenda Camille Carla Carmen Carol Caroline Catherine Cecilia "
+    "Charlotte Chloe Christina Christine Claire Clara Claudia Cynthia Daniela Deborah Denise Diana Donna Dorothy Elena Elisabeth Elizabeth Ella Emily Emma Eva Evelyn Fatima Frances Gabriele Hannah "
+    "Heather Heidi Helen Helena Ida Ingrid Irene Isabel Isabella Jacqueline Jane Janet Jennifer Jessica Joan Joanna Johanna Judith Julia Julie Karen Karin Katharina Katherine Kathleen Katrin Kelly "
+    "Kimberly Laura Lena Linda Lisa Lucia Lucy Manuela Margaret Maria Marie Martha Martina Mary Megan Melissa Michelle Monica Monika Nancy Natalie Nicole Nina Olga Olivia Pamela Patricia Paula Petra "
+    "Priya Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophia Sophie Stephanie Susan Susanne Teresa Theresa Ursula Valentina Vera Victoria Yvonne "
+    "Анастасия Анна Вера Дарья Екатерина Елена Ирина Людмила Мария Наталья Нина Ольга Светлана Татьяна Юлия"
+).split()
+KNOWN_MALE = (
+    "Aaron Adam Ahmed Alan Albert Alejandro Alexander Ali Andreas Andrew Anthony Anton Antonio Arthur Benjamin Bernd Brandon Brian Bruno Carl Carlos Charles Christian Christopher Daniel David Dennis "
+    "Diego Dieter Donald Douglas Edward Emmanuel Eric Erik Ethan Felix Fernando Francisco Frank Franz Gary George Gerald Gregory Günter Hans Harold Heinz Helmut Henri Henry Hugo Ivan Jack Jacob "
+    "Jacques James Jan Jason Javier Jean Jeffrey Jerry Joe Johann John Jonathan Jorge Joseph Joshua José Juan Justin Jürgen Karl Kenneth Kevin Klaus Larry Leo Lucas Luis Lukas Manuel Marc Marco Mark "
+    "Markus Martin Matthew Michael Michel Miguel Mohammed Nathan Nicholas Nicolas Oliver Oscar Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralf Raymond Richard Robert Roger Ronald "
+    "Ryan Samuel Scott Sebastian Simon Stefan Stephen Steven Thomas Timothy Tobias Victor Walter Werner William Wolfgang Zachary "
+    "Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей Юрий"
+).split()
+_GIVEN = "|".join(sorted(KNOWN_FEMALE + KNOWN_MALE))
+
 # Kinds in order of precedence, each with its pattern; group 1, if there is one, is the value.
 PATTERNS = {
     "email": r"[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}",
     "secret": r"""(?i:\b(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|auth)\b["']?\s*[:=]\s*["']?)([^\s"',;|]{6,})|\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-[\w-]{20,}|xox[baprs]-[\w-]{10,}|eyJ[\w-]{8,}\.[\w-]+\.[\w-]+)\b|\b(?=[0-9a-f]*\d)(?=[0-9a-f]*[a-f])[0-9a-f]{32,}\b""",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "ipv6": r"(?<![\w:.])(?:[0-9a-fA-F]{0,4}:){2,7}(?:(?:\d{1,3}\.){3}\d{1,3}|[0-9a-fA-F]{0,4})(?![\w:])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w-])|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w-])|(?<![\w.+-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w-])|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w-])|(?<![\w.+-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])"
+    r"|(?<![\w.+-])(?<!\d )(?:\d{3} \d{3}[ -]\d{4}|0\d{2,4} \d{3,4} \d{3,4}|0\d(?: \d\d){4})(?![\w-]| \d)",
     "name": r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г-н|Г-жа|(?:[Mm]y|[Hh]is|[Hh]er) name is)\.?\s+((?:[A-ZÀ-ÞА-Я][\w'’-]+)(?:\s+[A-ZÀ-ÞА-Я][\w'’-]+){0,2})",
 }
-COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+# Names without a title.  The alternatives begin with letters, which lets the search skip quickly.
+_BY_LETTER = "|".join(rf"{first}(?<!\w{first})(?:{'|'.join(n[1:] for n in names)})" for first, names in itertools.groupby(sorted(KNOWN_FEMALE + KNOWN_MALE), key=lambda n: n[0]))
+UNTITLED = rf"(?:{_BY_LETTER})(?:[ -](?:{_GIVEN})| [A-ZА-Я]\.)?(?: (?:van|von|de|da|del|der|la|le|di))* [A-ZÀ-ÞА-Я][\w'’-]+"
+COMPILED = [(kind, re.compile(pattern)) for kind, pattern in [*PATTERNS.items(), ("name", UNTITLED)]]
+IPV6_PART = re.compile(r":[0-9a-fA-F]{0,4}:")
 # A cheap test, run before any Python, for texts that can hold one of these.
-MAY_HOLD = r"[0-9@]|(?i:token|secret|passw|pwd|key|auth)|sk-|xox|eyJ|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Г-|name is"
+MAY_HOLD = rf"[0-9@]|::|(?:{_GIVEN})[ -]|(?i:token|secret|passw|pwd|key|auth)|sk-|xox|eyJ|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Г-|name is"
 
 FEMALE_TITLES = re.compile(r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|[Hh]er name is)\b")
 GIVEN_NAMES = {
@@ -47,7 +76,7 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Антон Борис Виктор Денис Иван Олег Павел Юрий".split(),
 }
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve".split(), "cyrillic": "ба бе бо да де до га ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве за зо фа".split()}
-FEMALE_NAMES = {n.lower() for (_, gender), names in GIVEN_NAMES.items() if gender == "female" for n in names}
+FEMALE_NAMES = {n.lower() for (_, gender), names in GIVEN_NAMES.items() if gender == "female" for n in names} | {n.lower() for n in KNOWN_FEMALE}
 
 
 # Kinds whose surrogates are checked; those of the others are permutations.
@@ -91,6 +120,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, female: bool
         for step in range(8):
             left, right = right, left ^ (_stream(key, kind, str(step), str(right)) % 65536)
         return f"{left // 256}.{left % 256}.{right // 256}.{right % 256}"
+    if kind == "ipv6":  # likewise; all spellings of an address have one surrogate
+        left, right = divmod(int(ipaddress.IPv6Address(value)), 1 << 64)
+        for step in range(8):
+            left, right = right, left ^ (_stream(key, kind, str(step), str(right)) % (1 << 64))
+        return str(ipaddress.IPv6Address((left << 64) + right))
     if kind == "name":
         script = "cyrillic" if re.search(r"[а-яА-Я]", value) else "latin"
         words = value.split()
@@ -115,15 +149,26 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, female: bool
     return "".join(out) + (_word(key, "latin", salted, 6) if attempt >= LENGTHENED else "")
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str, bool]]:
     """(start, end, kind, value, female) of each entity, left to right, none overlapping."""
     found: list[tuple[int, int, str, str, bool]] = []
-    for kind, pattern in COMPILED.items():
+    for kind, pattern in COMPILED:
+        if kind == "ipv6" and not IPV6_PART.search(text):
+            continue
         for m in pattern.finditer(text):
             group = 1 if m.re.groups and m[1] is not None else 0
             start, end = m.span(group)
             if not any(map(str.isalnum, m[group])):
                 continue  # masked already
+            if kind == "ipv6" and not _is_ipv6(m[group]):
+                continue  # a time of day, for example
             found.append((start, end, kind, m[group], kind == "name" and bool(FEMALE_TITLES.match(m[0]))))
     order = list(PATTERNS)
     kept: list[tuple[int, int, str, str, bool]] = []

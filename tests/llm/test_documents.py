@@ -208,6 +208,18 @@ def test_surrogates(spark, odd_rows):
     assert same.columns == odd_rows.columns and sorted(map(str, same.collect())) == sorted(map(str, odd_rows.collect()))
 
 
+@pytest.mark.parametrize(
+    "value",  # made-up personal data
+    ["212 555 0147", "020 7946 0958", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "::ffff:192.0.2.7", "fe80:0:0:0:1:2:3:4", "Laura Whitcombe", "John F. Harlow", "Anna van der Berg", "Ольга Петрова"],
+)
+def test_forms_of_personal_data(value):
+    text = f"At 12:30:45 we wrote to {value}, see page 10 200 3000."
+    assert [e[3] for e in pii.find_entities(text)] == [value]
+    new, count = pii.replace_entities(text, b"key", {})
+    assert count == 1 and value not in new and new.startswith("At 12:30:45 we wrote to ") and new.endswith(", see page 10 200 3000.")
+    assert re.search(pii.MAY_HOLD, value)
+
+
 def test_language_model(spark, tiny):
     known = {i: [*SPACED.findall(t.translate(LOWER)), "\n"] for i, t in texts(spark, tiny).items()}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in known}
