@@ -41,6 +41,9 @@ MORE_NOTICES = [
     ("cc0", "cc0 1 0 universal", "dedicated to the public domain under cc0 1 0 universal"),
     ("mit", "permission is hereby granted free of charge to any person", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "bsd license", "released under the bsd license"),
+    ("bsd", "bsd 2 clause", "licensed under the bsd 2 clause license"),
+    ("bsd", "bsd 3 clause", "licensed under the bsd 3 clause license"),
     ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
 ]
 

@@ -53,6 +53,12 @@ def test_license_places(spark, folder):
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
+def test_short_bsd_notices(spark):
+    notices = ["Released under the BSD License.", "SPDX: BSD-3-Clause", "BSD 2-Clause"]
+    docs = spark.createDataFrame([(n,) for n in notices], "text string")
+    assert [[m.label for m in r.found.matches] for r in docs.select(licenses.license_matches(docs).alias("found")).collect()] == [["bsd"]] * 3
+
+
 def test_quality_measures(spark, folder):
     known = texts(spark, folder)
     for row in quality.document_quality(spark, folder).collect():
