@@ -51,6 +51,27 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
+# A key is hot when it holds more than one row in this many.
+HOT_SHARE = 1000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which has one row per key and the number of its rows in ``count``.
+
+    Fewer than a thousand keys can each hold over a thousandth of all rows.
+    Those are broadcast, so their rows stay where they are; the rows of the
+    other keys are shuffled.  NULL is a key like any other.  ``count`` is
+    left out of the result.
+    """
+    total = table.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    named = table.withColumnRenamed(key, "_key")
+    hot = F.broadcast(named.where(F.col(count) * HOT_SHARE > total).drop(count))
+    others = named.where(F.col(count) * HOT_SHARE <= total).drop(count)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    cold = rows.join(hot, same, "left_anti").join(others, same, "left")
+    return rows.join(hot, same).unionByName(cold).drop("_key")
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],
