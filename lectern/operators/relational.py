@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
@@ -55,7 +58,7 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
 HOT_SHARE = 1000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count: str) -> DataFrame:
     """Left join of ``rows`` with ``table``, which has one row per key and the number of its rows in ``count``.
 
     Fewer than a thousand keys can each hold over a thousandth of all rows.
@@ -63,13 +66,14 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
     other keys are shuffled.  NULL is a key like any other.  ``count`` is
     left out of the result.
     """
+    keys = [key] if isinstance(key, str) else key
     total = table.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
-    named = table.withColumnRenamed(key, "_key")
+    named = table.withColumnsRenamed({k: f"_{k}" for k in keys})
     hot = F.broadcast(named.where(F.col(count) * HOT_SHARE > total).drop(count))
     others = named.where(F.col(count) * HOT_SHARE <= total).drop(count)
-    same = F.col(key).eqNullSafe(F.col("_key"))
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     cold = rows.join(hot, same, "left_anti").join(others, same, "left")
-    return rows.join(hot, same).unionByName(cold).drop("_key")
+    return rows.join(hot, same).unionByName(cold).drop(*[f"_{k}" for k in keys])
 
 
 def top_k_per_group(
