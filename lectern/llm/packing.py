@@ -13,8 +13,10 @@ shuffled and a task holds one batch of documents at a time.
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -34,16 +36,31 @@ END_ID = 0
 # How the byte-level vocabulary splits texts, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_RUN = 100_000
+LONG_RUNS = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}|(?<!\w)\w{{{LONG_RUN}}}|(?<![^\s\w])[^\s\w]{{{LONG_RUN}}}")
 
 
 def byte_encoder(folder: str | None) -> Callable[[str], list[int]]:
-    """Token ids of a text, by the rank file in ``folder`` (default: TOKENIZER_DIR)."""
+    """Token ids of a text, by the vocabulary files in ``folder`` (default: TOKENIZER_DIR).
+
+    The faster of two encoders can't take a run of a million characters of one
+    kind, so texts with long runs go to the other.  Both give the same ids.
+    """
     import tiktoken
+    import tokenizers
 
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    patient = functools.cache(lambda: tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
         pairs = (line.split() for line in ranks)
         encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=SPECIAL)
-    return lambda text: encoding.encode(text, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_RUN and LONG_RUNS.search(text):
+            return patient().encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    return encode
 
 
 def difference(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:

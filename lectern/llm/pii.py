@@ -18,13 +18,16 @@ import hashlib
 import hmac
 import ipaddress
 import itertools
+import json
 import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.llm.words import free_name
+from lectern.operators.relational import join_counted, small_side
 from lectern.sources import read_table, write_and_reload
 from lectern.workspace import run_folder
 
@@ -65,8 +68,8 @@ _BY_LETTER = "|".join(rf"{first}(?<!\w{first})(?:{'|'.join(n[1:] for n in names)
 UNTITLED = rf"(?:{_BY_LETTER})(?:[ -](?:{_GIVEN})| [A-ZА-Я]\.)?(?: (?:van|von|de|da|del|der|la|le|di))* [A-ZÀ-ÞА-Я][\w'’-]+"
 COMPILED = [(kind, re.compile(pattern)) for kind, pattern in [*PATTERNS.items(), ("name", UNTITLED)]]
 IPV6_PART = re.compile(r":[0-9a-fA-F]{0,4}:")
-# A cheap test, run before any Python, for texts that can hold one of these.
-MAY_HOLD = rf"[0-9@]|::|(?:{_GIVEN})[ -]|(?i:token|secret|passw|pwd|key|auth)|sk-|xox|eyJ|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Г-|name is"
+# What texts with one of these hold, unless it is a name without a title.
+SIGNS = r"[0-9@]|::|(?i:token|secret|passw|pwd|key|auth)|sk-|xox|eyJ|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Г-|name is"
 
 FEMALE_TITLES = re.compile(r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|[Hh]er name is)\b")
 GIVEN_NAMES = {
@@ -183,24 +186,31 @@ def _identity(kind: str, value: str) -> str:
     return value.lower() if kind in ("email", "name") else value
 
 
+def may_hold(text: Column) -> Column:
+    """A cheap test, run before any Python, for texts that can hold personal data or secrets."""
+    names = F.array(*[F.lit(n) for n in sorted({*KNOWN_FEMALE, *KNOWN_MALE})])
+    return text.rlike(SIGNS) | F.arrays_overlap(F.split(text, r"[^\p{L}]+"), names)
+
+
 def _entity_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = {(kind, _identity(kind, value), female) for text in batch.text for _, _, kind, value, female in find_entities(text) if kind in CHECKED}
-        yield pd.DataFrame(sorted(rows), columns=["kind", "value", "female"])
+        rows = {(h, kind, _identity(kind, value), female) for h, text in zip(batch.text_hash, batch.text) for _, _, kind, value, female in find_entities(text) if kind in CHECKED}
+        yield pd.DataFrame(sorted(rows), columns=["text_hash", "kind", "value", "female"])
 
 
-def taken_choices(texts: DataFrame, key: bytes, folder: str) -> dict[tuple[str, str], int]:
-    """Values whose first surrogates are taken, with the number of their free choice.
+def special_choices(mentions: DataFrame, key: bytes, folder: str) -> DataFrame:
+    """Values whose surrogate isn't the one that follows from the value alone: (kind, value, rows, attempt, female).
 
-    Surrogates of names have about 29 bits of variety, the others more, so
-    few are taken.
+    ``attempt`` is above 0 where earlier choices are taken.  Surrogates of names
+    have about 29 bits of variety, the others more, so these are few.
+    ``female`` is true for names that have a woman's title somewhere.
     """
 
     def choose(kind: pd.Series, value: pd.Series, attempt: pd.Series, female: pd.Series) -> pd.Series:
         return pd.Series([_identity(k, surrogate(k, v, key, a, f)) for k, v, a, f in zip(kind, value, attempt, female)], dtype=object)
 
     choice = F.pandas_udf(choose, "string")
-    entities = texts.mapInPandas(_entity_rows, "kind string, value string, female boolean").distinct()
+    entities = mentions.groupBy("kind", "value").agg(F.count("*").alias("rows"), F.max("female").alias("female"))
     values = write_and_reload(entities.withColumn("attempt", F.lit(0)), f"{folder}/entities-0")
     for step in itertools.count(1):
         real = values.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
@@ -210,31 +220,38 @@ def taken_choices(texts: DataFrame, key: bytes, folder: str) -> dict[tuple[str,
         losing = made.withColumn("first", first).where(F.col("real") | (F.col("value") != F.col("first"))).select("kind", "value").distinct()
         losing = write_and_reload(losing.withColumn("more", F.lit(1)), f"{folder}/taken-{step}")
         if losing.isEmpty():
-            break
+            return values.where("attempt > 0 or female")
         moved = values.join(losing, ["kind", "value"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
         values = write_and_reload(moved.drop("more"), f"{folder}/entities-{step}")
-    return {(r["kind"], r["value"]): r["attempt"] for r in values.where("attempt > 0").toLocalIterator()}
 
 
-def replace_entities(text: str, key: bytes, taken: dict[tuple[str, str], int]) -> tuple[str, int]:
+def replace_entities(text: str, key: bytes, special: dict[tuple[str, str], tuple[int, bool]]) -> tuple[str, int]:
     """``text`` with surrogates, and how many entities it had."""
     entities = find_entities(text)
-    out, at, parts = [], 0, {}
-    for start, end, kind, value, female in entities:
-        made = surrogate(kind, value, key, taken.get((kind, _identity(kind, value)), 0), female)
+    titled = {_identity(kind, value) for _, _, kind, value, female in entities if female}
+    surrogates, parts = [], {}
+    for _, _, kind, value, _ in entities:
+        same = _identity(kind, value)
+        attempt, female = special.get((kind, same), (0, kind == "name" and same in titled))
+        surrogates.append(surrogate(kind, value, key, attempt, female))
         if kind == "name":
-            parts.update({w: m for w, m in zip(value.split(), made.split()) if len(w) > 2})
-        out += [text[at:start], made]
+            for word, made in zip(value.split(), surrogates[-1].split()):
+                if len(word) > 2:
+                    parts.setdefault(word, made)
+    # Mentions of the same people by one name are only looked for between the entities.
+    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, parts))})\b") if parts else None
+    out, at = [], 0
+    for (start, end, *_), made in zip([*entities, (len(text), len(text))], [*surrogates, ""]):
+        between = text[at:start]
+        out += [mention.sub(lambda m: parts[m[0]], between) if mention else between, made]
         at = end
-    replaced = "".join(out) + text[at:]
-    if parts:  # later mentions of the same person by one name
-        replaced = re.sub(rf"\b(?:{'|'.join(map(re.escape, parts))})\b", lambda m: parts[m[0]], replaced)
-    return replaced, len(entities)
+    return "".join(out), len(entities)
 
 
-def _replacer(key: bytes, taken: dict[tuple[str, str], int]) -> Callable[[pd.Series], pd.DataFrame]:
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([replace_entities(t, key, taken) if t else (t, 0) for t in texts], columns=["text", "n"])
+def _replacer(key: bytes) -> Callable[[pd.Series, pd.Series], pd.DataFrame]:
+    def run(texts: pd.Series, special: pd.Series) -> pd.DataFrame:
+        chosen = ({(c["kind"], c["value"]): (c["attempt"], c["female"]) for c in json.loads(s)} if s else {} for s in special)
+        return pd.DataFrame([replace_entities(t, key, c) if t else (t, 0) for t, c in zip(texts, chosen)], columns=["text", "n"])
 
     return run
 
@@ -245,14 +262,21 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
     ``count`` names a column for the number of replaced entities.  NULL and
     empty texts stay as they are.
     """
-    secret = key.encode()
-    some = docs.where(F.col(text).rlike(MAY_HOLD)).select(F.col(text).alias("text"))
-    taken = taken_choices(some, secret, folder or run_folder(docs.sparkSession, "replace_personal_data"))
-    replace = F.pandas_udf(_replacer(secret, taken), "text string, n long")
+    secret, folder = key.encode(), folder or run_folder(docs.sparkSession, "replace_personal_data")
+    some = docs.where(may_hold(F.col(text))).select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    mentions = write_and_reload(some.mapInPandas(_entity_rows, "text_hash long, kind string, value string, female boolean").distinct(), f"{folder}/mentions")
+    special = special_choices(mentions, secret, folder)
+    matched = join_counted(mentions.drop("female"), special, ["kind", "value"], "rows").where("attempt is not null")
+    listed = matched.groupBy("text_hash").agg(F.to_json(F.collect_list(F.struct("kind", "value", "attempt", "female"))).alias("special"))
+
+    text_hash, chosen, made = (free_name(docs, name) for name in ("text_hash", "special", "made"))
+    by_text = write_and_reload(listed.withColumnsRenamed({"text_hash": text_hash, "special": chosen}), f"{folder}/special")
+    known = docs.join(small_side(by_text), F.xxhash64(docs[text]) == by_text[text_hash], "left")
     # Texts that cannot hold anything are sent as NULL, which costs nothing.
-    made = docs.withColumn("__made", replace(F.when(F.col(text).rlike(MAY_HOLD), F.col(text))))
-    replaced = made.withColumn(text, F.coalesce("__made.text", text))
-    return (replaced.withColumn(count, F.coalesce("__made.n", F.lit(0))) if count else replaced).drop("__made")
+    replace = F.pandas_udf(_replacer(secret), "text string, n long")
+    replaced = known.withColumn(made, replace(F.when(may_hold(F.col(text)), F.col(text)), F.col(chosen)))
+    replaced = replaced.withColumn(text, F.coalesce(F.col(made)["text"], F.col(text)))
+    return (replaced.withColumn(count, F.coalesce(F.col(made)["n"], F.lit(0))) if count else replaced).drop(text_hash, chosen, made)
 
 
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,11 @@ MARKS_PER_TEN_WORDS = 4
 MARKS = r"[#*$%&|<>^~=_\\{}]+|!!+|\?\?+"
 MENU_SEPARATORS = r" [|»›•·>] "
 MENU_MIN_SEPARATORS = 3
-# Phrases that mark a short line as page furniture rather than text.
+# Phrases that mark a line as page furniture rather than text, if they are half of its words or more.
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|cookie policy|uses cookies|privacy policy|terms of (?:use|service)|enable javascript|"
     r"click here|read more|sign (?:in|up)|log in|subscribe (?:now|to our)|share on|follow us|skip to content|back to top)\b"
 )
-BOILERPLATE_MAX_WORDS = 15
 
 
 def count_matches(text: Column, pattern: str) -> Column:
@@ -42,7 +41,8 @@ def line_fails(line: Column) -> Column:
     words = F.size(spaced_words(line))
     of_marks = (words >= 3) & (count_matches(line, MARKS) * 10 >= words * MARKS_PER_TEN_WORDS)
     menu = (count_matches(line, MENU_SEPARATORS) >= MENU_MIN_SEPARATORS) & (count_matches(line, MENU_SEPARATORS) * 4 >= words)
-    return of_marks | menu | ((words <= BOILERPLATE_MAX_WORDS) & line.rlike(BOILERPLATE))
+    other_words = F.size(spaced_words(F.regexp_replace(line, BOILERPLATE, " ")))
+    return of_marks | menu | (line.rlike(BOILERPLATE) & (other_words * 2 <= words))
 
 
 def clean_lines(text: Column) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lectern.llm.words import free_name
 from lectern.sources import read_table
@@ -51,15 +52,16 @@ def write_shards(df: DataFrame, key: str, weights: Sequence[float], folder: str)
     return shard
 
 
-def read_slots(spark: SparkSession, folder: str, shard: str = "shard", slot: str = "slot") -> DataFrame:
+def read_slots(spark: SparkSession, folder: str, columns: StructType, shard: str = "shard", slot: str = "slot") -> DataFrame:
     """The written rows with their place in their shard, from 0 without gaps.
 
+    ``columns`` are those of the table that was written; an empty table has no
+    file that could tell them.
+
     A row's place is the number of rows in the shard's earlier files plus its
     position in its own file, so no shard is ever sorted or gathered.
     """
-    rows = spark.read.parquet(folder)
-    if not rows.columns or shard not in rows.columns:
-        raise ValueError(f"{folder} holds no column {shard}")
+    rows = spark.read.schema(StructType([*columns, StructField(shard, IntegerType())])).parquet(folder)
     placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = rows.groupBy(F.col("_metadata.file_path").alias("_file"), F.col(shard).alias("_shard")).count()
     before = Window.partitionBy("_shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,14 +76,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shard and slot, and the shard it would be in if a ninth one were added.
     """
     folder = f"{run_folder(spark, 'document_shards')}/shards"
-    write_shards(read_table(spark, data_dir, "documents"), "doc_id", [1.0] * SHARDS, folder)
+    docs = read_table(spark, data_dir, "documents")
+    shard = write_shards(docs, "doc_id", [1.0] * SHARDS, folder)
     text = F.coalesce("text", F.lit(""))
-    return read_slots(spark, folder).select(
+    return read_slots(spark, folder, docs.schema, shard).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("key").alias("law"),
-        F.col("shard").cast("int").alias("shard"),
+        F.col(shard).alias("shard"),
         F.col("slot").cast("long").alias("slot"),
         rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )

@@ -74,6 +74,14 @@ def test_quality_measures(spark, folder):
         assert not (failed and row.kept)
 
 
+def test_sentences_with_a_listed_phrase_stay(spark):
+    # Made-up lines.
+    stay = ["You should read more books this year.", "She had to sign in at the front desk.", "Follow us through the old town, said the guide."]
+    go = ["Read more", "Sign in | Log in", "© 2020 Site. All rights reserved.", "This site uses cookies."]
+    row = spark.createDataFrame([("\n".join([*stay, *go]),)], "text string").select(quality.clean_lines(quality.F.col("text")).alias("t")).first()
+    assert row.t.split("\n") == stay
+
+
 def test_failing_lines_go(spark):
     # Made up: a menu, a line of marks and a boilerplate line around two sentences.
     text = "Home | News | Sport | About | Contact\nA first sentence that stays.\n*** ### *** ### ***\nAll rights reserved.\nThe last one stays too."
@@ -186,7 +194,7 @@ def test_windows_are_nearly_full():
 
 def test_shards(spark, odd_rows, scratch):
     name = sharding.write_shards(odd_rows, "doc_id", [1.0, 2.0, 0.0], f"{scratch}/s")
-    rows = sharding.read_slots(spark, f"{scratch}/s", name, "slot").collect()
+    rows = sharding.read_slots(spark, f"{scratch}/s", odd_rows.schema, name).collect()
     slots = collections.defaultdict(list)
     for r in rows:
         slots[r[name]].append(r.slot)
@@ -194,7 +202,50 @@ def test_shards(spark, odd_rows, scratch):
 
 
 def test_a_new_shard_only_takes(spark, tiny):
-    assert all(r.grown_shard in (r.shard, sharding.SHARDS) for r in sharding.document_shards(spark, tiny).collect())
+    rows, known = sharding.document_shards(spark, tiny).collect(), texts(spark, tiny)
+    assert all(r.grown_shard in (r.shard, sharding.SHARDS) for r in rows)
+    assert {(r.doc_id, r.size, r.text_crc32) for r in rows} == {(i, len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in known.items()}
+
+
+def test_shards_of_an_empty_table(spark, odd_rows, scratch):
+    none = odd_rows.limit(0)
+    none.write.parquet(f"{scratch}/documents.parquet")
+    assert sharding.document_shards(spark, scratch).isEmpty()
+
+
+def test_tokens_equal_those_of_the_reference_encoder(spark, folder):
+    import os
+
+    import tokenizers
+
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.byte_encoder(None)
+    # Made-up texts with long runs of one kind of character.
+    runs = [" " * 150_000, "#" * 150_000 + " é", "x" + "\n" * 150_000 + "y"]
+    for text in [*texts(spark, folder).values(), *runs]:
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+    assert len(encode(" " * 1_000_000)) == 1_000_000
+
+
+def test_the_filter_misses_no_entity(spark, folder):
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    passed = {r.doc_id for r in docs.where(pii.may_hold(docs.text)).collect()}
+    assert {r.doc_id for r in docs.collect() if r.text and pii.find_entities(r.text)} <= passed
+
+
+def test_people_keep_one_surrogate_each(spark):
+    # Made-up people: shared given names, shared surnames, a title in one text only.
+    people = ["Hugo White", "David Black", "David White", "Jan Smith", "Anna Black"]
+    rows = [(i, f"{p} spoke. Then {p.split()[0]} left {q}.", 7) for i, (p, q) in enumerate((p, q) for p in people for q in people)]
+    rows.append((99, "Mrs. Jan Smith spoke.", 7))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, made long")
+    new = {r.doc_id: r.text for r in pii.replace_personal_data(docs, "key").collect()}
+    person = dict(zip(people, (new[i * len(people)].split(" spoke")[0] for i in range(len(people)))))
+    assert len(set(person.values())) == len(people)
+    for i, text, _ in rows[:-1]:
+        p, q = people[i // len(people)], people[i % len(people)]
+        assert new[i] == f"{person[p]} spoke. Then {person[p].split()[0]} left {person[q]}."
+    assert new[99] == f"Mrs. {person['Jan Smith']} spoke." and person["Jan Smith"].split()[0] in pii.GIVEN_NAMES["latin", "female"]
 
 
 def test_surrogates(spark, odd_rows):
@@ -218,12 +269,12 @@ def test_surrogates(spark, odd_rows):
     "value",  # made-up personal data
     ["212 555 0147", "020 7946 0958", "01 23 45 67 89", "2001:db8::8a2e:370:7334", "::ffff:192.0.2.7", "fe80:0:0:0:1:2:3:4", "Laura Whitcombe", "John F. Harlow", "Anna van der Berg", "Ольга Петрова"],
 )
-def test_forms_of_personal_data(value):
+def test_forms_of_personal_data(spark, value):
     text = f"At 12:30:45 we wrote to {value}, see page 10 200 3000."
     assert [e[3] for e in pii.find_entities(text)] == [value]
     new, count = pii.replace_entities(text, b"key", {})
     assert count == 1 and value not in new and new.startswith("At 12:30:45 we wrote to ") and new.endswith(", see page 10 200 3000.")
-    assert re.search(pii.MAY_HOLD, value)
+    assert spark.createDataFrame([(text,)], "text string").where(pii.may_hold(pii.F.col("text"))).count() == 1
 
 
 def test_language_model(spark, tiny):
