@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +87,12 @@ def explode_present(arr: Column) -> Column:
     empty array yields.
     """
     return F.explode_outer(arr)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` worked out once per row.
+
+    A lambda that refers to a computed array works it out again for each
+    element, unless the array is itself the argument of a lambda.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -39,11 +39,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+# Spark's setting that removes a query's shuffle files as soon as the query has ended.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table.
 
     Reading the written files back cuts the lineage, so later stages and
-    retries start from durable storage instead of recomputing the plan.
+    retries start from durable storage instead of recomputing the plan.  The
+    write's shuffle files are then of no more use and are removed at once, so
+    a job of many steps needs no more local disk than its largest step.
     """
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        write_table(df, path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

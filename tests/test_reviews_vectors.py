@@ -87,3 +87,20 @@ def test_rows_of_other_classes_count_in_the_support(spark):
 
 def test_digits_followed_by_a_line_break_are_no_number(spark):
     assert spark.range(1).select(digits_as(F.lit("85\n"), "int")).first()[0] is None
+
+
+def test_very_long_reviews_are_scored_in_linear_time(spark, odd):
+    import time
+
+    # Made-up reviews; the second is twice as long as the first.
+    lexicon = spark.createDataFrame([("good", "positive", 1.5), ("not", "negation", None), ("never", "negation", None)], "word string, kind string, valence double")
+    part = "this was not a good day but good food was never there "
+    taken = []
+    for times in (10, 10_000, 20_000):
+        docs = spark.createDataFrame([(1, part * times)], "review_id long, review string")
+        start = time.monotonic()
+        row = rv.score_reviews(docs, lexicon).first()
+        taken.append(time.monotonic() - start)
+        total = 1.5 * (1 - 0.74) * times
+        assert row.compound == pytest.approx(total / (total**2 + 15) ** 0.5)
+    assert taken[2] < 20
