@@ -41,7 +41,7 @@ def line_fails(line: Column) -> Column:
     words = F.size(spaced_words(line))
     of_marks = (words >= 3) & (count_matches(line, MARKS) * 10 >= words * MARKS_PER_TEN_WORDS)
     menu = (count_matches(line, MENU_SEPARATORS) >= MENU_MIN_SEPARATORS) & (count_matches(line, MENU_SEPARATORS) * 4 >= words)
-    other_words = F.size(spaced_words(F.regexp_replace(line, BOILERPLATE, " ")))
+    other_words = F.size(spaced_words(F.regexp_replace(line, BOILERPLATE + r"|[^\p{L}\p{N}\s]", " ")))
     return of_marks | menu | (line.rlike(BOILERPLATE) & (other_words * 2 <= words))
 
 
