@@ -1,9 +1,8 @@
 """The chapter each viewer watched last, kept up to date from the view topic.
 
-Each batch merges its viewers' latest events into the previous table and
-writes the result as its own snapshot.  Taking the latest event gives the same
-in any order and however often a message comes, so late messages,
-redeliveries and replayed batches need no state.
+Each batch writes the latest events of its own viewers, and a reader takes the
+latest of these.  That gives the same in any order and however often a message
+comes, so late messages, redeliveries and replayed batches need no state.
 """
 
 from __future__ import annotations
@@ -11,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.streaming.topic import EVENT_SCHEMA, complete_snapshots, decode, good_events
+from lectern.streaming.changes import read_changes, write_changes
+from lectern.streaming.topic import EVENT_SCHEMA, decode, good_events
 
 
 def latest_events(events: DataFrame) -> DataFrame:
@@ -27,17 +27,9 @@ def run_latest_views(messages: DataFrame, out_dir: str) -> DataFrame:
     """
     folder = f"{out_dir}/latest"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [b for b in complete_snapshots(spark, folder) if b < batch_id]
-        rows = latest_events(batch)
-        if earlier:
-            rows = latest_events(rows.unionByName(spark.read.parquet(f"{folder}/batch={earlier[-1]}")))
-        rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(latest_events(batch), folder, batch_id, EVENT_SCHEMA, latest_events)
 
-    writer = good_events(decode(messages)).writeStream.foreachBatch(merge)
+    writer = good_events(decode(messages)).writeStream.foreachBatch(write)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    spark = messages.sparkSession
-    done = complete_snapshots(spark, folder)
-    rows = spark.read.parquet(f"{folder}/batch={done[-1]}") if done else spark.createDataFrame([], EVENT_SCHEMA)
-    return rows.select("user_id", "event_id", "chapter_id", "viewed_at", "seconds")
+    return read_changes(messages.sparkSession, folder, EVENT_SCHEMA, latest_events).select("user_id", "event_id", "chapter_id", "viewed_at", "seconds")

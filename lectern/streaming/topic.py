@@ -11,9 +11,8 @@ checkpoint, so both resume exactly where they stopped:
   be in the same month, and only months that the batch touches are read.
   However late a message comes, it is kept.  Rows go to ``month=/batch=``
   partitions with dynamic partition overwrite, so a replayed batch rewrites
-  exactly its own files.  The daily report is then recomputed for the days
-  that the batch touched and merged with the previous snapshot into
-  ``report/batch=<id>``.
+  exactly its own files.  The daily report is then counted again for the days and
+  chapters that have new events, and only these rows are written.
 """
 
 from __future__ import annotations
@@ -22,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lectern.operators.relational import small_side
 from lectern.sources.tables import is_file, path_exists, write_and_reload
+from lectern.streaming.changes import newest, read_changes, write_changes
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -41,9 +42,6 @@ UTC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]
 # Most events in one file of a month, and so in one task that writes them.
 EVENTS_PER_FILE = 2_000_000
 
-# Files in each report snapshot.
-REPORT_FILES = 4
-
 EVENT_COLUMNS = ["event_id", "user_id", "chapter_id", "viewed_at", "seconds"]
 QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
@@ -127,21 +125,6 @@ def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
-def complete_snapshots(spark: SparkSession, report_dir: str) -> list[int]:
-    """Ids of the batches whose snapshot below ``report_dir`` is complete, ascending."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(report_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("batch="):]))
-    return sorted(ids)
-
-
 def _new_events(batch: DataFrame, batch_id: int, events_dir: str) -> DataFrame:
     """The batch's events once each, without those that earlier batches stored."""
     spark = batch.sparkSession
@@ -175,18 +158,14 @@ def _write_batch(events_dir: str, report_dir: str):
         finally:
             rows.unpersist()
             batch.unpersist()
-        previous = [b for b in complete_snapshots(spark, report_dir) if b < batch_id]
-        report = spark.read.parquet(f"{report_dir}/batch={previous[-1]}") if previous else spark.createDataFrame([], REPORT_SCHEMA)
+        # Only the days and chapters of new events are counted again.
+        stored = read_events(spark, events_dir, batch_id)
         if days:
-            touched = (
-                spark.read.parquet(events_dir)
-                .where(F.col("month").isin(sorted({d.strftime("%Y-%m") for d in days})) & (F.col("batch") <= batch_id))
-                .where((F.col("viewed_at") >= F.lit(min(days)).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz")))
-                .where(F.to_date("viewed_at").isin(days))
-            )
-            fresh = daily_activity(touched.select(*EVENT_COLUMNS))
-            report = report.where(~F.col("day").isin(days)).select(*fresh.columns).unionByName(fresh)
-        report.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
+            within = (F.col("viewed_at") >= F.lit(min(days)).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz"))
+            stored = stored.where(F.col("month").isin(sorted({d.strftime("%Y-%m") for d in days})) & within)
+        day = F.to_date("viewed_at").alias("day")
+        touched = small_side(stored.where(F.col("batch") == batch_id).select(day, "chapter_id").distinct())
+        write_changes(daily_activity(stored.withColumn("day", day).join(touched, ["day", "chapter_id"], "left_semi")), report_dir, batch_id, REPORT_SCHEMA, REPORT_MERGE)
 
     return write
 
@@ -214,6 +193,7 @@ def run_ingestion(messages: DataFrame, out_dir: str, outputs: tuple[str, ...] =
 
 EVENT_SCHEMA = "event_id bigint, user_id bigint, chapter_id int, viewed_at timestamp_ntz, seconds int"
 QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary, reason string"
+REPORT_MERGE = newest(["day", "chapter_id"])
 REPORT_SCHEMA = "day date, chapter_id int, views bigint, viewers bigint, watch_seconds bigint"
 
 
@@ -224,8 +204,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
-def read_events(spark: SparkSession, events_dir: str) -> DataFrame:
-    return _read_or_empty(spark, events_dir, EVENT_SCHEMA)
+def read_events(spark: SparkSession, events_dir: str, last_batch: int | None = None) -> DataFrame:
+    """The stored events; with ``last_batch``, those up to that batch, with the columns month and batch."""
+    if last_batch is None:
+        return _read_or_empty(spark, events_dir, EVENT_SCHEMA)
+    return _read_or_empty(spark, events_dir, f"{EVENT_SCHEMA}, month string, batch int").where(F.col("batch") <= last_batch)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
@@ -233,11 +216,8 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The latest complete report snapshot."""
-    snapshots = complete_snapshots(spark, report_dir)
-    if not snapshots:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return _read_or_empty(spark, f"{report_dir}/batch={snapshots[-1]}", REPORT_SCHEMA)
+    """The report as it is after the last complete batch."""
+    return read_changes(spark, report_dir, REPORT_SCHEMA, REPORT_MERGE)
 
 
 # --- publishing ------------------------------------------------------------------------------

@@ -211,3 +211,47 @@ def test_damaged_output_is_an_error(spark, scratch):
         damaged.write("not parquet")
     with pytest.raises(Exception):
         topic.read_events(spark, f"{scratch}/events").collect()
+
+
+def test_whole_table_is_written_now_and_then(spark, scratch, monkeypatch):
+    from lectern.streaming import changes
+
+    monkeypatch.setattr(changes, "WHOLE_EVERY", 3)
+    schema, merge = "k long, v string", changes.newest(["k"])
+    for batch in (0, 1, 2, 2, 3):
+        changes.write_changes(spark.createDataFrame([(batch, f"new {batch}"), (9, f"last {batch}")], schema), scratch, batch, schema, merge)
+    assert sorted(map(tuple, changes.read_changes(spark, scratch, schema, merge).collect())) == [(0, "new 0"), (1, "new 1"), (2, "new 2"), (3, "new 3"), (9, "last 3")]
+    assert spark.read.parquet(f"{scratch}/batch=2").count() == 4 and spark.read.parquet(f"{scratch}/batch=1").count() == 2
+    assert changes.read_changes(spark, f"{scratch}/none", schema, merge).count() == 0
+
+
+def test_sessions_survive_restart_late_events_and_replay(spark, scratch):
+    from lectern.streaming.sessions import run_sessions
+
+    start = dt.datetime(2024, 3, 1, 12)
+    schema = "topic string, partition int, offset long, timestamp timestamp_ntz, key binary, value binary"
+
+    def arrive(number, events):
+        rows = []
+        for offset, (event, user, minute, late) in enumerate(events):
+            at = start + dt.timedelta(minutes=minute)
+            value = {"event_id": event, "user_id": user, "chapter_id": event % 2, "viewed_at": at.isoformat() + "Z", "seconds": 10}
+            rows.append(("views", 0, number * 100 + offset, at + dt.timedelta(minutes=late), None, json.dumps(value).encode()))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+
+    def table():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/topic")
+        return sorted((r.user_id, int((r.session_start - start).total_seconds() // 60), int((r.session_end - start).total_seconds() // 60), r.views, r.chapters, r.watch_seconds) for r in run_sessions(stream, f"{scratch}/out").collect())
+
+    # Made-up events: (event, user, minute, minutes late).
+    arrive(1, [(1, 7, 0, 0), (2, 7, 20, 0), (3, 7, 80, 0), (4, 8, 5, 0)])
+    assert table() == [(7, 0, 20, 2, 2, 20), (7, 80, 80, 1, 1, 10), (8, 5, 5, 1, 1, 10)]
+    # A day on, an event of the day before joins two sessions; another one comes again.
+    arrive(2, [(5, 8, 1500, 0), (6, 7, 50, 1450), (2, 7, 20, 1480)])
+    joined = [(7, 0, 80, 4, 2, 40), (8, 5, 5, 1, 1, 10), (8, 1500, 1500, 1, 1, 10)]
+    assert table() == joined
+    commits = f"{scratch}/out/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert table() == joined
