@@ -1,6 +1,6 @@
 """The view topic: decoding, quarantine, de-duplicated ingestion and the daily report.
 
-Messages carry a JSON payload per chapter view.  Ingestion runs as two
+Messages carry a JSON payload per chapter view, or an XML one where that is allowed.  Ingestion runs as two
 Structured Streaming queries over the same source, each with its own
 checkpoint, so both resume exactly where they stopped:
 
@@ -63,10 +63,23 @@ def _utc_wall_clock(text: Column) -> Column:
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def _xml_payload(text: Column) -> Column:
+    """The payload in one whole <view> element; NULL for other texts, with NULL fields for bad ones."""
+    strings = T.StructType([T.StructField(f.name, T.StringType()) for f in PAYLOAD_SCHEMA])
+    whole = text.rlike(r"^\s*<view>") & text.rlike(r"</view>\s*\z") & (F.size(F.split(text, "</view>")) == 2)
+    read = F.from_xml(F.when(whole, text), strings.simpleString())
+    fields = [F.trim(read[f.name]) if f.name == "viewed_at" else F.when(read[f.name].rlike(r"^\s*-?\d+\s*$"), F.trim(read[f.name])).try_cast(f.dataType) for f in PAYLOAD_SCHEMA]
+    # A number of seconds that isn't one spoils the payload, a missing one doesn't.
+    good = whole & (read["seconds"].isNull() | fields[4].isNotNull())
+    return F.when(good, F.struct(*[value.alias(f.name) for value, f in zip(fields, PAYLOAD_SCHEMA)]))
+
+
+def decode(messages: DataFrame, xml: bool = False) -> DataFrame:
     """Add the decoded payload fields and ``reason`` (NULL for a good payload).
 
-    Works on batch and streaming DataFrames alike: it is a projection.
+    With ``xml``, payloads that begin with '<' are read as XML, and ``format``
+    says which kind each message has.  Works on batch and streaming DataFrames
+    alike: it is a projection.
     """
     text = F.col("value").cast("string")
     # Between brackets and before a last element of our own, the text is one
@@ -74,14 +87,17 @@ def decode(messages: DataFrame) -> DataFrame:
     framed = F.concat(F.lit("["), text, F.lit(', {"event_id": -1}]'))
     elements = F.from_json(framed, T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     whole = text.rlike(r"^\s*\{") & (F.size(elements) == 2)
-    with_payload = messages.withColumns({"__text": text, "__p": F.when(whole, F.get(elements, 0))})
+    payload, is_xml = F.when(whole, F.get(elements, 0)), text.rlike(r"^\s*<")
+    if xml:
+        payload = F.when(is_xml, _xml_payload(text)).otherwise(payload)
+    with_payload = messages.withColumns({"__text": text, "__p": payload})
     p = F.col("__p")
     viewed_at = _utc_wall_clock(p["viewed_at"])
     raw_seconds = F.get_json_object(F.col("__text"), "$.seconds")
     reason = (
         F.when(F.col("value").isNull(), "missing value")
         .when(~F.is_valid_utf8(F.col("__text")), "not UTF-8")
-        .when(p.isNull(), "not one JSON object")
+        .when(p.isNull(), "not one XML document or JSON object" if xml else "not one JSON object")
         .when(p["event_id"].isNull(), "event_id missing or not an integer")
         .when(p["user_id"].isNull(), "user_id missing or not an integer")
         .when(p["chapter_id"].isNull(), "chapter_id missing or not an integer")
@@ -95,6 +111,7 @@ def decode(messages: DataFrame) -> DataFrame:
         p["chapter_id"].alias("chapter_id"),
         viewed_at.alias("viewed_at"),
         p["seconds"].alias("seconds"),
+        *([F.when(is_xml, "xml").otherwise("json").alias("format")] if xml else []),
         reason.alias("reason"),
     )
 
@@ -128,7 +145,8 @@ def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
 def _new_events(batch: DataFrame, batch_id: int, events_dir: str) -> DataFrame:
     """The batch's events once each, without those that earlier batches stored."""
     spark = batch.sparkSession
-    rows = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).withColumn("month", F.date_format("viewed_at", "yyyy-MM"))
+    columns = [c for c in (*EVENT_COLUMNS, "format") if c in batch.columns]
+    rows = batch.select(*columns).dropDuplicates(["event_id"]).withColumn("month", F.date_format("viewed_at", "yyyy-MM"))
     if not path_exists(spark, events_dir):
         return rows
     months = [r.month for r in batch.select(F.date_format("viewed_at", "yyyy-MM").alias("month")).distinct().collect()]
@@ -170,14 +188,14 @@ def _write_batch(events_dir: str, report_dir: str):
     return write
 
 
-def run_ingestion(messages: DataFrame, out_dir: str, outputs: tuple[str, ...] = ("quarantine", "events")) -> dict[str, str]:
+def run_ingestion(messages: DataFrame, out_dir: str, outputs: tuple[str, ...] = ("quarantine", "events"), xml: bool = False) -> dict[str, str]:
     """Run the ingestion queries until the source is drained; return the output folders.
 
     ``outputs`` names the queries to run; the events query also keeps the
-    report.  Calling it again with the same ``out_dir`` resumes from the
+    report.  ``xml`` lets messages be XML as well as JSON.  Calling it again with the same ``out_dir`` resumes from the
     checkpoints and processes only new messages.
     """
-    decoded = decode(messages)
+    decoded = decode(messages, xml)
     folders = {name: f"{out_dir}/{name}" for name in ("quarantine", "events", "report")}
     running = []
     if "quarantine" in outputs:
@@ -204,6 +222,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
+def read_mixed_events(spark: SparkSession, events_dir: str) -> DataFrame:
+    """The stored events of a topic of JSON and XML messages, with their format."""
+    return _read_or_empty(spark, events_dir, f"{EVENT_SCHEMA}, format string")
+
+
 def read_events(spark: SparkSession, events_dir: str, last_batch: int | None = None) -> DataFrame:
     """The stored events; with ``last_batch``, those up to that batch, with the columns month and batch."""
     if last_batch is None:

@@ -255,3 +255,24 @@ def test_sessions_survive_restart_late_events_and_replay(spark, scratch):
     for name in (str(last), f".{last}.crc"):
         os.remove(os.path.join(commits, name))
     assert table() == joined
+
+
+def test_decode_xml_payloads(spark):
+    # Made-up payloads; all but the first two are broken.
+    rest = "<chapter_id>3</chapter_id><viewed_at>2024-01-01T00:00:00Z</viewed_at>"
+    whole = f"<view><event_id>1</event_id><user_id>2</user_id>{rest}</view>"
+    values = [
+        whole,
+        f" <view>\n {rest} <seconds> 4 </seconds><user_id>2</user_id><event_id>1</event_id></view>\n",
+        whole.removesuffix("</view>"),
+        whole + whole,
+        whole + "x",
+        whole.replace("</user_id>", "</user>"),
+        whole.replace(">2<", ">two<"),
+        whole.replace("</view>", "<seconds>x</seconds></view>"),
+        whole.replace("<user_id>2</user_id>", ""),
+        "<view/>",
+    ]
+    rows = topic.decode(spark.createDataFrame([(v.encode(),) for v in values], "value binary"), xml=True).collect()
+    assert [(r.event_id, r.user_id, r.chapter_id, r.seconds, r.format, r.reason) for r in rows[:2]] == [(1, 2, 3, None, "xml", None), (1, 2, 3, 4, "xml", None)]
+    assert all(r.reason for r in rows[2:])
