@@ -93,3 +93,24 @@ def test_column_types_are_found_from_all_values(spark, scratch):
     found = load_typed(raw, f"{scratch}/typed").orderBy("position").collect()
     assert [(r.data_type, r.filled_values) for r in found] == [("boolean", 2), ("int", 2), ("bigint", 2), ("double", 2), ("date", 2), ("string", 2), ("string", 0), ("string", 0)]
     assert [t for _, t in spark.read.parquet(f"{scratch}/typed").dtypes] == [r.data_type for r in found]
+
+
+def test_number_of_groups_by_silhouette(spark, tiny):
+    # Made-up competitors in three far-apart groups, and one who is incomplete.
+    people = [(i, "F", 20 + 30 * (i % 3) + i // 12, 150 + 20 * (i % 3), 50, 10) for i in range(30)] + [(99, None, 20, 150, 50, 10)]
+    rows = gym.group_counts(spark.createDataFrame(people, "competitor_id long, gender string, age int, height int, weight int, no_of_reps int")).collect()
+    assert {r.k for r in rows if r.chosen} == {3}
+    rows = gym.gym_cluster_count(spark, tiny).collect()
+    features = np.stack([r.features.toArray() for r in gym.competitor_features(read_table(spark, tiny, "gym_results")).collect()])
+    apart = ((features[:, None] - features) ** 2).sum(axis=2)
+    for k in {r.k for r in rows}:
+        mine = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
+        home = ((features[:, None] - np.array([r.centre for r in mine])) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.bincount(home, minlength=k).tolist() == [r.members for r in mine]
+        scores = []
+        for i, c in enumerate(home):
+            within, means = (home == c).sum(), [apart[i, home == o].mean() for o in range(k) if o != c]
+            a = apart[i, home == c].sum() / max(1, within - 1)
+            scores.append((min(means) - a) / max(a, min(means)) if within > 1 else 0.0)
+        assert mine[0].silhouette == pytest.approx(np.mean(scores), abs=1e-6)
+    assert gym.group_counts(read_table(spark, tiny, "gym_results").limit(0)).isEmpty()
