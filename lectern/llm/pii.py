@@ -14,11 +14,13 @@ telephone numbers written as one run of digits, and postal addresses.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import hmac
 import ipaddress
 import itertools
 import json
+import operator
 import re
 from collections.abc import Callable, Iterator
 
@@ -68,8 +70,9 @@ _BY_LETTER = "|".join(rf"{first}(?<!\w{first})(?:{'|'.join(n[1:] for n in names)
 UNTITLED = rf"(?:{_BY_LETTER})(?:[ -](?:{_GIVEN})| [A-ZА-Я]\.)?(?: (?:van|von|de|da|del|der|la|le|di))* [A-ZÀ-ÞА-Я][\w'’-]+"
 COMPILED = [(kind, re.compile(pattern)) for kind, pattern in [*PATTERNS.items(), ("name", UNTITLED)]]
 IPV6_PART = re.compile(r":[0-9a-fA-F]{0,4}:")
-# What texts with one of these hold, unless it is a name without a title.
-SIGNS = r"[0-9@]|::|(?i:token|secret|passw|pwd|key|auth)|sk-|xox|eyJ|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Sr|Г-|name is"
+# Every text with personal data or secrets has a digit, an @, one of these, or a listed given name.
+SIGNS = ("::", "sk-", "xox", "eyJ", "Mr", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Sr", "Г-", "name is")
+SIGNS_IN_ANY_CASE = ("token", "secret", "passw", "pwd", "key", "auth")
 
 FEMALE_TITLES = re.compile(r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|[Hh]er name is)\b")
 GIVEN_NAMES = {
@@ -189,7 +192,8 @@ def _identity(kind: str, value: str) -> str:
 def may_hold(text: Column) -> Column:
     """A cheap test, run before any Python, for texts that can hold personal data or secrets."""
     names = F.array(*[F.lit(n) for n in sorted({*KNOWN_FEMALE, *KNOWN_MALE})])
-    return text.rlike(SIGNS) | F.arrays_overlap(F.split(text, r"[^\p{L}]+"), names)
+    signs = [text.contains(sign) for sign in SIGNS] + [F.lower(text).contains(sign) for sign in SIGNS_IN_ANY_CASE]
+    return functools.reduce(operator.or_, signs, text.rlike("[0-9@]")) | F.arrays_overlap(F.split(text, r"[^\p{L}]+"), names)
 
 
 def _entity_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
