@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+# Deviations below this share of the squares are rounding.
+ROUNDING = 1e-13
+
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type, count, mean, sample standard deviation, min and max per column.
@@ -67,49 +73,56 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def pearson(x: Column, y: Column) -> tuple[Column, Column]:
-    """Pearson r over rows where both sides are non-null, and the pair count.
+def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums from which the correlation of any two ``columns`` follows, over the rows that have both.
 
-    r is NULL for fewer than two pairs or a constant side; the co-moments
-    are accumulated with numerically stable updates, and r is clamped to
-    [-1, 1] against rounding.
+    One row per ordered pair of column numbers ``a`` and ``b``: rows ``n``,
+    sums ``sx`` and ``sy``, sums of squares ``sxx`` and ``syy`` and of products
+    ``sxy``.  Values are taken relative to the column's minimum, which keeps
+    the sums exact enough.  NULL and NaN are missing.  The sums of a batch are
+    a few matrix products, so each task sends one small matrix, whatever its
+    number of rows.
     """
-    x = x.cast("double")
-    y = y.cast("double")
-    denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    r = F.regr_sxy(y, x) / denom
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return F.when(denom > 0, clamped), F.regr_count(y, x)
+    values = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(columns)])
+    lowest = np.array([x or 0.0 for x in values.agg(*[F.min(c) for c in values.columns]).first()])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((6, len(lowest), len(lowest)))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1).astype(float) - lowest
+            present = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            total += np.stack([present.T @ present, x.T @ present, present.T @ x, (x * x).T @ present, present.T @ (x * x), x.T @ x])
+        a, b = np.indices(total.shape[1:])
+        columns = [a.ravel().astype(np.int32), b.ravel().astype(np.int32), *total.reshape(6, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", *SUMS])
+
+    parts = values.mapInArrow(sums, "a int, b int, " + ", ".join(f"{s} double" for s in SUMS))
+    return parts.groupBy("a", "b").agg(*[F.sum(s).alias(s) for s in SUMS])
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson r for every (left, right) pair, in one scan.
+    """Pearson r for every (left, right) pair, from one set of co-moments.
 
-    Returns ``left_column, right_column, r, pairs``.  Each input row is
-    stacked into one (pair, x, y) row per unordered pair, and the stable
-    co-moment aggregates run per pair with partial aggregation, so the
-    shuffle carries one small buffer per pair and task.  A pair and its
-    mirror share the value.
+    Returns ``left_column, right_column, r, pairs``.  r is NULL for fewer than
+    two rows with both values or a constant side.  A pair and its mirror share
+    the value.
     """
-    unique = sorted({tuple(sorted(p)) for p in pairs})
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                    for i, (a, b) in enumerate(unique)
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    r, n = pearson(F.col("x"), F.col("y"))
-    per_pair = stacked.groupBy("pair").agg(r.alias("r"), n.alias("pairs"))
-    names = df.sparkSession.createDataFrame(
-        [(a, b, unique.index(tuple(sorted((a, b))))) for a, b in pairs], "left_column string, right_column string, pair int"
-    )
-    return names.join(F.broadcast(per_pair), "pair", "left").select(
-        "left_column", "right_column", "r", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
-    )
+    columns = sorted({c for pair in pairs for c in pair})
+    place = {c: i for i, c in enumerate(columns)}
+    names = df.sparkSession.createDataFrame([(a, b, *sorted((place[a], place[b]))) for a, b in pairs], "left_column string, right_column string, a int, b int")
+
+    def spread(squares: str, total: str) -> Column:
+        """Squared deviations from the mean; what rounding leaves of a constant's is zero."""
+        around = F.col(squares) - F.col(total) * F.col(total) / F.col("n")
+        return F.when(around > F.col(squares) * ROUNDING, around)
+
+    r = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / F.sqrt(spread("sxx", "sx")) / F.sqrt(spread("syy", "sy"))
+    clamped = F.when(F.col("n") > 1, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # greatest and least pass over NULL.
+    checked = F.when(r.isNotNull(), clamped)
+    moments = co_moments(df, columns).where("n > 0").select("a", "b", checked.alias("r"), F.col("n").cast("bigint").alias("pairs"))
+    return names.join(F.broadcast(moments), ["a", "b"], "left").select("left_column", "right_column", "r", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
 
 
 def value_share_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

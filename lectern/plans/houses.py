@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -189,24 +190,26 @@ SELECT column_name, r FROM ({PRICE_CORRELATIONS_SQL}) WHERE abs(r) >= {MIN_PRICE
 MAX_PAIR_CORRELATION = 0.8
 
 
+def _feature_correlations(sales: DataFrame) -> dict[tuple[str, str], float | None]:
+    """r of every ordered pair of numeric columns; a few hundred numbers."""
+    return {(row.left_column, row.right_column): row.r for row in correlation_matrix(sales).collect()}
+
+
 def prune_collinear(sales: DataFrame, maximum: float = MAX_PAIR_CORRELATION) -> DataFrame:
     """Of every strongly correlated feature pair, keep the one closer to price.
 
     Pairs with |r(a, b)| above ``maximum`` are visited by falling |r|, ties
     by names; when neither is dropped yet, the one with the smaller |r| to
-    price goes (the later name on a tie).  The scan computes the whole
-    correlation matrix at once; the greedy pass then walks at most
-    p(p-1)/2 pair statistics of the p candidate columns in the Spark driver.
+    price goes (the later name on a tie).  One scan computes the whole
+    correlation matrix; the greedy pass then walks at most p(p-1)/2 pair
+    statistics of the p candidate columns in the Spark driver.
     """
     spark = sales.sparkSession
-    with_price = {r.column_name: r.r for r in price_correlation_table(sales).collect()}
-    candidates = sorted(c for c, r in with_price.items() if r is not None)
+    r = _feature_correlations(sales)
+    with_price = {c: r[c, "price"] for c in FEATURE_COLUMNS}
+    candidates = sorted(c for c in FEATURE_COLUMNS if with_price[c] is not None)
     pairs = [(a, b) for i, a in enumerate(candidates) for b in candidates[i + 1 :]]
-    strong = []
-    if pairs:
-        for row in correlations(sales, pairs).collect():
-            if row.r is not None and abs(row.r) > maximum:
-                strong.append((-abs(row.r), row.left_column, row.right_column))
+    strong = [(-abs(r[pair]), *pair) for pair in pairs if r[pair] is not None and abs(r[pair]) > maximum]
     dropped: set[str] = set()
     for _, a, b in sorted(strong):
         if a in dropped or b in dropped:
@@ -221,6 +224,39 @@ def prune_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prune_collinear(houses(spark, data_dir))
 
 
+MAX_EXPLAINED_SHARE = 0.9
+
+
+def independent_features(sales: DataFrame, maximum: float = MAX_EXPLAINED_SHARE) -> DataFrame:
+    """Keep features that those kept before them don't explain together.
+
+    Features are visited by falling |r| to price, ties by name.  r2 is the
+    share of a feature's variance that least squares from the kept ones
+    explains, which follows from the correlation matrix alone; above
+    ``maximum`` the feature is dropped.  This also finds a feature that is the
+    sum of two others, which no pair shows.  Features without a correlation
+    to price are never kept and have no r2.
+    """
+    r = _feature_correlations(sales)
+    candidates = sorted(FEATURE_COLUMNS, key=lambda c: (-abs(r[c, "price"] or 0.0), c))
+    kept, rows = [], []
+    for c in candidates:
+        if r[c, "price"] is None:
+            rows.append((c, None, None, False))
+            continue
+        among = np.array([[r[a, b] or 0.0 for b in kept] for a in kept]).reshape(len(kept), len(kept))
+        to_kept = np.array([r[c, k] or 0.0 for k in kept])
+        r2 = float(np.clip(to_kept @ np.linalg.lstsq(among, to_kept, rcond=None)[0], 0.0, 1.0)) if kept else 0.0
+        rows.append((c, r[c, "price"], r2, r2 <= maximum))
+        if r2 <= maximum:
+            kept.append(c)
+    return sales.sparkSession.createDataFrame(rows, "column_name string, r double, r2 double, kept boolean")
+
+
+def independent_house_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return independent_features(houses(spark, data_dir))
+
+
 NEAR_CONSTANT_SHARE = 0.95
 RESTATES_LABEL_R = 0.95
 

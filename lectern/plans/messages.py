@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from lectern.operators.features import hash_split
 from lectern.operators.metrics import accuracy_summary, classification_report, confusion_counts
 from lectern.operators.models import assemble
 from lectern.operators.python_columns import with_python_column
+from lectern.operators.relational import small_side
 from lectern.sources.tables import read_table, write_and_reload, write_table
 from lectern.workspace import run_folder
 
@@ -159,6 +161,57 @@ def sms_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return svm_predictions(messages(spark, data_dir), run_folder(spark, "sms_linear_svm"))
 
 
+KERNEL_WAVES = 2048
+KERNEL_SEED = 42
+KERNEL_PENALTY = 1e-4
+
+
+def random_waves(inputs: int, width: float = 1.0, waves: int = KERNEL_WAVES, seed: int = KERNEL_SEED) -> Callable[..., pd.Series]:
+    """Random cosine features whose products approximate exp(-d^2 / (2 width^2)) of two rows' distance d.
+
+    The result takes ``inputs`` columns and gives an array of ``waves`` numbers
+    per row.  The products miss the kernel by about 1 / sqrt(waves).
+    """
+    random = np.random.default_rng(seed)
+    directions = random.normal(scale=1 / width, size=(inputs, waves))
+    shifts = random.uniform(0, 2 * np.pi, waves)
+
+    def features(*columns: pd.Series) -> pd.Series:
+        angles = sum(c.to_numpy(float)[:, None] * d for c, d in zip(columns, directions)) + shifts
+        return pd.Series(list(np.cos(angles) * np.sqrt(2 / waves)))
+
+    return features
+
+
+def kernel_svm_predictions(df: DataFrame, out_dir: str, inputs: list[str] = FEATURES, width: float = 1.0) -> DataFrame:
+    """Predict held-out messages by a support-vector classifier with a Gaussian kernel.
+
+    Messages alike in ``inputs`` and label are one weighted training row, and
+    only distinct inputs are scored, so the wide feature vectors grow with
+    the number of different inputs, not of messages.  Writes the model to ``out_dir``.
+    """
+    labelled = df.withColumn("class", F.when(F.col("label") == "spam", 1.0).otherwise(0.0))
+    data = hash_split(labelled, "msg_id", SPLIT_SEED, TEST_SHARE)
+    waves = random_waves(len(inputs), width)
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return with_python_column(rows, "waves", waves, inputs, "array<double>").withColumn("features", array_to_vector("waves")).drop("waves")
+
+    alike = data.where("split = 'train'").groupBy(*inputs, "class").agg(F.count("*").cast("double").alias("weight"))
+    svm = LinearSVC(featuresCol="features", labelCol="class", weightCol="weight", maxIter=100, regParam=KERNEL_PENALTY, standardization=False)
+    model = svm.fit(with_features(alike))
+    model.write().save(f"{out_dir}/model")
+    held = data.where("split = 'test'")
+    scored = model.transform(with_features(held.select(*inputs).distinct())).select(*inputs, vector_to_array("rawPrediction")[1].alias("margin"))
+    scored = write_and_reload(scored, f"{out_dir}/margins")
+    joined = held.join(small_side(scored), inputs)
+    return joined.select("msg_id", "label", F.when(F.col("margin") > 0, "spam").otherwise("ham").alias("prediction"), "margin")
+
+
+def sms_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kernel_svm_predictions(messages(spark, data_dir), run_folder(spark, "sms_kernel_svm"))
+
+
 def compare_classifiers(df: DataFrame, out_dir: str) -> DataFrame:
     """Fit the three models on one split and compare their test accuracy.
 

@@ -11,10 +11,13 @@ never forms one oversized group.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.relational import small_side, top_k_per_group
+from lectern.operators.relational import global_index, small_side, top_k_per_group
 from lectern.sources.tables import read_table, write_and_reload
 from lectern.workspace import run_folder
 
@@ -375,8 +378,6 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
     """
     from pyspark.ml.recommendation import ALS
 
-    from lectern.operators.relational import global_index
-
     feedback = known_views(views, chapters).groupBy("user_id", "chapter_id").agg(
         F.count(F.lit(1)).cast("float").alias("strength")
     )
@@ -419,6 +420,106 @@ def chapter_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_chapters(views, chapters, run_folder(spark, "chapter_recommendations"))
 
 
+# Views before this day train the recommendations under test, later ones judge them.
+EVALUATION_START = dt.datetime(2024, 10, 1)
+
+
+def most_viewed_unseen(feedback: DataFrame, chapters: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """For each user of ``feedback`` (user_id, chapter_id, strength) the ``k`` most viewed chapters they haven't seen.
+
+    Chapters are numbered by falling views, ties by id.  A user's best unseen
+    chapters are the lowest numbers missing among those of the chapters they
+    saw, so no user meets the whole catalog.
+    """
+    popularity = chapters.select("chapter_id").distinct().join(feedback.groupBy("chapter_id").agg(F.sum("strength").alias("n")), "chapter_id", "left")
+    # One number per catalog entry; struct order is falling views, then id.
+    places = popularity.withColumn("order", F.struct(-F.coalesce("n", F.lit(0)), "chapter_id"))
+    places = global_index(places, "order", "place").select("chapter_id", (F.col("place") + 1).alias("place"))
+    seen = feedback.join(small_side(places), "chapter_id").groupBy("user_id").agg(F.collect_set("place").alias("seen"))
+    missing = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("seen") + F.lit(k).cast("bigint")), "seen")
+    listed = seen.select("user_id", F.posexplode(F.slice(missing, 1, k)).alias("rank", "place"))
+    return listed.join(small_side(places), "place").select("user_id", (F.col("rank") + 1).alias("rank"), "chapter_id")
+
+
+def ranking_quality(listed: DataFrame, relevant: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Recall and normalised discounted gain of each user with relevant chapters.
+
+    ``listed`` holds user_id, rank and chapter_id, ``relevant`` distinct pairs
+    of user_id and chapter_id.  Users without a list score 0.
+    """
+    gain = 1 / F.log2(F.col("rank") + 1)
+    hits = listed.join(relevant, ["user_id", "chapter_id"]).groupBy("user_id").agg(F.count("*").alias("hits"), F.sum(gain).alias("gain"))
+    best = F.element_at(F.array(*[F.lit(sum(1 / math.log2(r + 1) for r in range(1, n + 1))) for n in range(1, k + 1)]), F.least(F.col("n"), F.lit(k)).cast("int"))
+    wanted = relevant.groupBy("user_id").agg(F.count("*").alias("n")).join(hits, "user_id", "left")
+    return wanted.select("user_id", (F.coalesce("hits", F.lit(0)) / F.col("n")).alias("recall"), (F.coalesce("gain", F.lit(0.0)) / best).alias("ndcg"))
+
+
+def evaluate_recommendations(views: DataFrame, chapters: DataFrame, out_dir: str, start: dt.datetime = EVALUATION_START) -> DataFrame:
+    """How well recommendations from views before ``start`` foretell the chapters viewed from then on.
+
+    One row: the viewers who went on to chapters new to them, and mean recall
+    and gain over these of the model and of the most viewed chapters.  The
+    means are NULL without such viewers.
+    """
+    known = known_views(views.where("date_and_time is not null"), chapters)
+    feedback = known.where(F.col("date_and_time") < F.lit(start)).groupBy("user_id", "chapter_id").agg(F.count("*").alias("strength"))
+    feedback = write_and_reload(feedback, f"{out_dir}/feedback")
+    later = known.where(F.col("date_and_time") >= F.lit(start)).select("user_id", "chapter_id").distinct()
+    trained = feedback.select("user_id").distinct()
+    relevant = later.join(feedback, ["user_id", "chapter_id"], "left_anti").join(trained, "user_id", "left_semi")
+    relevant = write_and_reload(relevant, f"{out_dir}/relevant")
+    quality = None
+    if feedback.isEmpty():
+        quality = relevant.select("user_id", *[F.lit(0.0).alias(c) for c in ("model_recall", "model_ndcg", "baseline_recall", "baseline_ndcg")])
+    else:
+        lists = {"model": recommend_chapters(views.where(F.col("date_and_time") < F.lit(start)), chapters, f"{out_dir}/als"), "baseline": most_viewed_unseen(feedback, chapters)}
+        for name, listed in lists.items():
+            scored = ranking_quality(listed, relevant).withColumnsRenamed({"recall": f"{name}_recall", "ndcg": f"{name}_ndcg"})
+            quality = scored if quality is None else quality.join(scored, "user_id")
+    return quality.agg(F.count("*").alias("viewers"), *[F.avg(c).alias(c) for c in ("model_recall", "model_ndcg", "baseline_recall", "baseline_ndcg")])
+
+
+def recommendation_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    views, chapters, _ = _tables(spark, data_dir)
+    return evaluate_recommendations(views, chapters, run_folder(spark, "recommendation_evaluation"))
+
+
+# --- where viewers leave ---------------------------------------------------------------------
+
+
+def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Viewers of every chapter, and those who watched nothing of its course afterwards.
+
+    The log is first reduced to each user's latest view of each chapter, in
+    every task before the shuffle, so neither repeated rows nor a very busy
+    account matter.  Chapters without views have counts of 0.
+    """
+    latest = known_views(views.where("date_and_time is not null"), chapters).groupBy("user_id", "course_id", "chapter_id").agg(F.max("date_and_time").alias("at"))
+    last = latest.groupBy("user_id", "course_id").agg(F.max(F.struct("at", "chapter_id")).alias("last"), F.collect_list("chapter_id").alias("seen"))
+    each = last.select(F.explode("seen").alias("chapter_id"), F.col("last.chapter_id").alias("last"))
+    counts = each.groupBy("chapter_id").agg(F.count("*").alias("viewers"), F.count_if(F.col("last") == F.col("chapter_id")).alias("stopped"))
+    position = F.row_number().over(Window.partitionBy("course_id").orderBy("chapter_id"))
+    placed = chapters.select("course_id", "chapter_id", position.alias("position")).join(counts, "chapter_id", "left")
+    viewers, stopped = F.coalesce("viewers", F.lit(0)), F.coalesce("stopped", F.lit(0))
+    return placed.select("course_id", "chapter_id", "position", viewers.alias("viewers"), stopped.alias("stopped"), F.try_divide(stopped, viewers).alias("stop_share"))
+
+
+def course_dropoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    views, chapters, _ = _tables(spark, data_dir)
+    return course_dropoff(views, chapters)
+
+
+COURSE_DROPOFF_SQL = """
+WITH v AS (SELECT DISTINCT user_id, course_id, chapter_id, date_and_time FROM chapter_views JOIN chapters USING (chapter_id) WHERE date_and_time IS NOT NULL),
+l AS (SELECT user_id, course_id, chapter_id FROM v QUALIFY row_number() OVER (PARTITION BY user_id, course_id ORDER BY date_and_time DESC, chapter_id DESC) = 1),
+a AS (SELECT chapter_id, count(DISTINCT user_id) AS viewers FROM v GROUP BY 1),
+s AS (SELECT chapter_id, count(*) AS stopped FROM l GROUP BY 1)
+SELECT course_id, chapter_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY chapter_id) AS INTEGER) AS position,
+       coalesce(viewers, 0) AS viewers, coalesce(stopped, 0) AS stopped, coalesce(stopped, 0) / viewers AS stop_share
+FROM chapters LEFT JOIN a USING (chapter_id) LEFT JOIN s USING (chapter_id)
+"""
+
+
 # --- related courses ------------------------------------------------------------------------
 
 RELATED_COURSES = 5

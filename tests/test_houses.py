@@ -167,3 +167,46 @@ def test_segments_are_a_fixed_point(spark, data_root):
     d2 = ((X[:, None, :] - centres[None]) ** 2).sum(-1)
     nearest = d2.argmin(1)
     assert (d2[np.arange(len(X)), labels] <= d2[np.arange(len(X)), nearest] * (1 + 1e-6) + 1e-12).all()
+
+
+def _independent(rows):
+    return {r.column_name: (r.r2, r.kept) for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_independent_features_match_least_squares(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = hs.independent_house_features(spark, data_dir).collect()
+    data = _numpy_sales(data_dir, hs.FEATURE_COLUMNS, "true")
+    column = dict(zip(hs.FEATURE_COLUMNS, np.asarray(data, dtype=float).T))
+    kept = []
+    for row in sorted(rows, key=lambda r: (-abs(r.r), r.column_name)):
+        y = column[row.column_name] - column[row.column_name].mean()
+        x = np.column_stack([np.ones(len(y))] + [(column[k] - column[k].mean()) / column[k].std() for k in kept])
+        left = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        assert row.r2 == pytest.approx(1 - (left @ left) / (y @ y), abs=1e-6)
+        assert row.kept == (row.r2 <= hs.MAX_EXPLAINED_SHARE)
+        kept += [row.column_name] * row.kept
+    found = _independent(rows)
+    assert sum(found[c][1] for c in ("sqft_living", "sqft_above", "sqft_basement")) < 3
+
+
+def test_scaling_and_constants_of_independent_features(spark, tiny):
+    sales = hs.houses(spark, tiny)
+    plain = _independent(hs.independent_features(sales).collect())
+    scaled = _independent(hs.independent_features(sales.withColumn("sqft_lot", F.col("sqft_lot") * 1000.0)).collect())
+    assert {c: k for c, (_, k) in plain.items()} == {c: k for c, (_, k) in scaled.items()}
+    constant = _independent(hs.independent_features(sales.withColumn("floors", F.lit(0.1))).collect())
+    assert constant["floors"] == (None, False)
+
+
+def test_correlations_of_constants_and_missing_values(spark):
+    from lectern.operators.profiling import correlations
+
+    rows = [(0.1, 1e9, 1.0), (0.7, 1e9 + 1, None), (0.7, 1e9 + 2, None), (0.7, 1e9 + 4, float("nan")), (None, None, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    # Where b is at least 1e9 + 1, a is constant.
+    got = {(r.left_column, r.right_column): (r.r, r.pairs) for r in correlations(df.where("b is null or b > 1e9"), [("a", "b"), ("b", "c"), ("b", "b")]).collect()}
+    assert got["a", "b"] == (None, 3) and got["b", "c"] == (None, 0)
+    assert got["b", "b"][0] == pytest.approx(1.0)
+    assert correlations(df, [("a", "c")]).first().pairs == 1

@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,24 @@ def test_usage_forecast_quality_and_multi_file_read(spark, data_root, scratch):
     row = sb.usage_forecast(both, scratch + "/forecast").collect()[0]
     assert row.reg_param in sb.FORECAST_REG_PARAMS and row.elastic_net_param in sb.FORECAST_MIXES
     assert row.test_r2 >= 0.6
+
+
+def test_kernel_classifier_separates_a_ring(spark, scratch):
+    angle, far = F.col("id") * 0.1, F.col("id") % 2 == 1
+    radius = F.when(far, 3.0).otherwise(0.5)
+    ring = spark.range(600).select(F.col("id").alias("msg_id"), F.when(far, "spam").otherwise("ham").alias("label"), (radius * F.cos(angle)).alias("x"), (radius * F.sin(angle)).alias("y"))
+    held = ms.kernel_svm_predictions(ring, scratch, ["x", "y"]).collect()
+    assert 100 < len(held) < 260
+    assert all(r.prediction == r.label and (r.margin > 0) == (r.prediction == "spam") for r in held)
+
+
+def test_random_waves_approximate_the_kernel():
+    x = pd.DataFrame({"x": [0.0, 1.0, 5.0], "y": [0.0, 1.0, 5.0]})
+    waves = np.stack(ms.random_waves(2, waves=20_000)(x.x, x.y))
+    assert waves @ waves.T == pytest.approx(np.exp(-((x.to_numpy()[:, None] - x.to_numpy()) ** 2).sum(axis=2) / 2), abs=0.03)
+
+
+def test_kernel_classifier_beats_the_larger_class(spark, data_root):
+    held = ms.sms_kernel_svm(spark, f"{data_root}/sf0.1").toPandas()
+    assert (held.label == held.prediction).mean() > held.label.value_counts(normalize=True).max() + 0.01
+    assert held.msg_id.is_unique

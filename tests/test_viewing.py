@@ -1,3 +1,6 @@
+import math
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ CASES = [
     (vw.top_chapters_per_course, vw.TOP_CHAPTERS_PER_COURSE_SQL),
     (vw.daily_view_counts, vw.DAILY_VIEW_COUNTS_SQL),
     (vw.viewing_catalog_check, vw.VIEWING_CATALOG_CHECK_SQL),
+    (vw.course_dropoff_job, vw.COURSE_DROPOFF_SQL),
 ]
 
 
@@ -103,3 +107,35 @@ def test_recommendations_are_unseen_and_complete(spark, data_root):
     _, views = duckdb_rows(d, "SELECT chapter_id, count(*) FROM chapter_views JOIN chapters USING (chapter_id) GROUP BY 1 ORDER BY 2 DESC, 1")
     top = {c for c, _ in views[: max(1, len(views) // 10)]}
     assert sum(r.chapter_id in top for r in rows) > len(rows) / 10
+
+
+def test_evaluation_against_single_viewers(spark, tiny, scratch):
+    """The baseline equals a count by hand, and the model's lists hold to the same rules."""
+    views, chapters = (vw.read_table(spark, tiny, t) for t in ("chapter_views", "chapters"))
+    (row,) = vw.evaluate_recommendations(views, chapters, scratch).collect()
+    catalog = {r.chapter_id for r in chapters.collect()}
+    log = [r for r in views.collect() if r.date_and_time is not None and r.chapter_id in catalog]
+    count, seen, later = Counter(), defaultdict(set), defaultdict(set)
+    for r in log:
+        if r.date_and_time < vw.EVALUATION_START:
+            count[r.chapter_id] += 1
+            seen[r.user_id].add(r.chapter_id)
+        else:
+            later[r.user_id].add(r.chapter_id)
+    order = sorted(catalog, key=lambda c: (-count[c], c))
+    recall, ndcg = [], []
+    for user in seen:
+        if relevant := later[user] - seen[user]:
+            listed = [c for c in order if c not in seen[user]][:5]
+            gains = [1 / math.log2(i + 2) for i in range(5)]
+            recall.append(len(relevant & set(listed)) / len(relevant))
+            ndcg.append(sum(g for g, c in zip(gains, listed) if c in relevant) / sum(gains[: len(relevant)]))
+    assert row.viewers == len(recall) > 0
+    assert row.baseline_recall == pytest.approx(sum(recall) / len(recall)) and row.baseline_ndcg == pytest.approx(sum(ndcg) / len(ndcg))
+    assert 0 <= row.model_recall <= 1 and 0 <= row.model_ndcg <= 1
+
+
+def test_evaluation_without_viewers(spark, scratch):
+    views = spark.createDataFrame([], "user_id bigint, chapter_id int, date_and_time timestamp_ntz")
+    chapters = spark.createDataFrame([(1, 1)], "chapter_id int, course_id int")
+    assert tuple(vw.evaluate_recommendations(views, chapters, scratch).first()) == (0, None, None, None, None)
