@@ -28,6 +28,8 @@ CORE_NOTICES = [
     ("cc-by", "cc by", "licensed under cc by 4 0"),
     ("mit", "mit license", "released under the mit license"),
 ]
+# Licences as named in the one-line notice "SPDX-License-Identifier: ...", without versions.
+SHORT_NAMES = [("agpl", "agpl"), ("apache", "apache"), ("boost", "bsl 1 0"), ("cc0", "cc0"), ("epl", "epl"), ("gpl", "gpl"), ("isc", "isc"), ("lgpl", "lgpl"), ("mit", "mit"), ("mpl", "mpl"), ("unlicense", "unlicense")]
 MORE_NOTICES = [
     ("agpl", "gnu affero general public license", "licensed under the gnu affero general public license version 3"),
     ("lgpl", "gnu lesser general public license", "licensed under the gnu lesser general public license version 3"),
@@ -44,6 +46,7 @@ MORE_NOTICES = [
     ("bsd", "bsd license", "released under the bsd license"),
     ("bsd", "bsd 2 clause", "licensed under the bsd 2 clause license"),
     ("bsd", "bsd 3 clause", "licensed under the bsd 3 clause license"),
+    *[(label, f"license identifier {name}", f"spdx license identifier {name}") for label, name in SHORT_NAMES],
     ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
 ]
 

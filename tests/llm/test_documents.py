@@ -59,6 +59,14 @@ def test_short_bsd_notices(spark):
     assert [[m.label for m in r.found.matches] for r in docs.select(licenses.license_matches(docs).alias("found")).collect()] == [["bsd"]] * 3
 
 
+def test_short_license_names(spark):
+    notices = {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl", "The MIT team and Apache helicopters": ""}
+    docs = spark.createDataFrame([(n,) for n in notices], "text string")
+    found = docs.select("text", licenses.license_matches(docs).alias("found")).collect()
+    assert {r.text: ",".join(m.label for m in r.found.matches) for r in found} == notices
+    assert docs.where("false").select(licenses.license_matches(docs.where("false"))).count() == 0
+
+
 def test_quality_measures(spark, folder):
     known = texts(spark, folder)
     for row in quality.document_quality(spark, folder).collect():
