@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -366,15 +369,39 @@ ALS_ITERATIONS = 10
 ALS_REGULARIZATION = 0.1
 
 
+# Chapters whose factors a task holds at a time, and scores it works out at a time.
+ITEM_BLOCK, SCORES_AT_A_TIME = 1 << 17, 1 << 22
+
+
+def _best_unseen(items: pd.DataFrame, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The ``k`` items (chapter_id ascending, features) that suit each user best among those not in ``seen``."""
+    ids, factors = items.chapter_id.to_numpy(), np.stack(items.features).astype(float).T
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, SCORES_AT_A_TIME // len(ids))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                users = batch.iloc[start : start + step]
+                scores = np.stack(users.features).astype(float) @ factors
+                user, seen = np.repeat(np.arange(len(users)), users.seen.map(len)), np.concatenate(users.seen.to_list())
+                at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+                scores[user[ids[at] == seen], at[ids[at] == seen]] = -np.inf
+                best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+                found = pd.DataFrame({"user_index": np.repeat(users.user_index.to_numpy(), best.shape[1]), "chapter_id": ids[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()})
+                yield found[found.score > -np.inf]
+
+    return run
+
+
 def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: int = RECOMMENDATIONS, seed: int = 42) -> DataFrame:
     """Top ``k`` unseen chapters per viewer from an implicit-feedback factorisation.
 
     Feedback strength is the number of views of (user, chapter).  Users
     are renumbered densely with a distributed index (the factorisation
-    needs integer ids).  To leave ``k`` unseen chapters after removing the
-    seen ones, each user is scored for ``k + s`` items, where ``s`` bounds
-    the chapters they saw; users are grouped into power-of-two tiers of
-    ``s`` so each tier needs one blocked scoring pass.  The model is saved.
+    needs integer ids).  Each user is scored against the catalog in blocks of
+    bounded size, one for most catalogs, and the chapters they saw drop out
+    there, so only ``k`` rows per user and block leave a task.  The model is
+    saved.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -384,7 +411,7 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
     users = global_index(feedback.select("user_id").distinct(), "user_id", "user_index").withColumn(
         "user_index", F.col("user_index").cast("int")
     )
-    indexed = feedback.join(users, "user_id").persist()
+    indexed = write_and_reload(feedback.join(users, "user_id"), f"{out_dir}/strengths")
     als = ALS(
         userCol="user_index", itemCol="chapter_id", ratingCol="strength", implicitPrefs=True, rank=ALS_RANK,
         maxIter=ALS_ITERATIONS, regParam=ALS_REGULARIZATION, seed=seed, coldStartStrategy="drop",
@@ -392,23 +419,18 @@ def recommend_chapters(views: DataFrame, chapters: DataFrame, out_dir: str, k: i
     model = als.fit(indexed)
     model.write().save(f"{out_dir}/model")
 
-    seen = indexed.groupBy("user_index").agg(F.count(F.lit(1)).alias("seen"))
-    tiered = seen.withColumn("tier", F.ceil(F.log2(F.col("seen") + 1)).cast("int"))
-    tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
-    recs = None
-    for tier in tiers:
-        subset = tiered.where(F.col("tier") == tier).select("user_index")
-        part = model.recommendForUserSubset(subset, k + 2**tier)
-        recs = part if recs is None else recs.unionByName(part)
-    candidates = recs.select("user_index", F.explode("recommendations").alias("r")).select(
-        "user_index", F.col("r.chapter_id").alias("chapter_id"), F.col("r.rating").cast("double").alias("score")
-    )
     # Chapters without any view have no factors; their preference is 0, and the first k are enough for anyone.
-    unviewed = chapters.select("chapter_id").join(feedback.select("chapter_id").distinct(), "chapter_id", "left_anti").orderBy("chapter_id").limit(k).collect()
-    if unviewed:
-        never_viewed = F.explode(F.array(*[F.lit(r.chapter_id) for r in unviewed]))
-        candidates = candidates.unionByName(seen.select("user_index", never_viewed.alias("chapter_id"), F.lit(0.0).alias("score")))
-    unseen = candidates.join(indexed.select("user_index", "chapter_id"), ["user_index", "chapter_id"], "left_anti")
+    factors = model.itemFactors.select(F.col("id").alias("chapter_id"), "features")
+    unviewed = chapters.select("chapter_id").distinct().join(factors, "chapter_id", "left_anti").orderBy("chapter_id").limit(k)
+    no_preference = F.array_repeat(F.lit(0.0).cast("float"), ALS_RANK)
+    items = global_index(factors.unionByName(unviewed.withColumn("features", no_preference)), "chapter_id")
+    seen = indexed.groupBy("user_index").agg(F.collect_list("chapter_id").alias("seen"))
+    users_seen = model.userFactors.withColumnRenamed("id", "user_index").join(seen, "user_index")
+    unseen = None
+    for start in range(0, items.count(), ITEM_BLOCK):
+        block = items.where(F.col("index").between(start, start + ITEM_BLOCK - 1)).orderBy("index").toPandas()
+        best = users_seen.mapInPandas(_best_unseen(block, k), "user_index int, chapter_id int, score double")
+        unseen = best if unseen is None else unseen.unionByName(best)
     ranked = top_k_per_group(unseen, ["user_index"], [F.desc("score"), F.asc("chapter_id")], k)
     return ranked.join(users, "user_index").select(
         "user_id", F.col("rank").cast("int"), F.col("chapter_id").cast("int"), "score"
