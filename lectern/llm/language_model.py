@@ -6,10 +6,11 @@ the three depend on how often the word before it occurs; they are learned by
 expectation-maximisation on documents kept out of the estimates.  The estimates
 are then made anew from all training documents.
 
-Every word and every pair of neighbours is counted.  Most of them occur once in the
-whole collection, and their counts follow from the text that holds them.
-The most used ones are looked up where the documents are read, which leaves one row
-of sums per text; only the tokens in between are shuffled to meet their counts.
+Every word and every pair of neighbours is counted.  Texts are cut into slices of
+words once, and these are kept.  Each slice asks for the counts of its distinct words
+and pairs: it sends them, sorted and packed, to the shards of the collection's count
+table that hold them, and gets the counts back in the same order.  So no token is
+shuffled by itself, and no task holds more than one slice or one shard.
 """
 
 from __future__ import annotations
@@ -31,16 +32,10 @@ from lectern.workspace import run_folder
 END = "\n"
 BUCKETS = 40
 ROUNDS = 10
-# Most words, and most pairs, whose counts every task holds.
-FREQUENT_WORDS = 1 << 21
-FREQUENT_PAIRS = 1 << 20
-FILTER_BITS = 26
-# Text counted and text looked up at a time; a look-up holds more numbers per token.
-COUNT_BYTES, LOOK_UP_BYTES = 16 << 20, 3 << 20
-# Marks of counts that follow from the text itself, and of those to be looked up in the table.
-ONCE, ELSEWHERE = -2, -1
-TOKEN_COLUMNS = ["doc_id", "text_hash", "once", "word", "context", "pair", "word_n", "context_n", "pair_n", "sums"]
-SUMS = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+# Text in a slice, and about how many words and pairs slices send to a shard.
+SLICE_BYTES, SHARD_KEYS = 3 << 20, 1 << 20
+# What documents are for: scored only, learning the weights, making the estimates.
+SCORED, WEIGHING, FITTING = 0, 1, 2
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -77,52 +72,100 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return (words * np.uint64(0x9E3779B97F4A7C15) + np.roll(words, 1)).view(np.int64)
 
 
-def _look_up(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Places of ``hashes`` in the sorted ``known``; -1 for others."""
-    if not len(known):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where(known[at] == hashes, at, -1)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each word and each pair by part of the collection."""
-    for batch in _slices(batches, COUNT_BYTES):
-        hashes, tokens, starts = split_words(batch.column("text"))
-        pairs, part = pair_hashes(hashes[tokens]), np.repeat(batch.column("part").to_numpy(), np.diff(starts))
-        for p in np.unique(part):
-            n = np.bincount(tokens[part == p], minlength=len(hashes))
-            for is_pair, found, uses in ((False, hashes[n > 0], n[n > 0]), (True, *np.unique(pairs[part == p], return_counts=True))):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), is_pair)), pa.array(found), pa.array(np.full(len(found), p, np.int32)), pa.array(uses)], ["pair", "hash", "part", "n"])
-
-
-class Known:
-    """Counts ``n`` of the most used words or pairs, and a filter for the others used more than once."""
-
-    def __init__(self, counts: DataFrame, n: str, most: int):
-        step = F.floor(F.log2("uses") * 8)
-        repeated = counts.where("uses > 1")
-        by_use = repeated.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()  # 512 rows at most
-        fitting = by_use[by_use["count"].cumsum() <= most]
-        least = int(fitting.step.min()) if len(fitting) else 1 << 10
-        table = repeated.where(step >= least).select("hash", F.expr(n).alias("n")).toArrow().sort_by("hash")
-        self.hashes, self.n = table.column("hash").to_numpy(), table.column("n").to_numpy()
-        self.complete = len(fitting) == len(by_use)
-        self.marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        if not self.complete:
-            place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-            marks = repeated.where(step < least).groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-            self.marks[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The count of each hash, or ONCE or ELSEWHERE."""
-        place = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-        marked = (self.marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)
-        found = np.where(marked > 0, ELSEWHERE, ONCE)
-        at = _look_up(hashes, self.hashes)
-        found[at >= 0] = self.n[at[at >= 0]]
-        return found
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in little space, if many of them are small."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = packed.as_buffer()
+    count = int.from_bytes(data[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view(np.int64).ravel()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice: its documents, the hashes of its words, and its tokens as numbers of these."""
+    for batch in _slices(batches, SLICE_BYTES):
+        words, tokens, starts = split_words(batch.column("text"))
+        part = np.repeat(batch.column("part").to_numpy(), np.diff(starts))
+        whole = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "part")]
+        packed = [pa.array([_pack(np.asarray(x, np.int64))], pa.binary()) for x in (starts, words, tokens)]
+        uses = [pa.array([int((part == p).sum())], pa.int64()) for p in (WEIGHING, FITTING)]
+        yield pa.RecordBatch.from_arrays([*whole, *packed, *uses], ["doc_id", "part", "starts", "words", "tokens", "held", "fit"])
+
+
+class Slice:
+    """The tokens of some documents, and the keys of their words and pairs in the count table."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.doc_id = row["doc_id"].values
+        self.starts, self.words, self.tokens = (_unpack(row[c]) for c in ("starts", "words", "tokens"))
+        self.doc = np.repeat(np.arange(len(self.doc_id)), np.diff(self.starts))
+        self.part = row["part"].values.to_numpy()[self.doc]
+        # Words have even keys, pairs odd ones.
+        pairs, self.pair = np.unique(pair_hashes(self.words[self.tokens]) | 1, return_inverse=True)
+        keys = np.concatenate([self.words & ~1, pairs]).view(np.uint64)
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def uses(self, part: int) -> np.ndarray:
+        """How often documents of this part use each key."""
+        chosen, words = self.part == part, len(self.words)
+        uses = [np.bincount(self.tokens[chosen], minlength=words), np.bincount(self.pair[chosen], minlength=len(self.keys) - words)]
+        return np.concatenate(uses)[self.order]
+
+    def look_up(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of each token's context, pair and word, given the counts of the keys."""
+        found = np.empty_like(counts)
+        found[self.order] = counts
+        word = found[self.tokens]
+        return np.roll(word, 1), found[len(self.words) + self.pair], word
+
+
+def _rows(table: pa.RecordBatch | pa.Table) -> Iterator[dict[str, pa.Scalar]]:
+    for i in range(table.num_rows):
+        yield {name: table.column(name)[i] for name in table.column_names}
+
+
+def _ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each slice's keys and their uses in it, by shard of the count table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in _rows(batch)):
+            part = Slice(row)
+            held, fit = part.uses(WEIGHING), part.uses(FITTING)
+            shard = ((part.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+            # Steps between sorted keys are smaller than the keys.
+            keys = [_pack(np.diff(part.keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+            uses = [_pack(np.concatenate([held[a:b], fit[a:b]])) for a, b in zip(cuts, cuts[1:])]
+            columns = [pa.array(shard[cuts[:-1]]), pa.array([row["slice"].as_py()] * len(keys), pa.int64()), pa.array(keys, pa.binary()), pa.array(uses, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "slice", "keys", "uses"])
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each slice, the uses of its keys in all slices; the first row also counts the shard's distinct words."""
+    keys = [np.cumsum(_unpack(k).view(np.uint64), dtype=np.uint64) for k in asked.column("keys")]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    uses = [_unpack(u).reshape(2, -1) for u in asked.column("uses")]
+    held, fit = (np.bincount(place, weights=np.concatenate([u[i] for u in uses]), minlength=len(distinct)).astype(np.int64) for i in (0, 1))
+    is_word = distinct & np.uint64(1) == 0
+    first = np.arange(asked.num_rows) == 0
+    counts = [_pack(np.concatenate([held[at], fit[at]])) for at in np.split(place, ends)]
+    words = [pa.array(first * int((is_word & (n > 0)).sum())) for n in (fit, fit + held)]
+    return pa.table([asked.column("shard"), asked.column("slice"), pa.array(counts, pa.binary()), *words], ["shard", "slice", "counts", "fit_words", "words"])
+
+
+def _with_counts(slices: pa.Table, answers: pa.Table) -> tuple[Slice, np.ndarray, np.ndarray]:
+    """A slice with the uses of its keys in weighing and in fitting documents."""
+    counts = [_unpack(c).reshape(2, -1) for c in answers.sort_by("shard").column("counts")]
+    held, fit = np.concatenate(counts, axis=1)
+    return Slice(next(_rows(slices))), held, fit
 
 
 class Mixture:
@@ -175,102 +218,61 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 1, F.lit(False))
 
 
-def _look_up_tokens(words: Known, pairs: Known, model: Mixture | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row with its counts for each token.
+def _weighing_cells(slices: pa.Table, answers: pa.Table) -> pa.Table:
+    """How many weighing tokens have the same three counts in fitting documents."""
+    part, _, fit = _with_counts(slices, answers)
+    counts = pd.DataFrame(dict(zip(("context_n", "pair_n", "word_n"), (n[part.part == WEIGHING] for n in part.look_up(fit)))))
+    return pa.Table.from_pandas(counts.groupby(list(counts.columns)).size().reset_index(name="n"), preserve_index=False)
 
-    With a model, tokens whose counts are known are added up instead, in one
-    row per text.  ``once`` is the count of what only this text holds.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, LOOK_UP_BYTES):
-            hashes, tokens, starts = split_words(batch.column("text"))
-            row = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            once = batch.column("once").to_numpy()
-            word, pair = hashes[tokens], pair_hashes(hashes[tokens])
-            word_n, pair_n = words.find(hashes)[tokens], pairs.find(pair)
-            context_n = np.roll(word_n, 1)
-            for n in (word_n, context_n, pair_n):
-                np.copyto(n, once[row], where=n == ONCE)
-            near = (np.minimum(np.minimum(word_n, context_n), pair_n) != ELSEWHERE) & (model is not None)
-            rare = np.flatnonzero(~near)
-            # Keys that need no look-up are spread like the pairs.
-            keys = [np.where(n == ELSEWHERE, key, pair)[rare] for n, key in ((word_n, word), (context_n, np.roll(word, 1)), (pair_n, pair))]
-            columns = [batch.column(c).take(pa.array(row[rare])) for c in ("doc_id", "text_hash", "once")] + [pa.array(x) for x in (*keys, word_n[rare], context_n[rare], pair_n[rare])]
-            if model is not None:
-
-                def total(values: np.ndarray | None) -> np.ndarray:
-                    return np.bincount(row[near], weights=values, minlength=batch.num_rows)
-
-                sums = [total(None), total(word_n[near] > 0).astype(np.int64), total(model.base(word_n[near])), total(model.score(context_n[near], pair_n[near], word_n[near]))]
-                sums = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "n_known", "base_score", "score"])
-                own = [batch.column(c) for c in ("doc_id", "text_hash", "once")] + [batch.column("text_hash")] * 3 + [pa.array(np.zeros(batch.num_rows, np.int64))] * 3
-                yield pa.RecordBatch.from_arrays([*own, sums], TOKEN_COLUMNS)
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rare), SUMS)], TOKEN_COLUMNS)
 
-    return run
+def _scores(model: Mixture) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """One row of sums per document."""
 
+    def run(slices: pa.Table, answers: pa.Table) -> pa.Table:
+        part, held, fit = _with_counts(slices, answers)
+        context_n, pair_n, word_n = part.look_up(held + fit)
+        known, base, score = (np.bincount(part.doc, weights=x, minlength=len(part.doc_id)) for x in (word_n > 0, model.base(word_n), model.score(context_n, pair_n, word_n)))
+        columns = [part.doc_id, pa.array(np.diff(part.starts)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-def token_counts(texts: DataFrame, counts: DataFrame, n: str, frequent: tuple[int, int], model: Mixture | None = None) -> DataFrame:
-    """The tokens of ``texts`` (doc_id, text_hash, once, text) with the counts ``n`` of their words and pairs."""
-    tables = {False: counts.where("not pair"), True: counts.where("pair and uses > 1")}
-    words, pairs = Known(tables[False], n, frequent[0]), Known(tables[True], n, frequent[1])
-    ids = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {ids}, text_hash long, once long, word long, context long, pair long, word_n long, context_n long, pair_n long, sums struct<n_tokens: long, n_known: long, base_score: double, score: double>"
-    rows = texts.mapInArrow(_look_up_tokens(words, pairs, model), schema)
-    for key, known in (("word", words), ("context", words), ("pair", pairs)):
-        if not known.complete:
-            table = tables[key == "pair"].where("uses > 1").select(F.col("hash").alias(key), F.expr(n).alias("found"))
-            count = F.when(F.col(f"{key}_n") == ELSEWHERE, F.coalesce("found", "once")).otherwise(F.col(f"{key}_n"))
-            rows = rows.join(table, key, "left").withColumn(f"{key}_n", count).drop("found")
-        rows = rows.drop(key)
-    return rows
+    return run
 
 
-def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None, frequent: tuple[int, int] = (FREQUENT_WORDS, FREQUENT_PAIRS)) -> DataFrame:
+def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None, frequent: tuple[int, int] | None = None) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Documents that ``held_out`` chooses are scored only, all others also train
     the model.  NULL and empty texts consist of their end alone.  Repeated
     rows train and are scored as often as they occur.  Words and pairs are
-    told apart by 64-bit hashes.  ``frequent`` bounds the words and the pairs
-    whose counts every task holds; it doesn't change the scores.
+    told apart by 63-bit hashes.  ``frequent`` has no effect and is accepted for
+    earlier callers: it bounded a table of frequent words that tasks no longer hold.
     """
     folder = folder or run_folder(docs.sparkSession, "score_texts")
     whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
     # A tenth of the training documents is kept from the estimates to learn the weights.
-    part = F.when(held_out(F.col("doc_id")), 0).when(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(10)) == 0, 1).otherwise(2)
-    uses = keyed.select("text", part.alias("part")).mapInArrow(_count, "pair boolean, hash long, part int, n long")
-    by_part = [F.sum(F.when(F.col("part") == p, F.col("n")).otherwise(0)).alias(name) for p, name in ((2, "fit"), (1, "held"))]
-    counts = uses.groupBy("pair", "hash").agg(F.sum("n").alias("uses"), *by_part).where("not pair or uses > 1")
-    counts = write_and_reload(counts, f"{folder}/counts")
-    fit, fit_words, tokens, words = counts.where("not pair").selectExpr("coalesce(sum(fit), 0)", "count_if(fit > 0)", "coalesce(sum(fit + held), 0)", "count_if(fit + held > 0)").first()
-
-    weighing = keyed.where(part == 1).withColumn("once", F.lit(0).cast("long"))
-    cells = token_counts(weighing, counts, "fit", frequent).groupBy("context_n", "pair_n", "word_n").agg(F.count("*").alias("n"))
-    model = Mixture(tokens, words)
+    weighing = F.pmod(F.xxhash64(F.col(doc_id), F.xxhash64(whole)), F.lit(10)) == 0
+    part = F.when(held_out(F.col(doc_id)), SCORED).when(weighing, WEIGHING).otherwise(FITTING)
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), part.alias("part"), whole.alias("text"))
+    ids = keyed.schema["doc_id"].dataType.simpleString()
+    slices = keyed.mapInArrow(_cut, f"doc_id array<{ids}>, part array<int>, starts binary, words binary, tokens binary, held long, fit long")
+    slices = write_and_reload(slices.withColumn("slice", F.monotonically_increasing_id()), f"{folder}/slices")
+    held, fit = slices.selectExpr("coalesce(sum(held), 0)", "coalesce(sum(fit), 0)").first()
+
+    asked = slices.mapInArrow(_ask(1 + (held + fit) // SHARD_KEYS), "shard long, slice long, keys binary, uses binary")
+    answers = asked.groupBy("shard").applyInArrow(_answer, "shard long, slice long, counts binary, fit_words long, words long")
+    answers = write_and_reload(answers, f"{folder}/counts")
+    fit_words, words = answers.selectExpr("coalesce(sum(fit_words), 0)", "coalesce(sum(words), 0)").first()
+
+    def each_slice(of: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return of.groupBy("slice").cogroup(answers.select("slice", "shard", "counts").groupBy("slice")).applyInArrow(run, schema)
+
+    cells = each_slice(slices, _weighing_cells, "context_n long, pair_n long, word_n long, n long")
+    cells = cells.groupBy("context_n", "pair_n", "word_n").agg(F.sum("n").alias("n"))
+    model = Mixture(held + fit, words)
     model.weights = learn_weights(Mixture(fit, fit_words), write_and_reload(cells, f"{folder}/held"))
-
-    once = F.when(held_out(F.col("doc_id")), 0).otherwise(1).cast("long")
-    rows = token_counts(keyed.withColumn("once", once), counts, "fit + held", frequent, model)
-    score = F.pandas_udf(lambda c, p, w: pd.Series(model.score(c.to_numpy(), p.to_numpy(), w.to_numpy())), "double")
-    base = F.log10((F.col("word_n") + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-    of_token = {"n_tokens": F.lit(1), "n_known": (F.col("word_n") > 0).cast("int"), "base_score": base, "score": F.col("token_score")}
-    added = [F.sum(F.when(F.col("sums").isNull(), value).otherwise(F.col("sums")[name])).alias(name) for name, value in of_token.items()]
-    scored = rows.withColumn("token_score", score("context_n", "pair_n", "word_n"))
-    totals = scored.groupBy("doc_id", "text_hash").agg(F.count("sums").alias("copies"), *added)
-    each = totals.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    per_copy = {name: F.col(name) / F.col("copies") for name in of_token}
-    return each.select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
-        per_copy["n_tokens"].cast("long").alias("n_tokens"),
-        per_copy["n_known"].cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        per_copy["base_score"].alias("base_score"),
-        per_copy["score"].alias("score"),
-    )
+    scored = each_slice(slices, _scores(model), f"doc_id {ids}, n_tokens long, n_known long, base_score double, score double")
+    train_tokens = F.lit(held + fit).cast("long").alias("train_tokens")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

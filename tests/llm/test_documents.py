@@ -314,6 +314,12 @@ def test_language_model_learns_from_direct_neighbours(spark):
     assert all((r.n_tokens, r.n_known) == (few[i].n_tokens, few[i].n_known) and r.score == pytest.approx(few[i].score) for i, r in scores.items())
 
 
+def test_language_model_joins_no_single_tokens(spark, tiny, capsys):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    language_model.score_texts(docs, frequent=(50, 50)).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_empty_tables(spark, odd_rows):
     none, items = odd_rows.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.drop_near_duplicates(none).isEmpty() and packing.pack_documents(none).isEmpty()
