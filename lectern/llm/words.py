@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.functions.text import let as let
+
 # Everything in ASCII that is neither a letter nor a digit separates words;
 # all other characters belong to words.
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,15 +31,6 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ASCII_SPACE), "")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and use it in ``body``, also inside lambdas there.
-
-    A lambda that refers to a computed array directly evaluates it again for
-    each element; bound as a lambda argument it is evaluated once per row.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or it with underscores added until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lectern.functions.text import let
 from lectern.operators.relational import small_side
 from lectern.sources.tables import is_file, path_exists, write_and_reload
 from lectern.streaming.changes import newest, read_changes, write_changes
@@ -67,11 +68,14 @@ def _xml_payload(text: Column) -> Column:
     """The payload in one whole <view> element; NULL for other texts, with NULL fields for bad ones."""
     strings = T.StructType([T.StructField(f.name, T.StringType()) for f in PAYLOAD_SCHEMA])
     whole = text.rlike(r"^\s*<view>") & text.rlike(r"</view>\s*\z") & (F.size(F.split(text, "</view>")) == 2)
-    read = F.from_xml(F.when(whole, text), strings.simpleString())
-    fields = [F.trim(read[f.name]) if f.name == "viewed_at" else F.when(read[f.name].rlike(r"^\s*-?\d+\s*$"), F.trim(read[f.name])).try_cast(f.dataType) for f in PAYLOAD_SCHEMA]
-    # A number of seconds that isn't one spoils the payload, a missing one doesn't.
-    good = whole & (read["seconds"].isNull() | fields[4].isNotNull())
-    return F.when(good, F.struct(*[value.alias(f.name) for value, f in zip(fields, PAYLOAD_SCHEMA)]))
+
+    def typed(read: Column) -> Column:
+        fields = [F.trim(read[f.name]) if f.name == "viewed_at" else F.when(read[f.name].rlike(r"^\s*-?\d+\s*$"), F.trim(read[f.name])).try_cast(f.dataType) for f in PAYLOAD_SCHEMA]
+        # A number of seconds that isn't one spoils the payload, a missing one doesn't.
+        good = read["seconds"].isNull() | fields[4].isNotNull()
+        return F.when(good, F.struct(*[value.alias(f.name) for value, f in zip(fields, PAYLOAD_SCHEMA)]))
+
+    return F.when(whole, let(F.from_xml(text, strings.simpleString()), typed))
 
 
 def decode(messages: DataFrame, xml: bool = False) -> DataFrame:
@@ -86,33 +90,32 @@ def decode(messages: DataFrame, xml: bool = False) -> DataFrame:
     # JSON object exactly when the array has two elements.
     framed = F.concat(F.lit("["), text, F.lit(', {"event_id": -1}]'))
     elements = F.from_json(framed, T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = text.rlike(r"^\s*\{") & (F.size(elements) == 2)
-    payload, is_xml = F.when(whole, F.get(elements, 0)), text.rlike(r"^\s*<")
+    payload = F.when(text.rlike(r"^\s*\{"), let(elements, lambda e: F.when(F.size(e) == 2, F.get(e, 0))))
+    is_xml = text.rlike(r"^\s*<")
     if xml:
         payload = F.when(is_xml, _xml_payload(text)).otherwise(payload)
-    with_payload = messages.withColumns({"__text": text, "__p": payload})
-    p = F.col("__p")
-    viewed_at = _utc_wall_clock(p["viewed_at"])
-    raw_seconds = F.get_json_object(F.col("__text"), "$.seconds")
-    reason = (
-        F.when(F.col("value").isNull(), "missing value")
-        .when(~F.is_valid_utf8(F.col("__text")), "not UTF-8")
-        .when(p.isNull(), "not one XML document or JSON object" if xml else "not one JSON object")
-        .when(p["event_id"].isNull(), "event_id missing or not an integer")
-        .when(p["user_id"].isNull(), "user_id missing or not an integer")
-        .when(p["chapter_id"].isNull(), "chapter_id missing or not an integer")
-        .when(viewed_at.isNull(), "viewed_at missing or not ISO-8601 UTC time")
-        .when(p["seconds"].isNull() & raw_seconds.isNotNull(), "seconds not an integer")
-    )
-    return with_payload.select(
+
+    def checked(p: Column, viewed_at: Column) -> Column:
+        reason = (
+            F.when(F.col("value").isNull(), "missing value")
+            .when(~F.is_valid_utf8(text), "not UTF-8")
+            .when(p.isNull(), "not one XML document or JSON object" if xml else "not one JSON object")
+            .when(p["event_id"].isNull(), "event_id missing or not an integer")
+            .when(p["user_id"].isNull(), "user_id missing or not an integer")
+            .when(p["chapter_id"].isNull(), "chapter_id missing or not an integer")
+            .when(viewed_at.isNull(), "viewed_at missing or not ISO-8601 UTC time")
+            .when(p["seconds"].isNull() & F.get_json_object(text, "$.seconds").isNotNull(), "seconds not an integer")
+        )
+        return F.struct(p["event_id"].alias("event_id"), p["user_id"].alias("user_id"), p["chapter_id"].alias("chapter_id"), viewed_at.alias("viewed_at"), p["seconds"].alias("seconds"), reason.alias("reason"))
+
+    # Bound by let, the payload is parsed once however many conditions a later filter puts on it.
+    event = let(payload, lambda p: let(_utc_wall_clock(p["viewed_at"]), lambda at: checked(p, at)))
+    decoded = messages.withColumn("__event", event)
+    return decoded.select(
         *messages.columns,
-        p["event_id"].alias("event_id"),
-        p["user_id"].alias("user_id"),
-        p["chapter_id"].alias("chapter_id"),
-        viewed_at.alias("viewed_at"),
-        p["seconds"].alias("seconds"),
+        *[F.col("__event")[name].alias(name) for name in EVENT_COLUMNS],
         *([F.when(is_xml, "xml").otherwise("json").alias("format")] if xml else []),
-        reason.alias("reason"),
+        F.col("__event")["reason"].alias("reason"),
     )
 
 

@@ -276,3 +276,10 @@ def test_decode_xml_payloads(spark):
     rows = topic.decode(spark.createDataFrame([(v.encode(),) for v in values], "value binary"), xml=True).collect()
     assert [(r.event_id, r.user_id, r.chapter_id, r.seconds, r.format, r.reason) for r in rows[:2]] == [(1, 2, 3, None, "xml", None), (1, 2, 3, 4, "xml", None)]
     assert all(r.reason for r in rows[2:])
+
+
+def test_filter_on_good_events_parses_each_payload_at_most_twice(spark, tiny, capsys):
+    from lectern.streaming.topic import decode, good_events
+
+    good_events(decode(spark.read.parquet(f"{tiny}/view_messages.parquet"), xml=True)).explain()
+    assert 1 <= capsys.readouterr().out.count("from_xml(") <= 2
