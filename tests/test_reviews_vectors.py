@@ -46,6 +46,21 @@ def test_sentiment_recorded_example(spark):
     assert out[3].neg > 0 and out[3].pos == 0
 
 
+def test_document_vectors_send_no_vector_per_token(spark, monkeypatch):
+    monkeypatch.setattr(vc, "SLICE_SIZE", 1500)  # several slices
+    monkeypatch.setattr(vc, "TOKENS_AT_ONCE", 2)
+    one, two = [1.0] * vc.VECTOR_SIZE, [4.0] * vc.VECTOR_SIZE
+    vecs = spark.createDataFrame([("a", one), ("b", two), ("c", [9.0])], "word string, vector array<float>")
+    texts = [(1, "a b b a a"), (2, "c d"), (3, "b c"), (4, None), (5, "12"), (None, "a"), (2**60 + 1, "b"), (7, "a"), (7, "b d")]
+    means = vc.document_vectors(spark.createDataFrame(texts, "id bigint, text string"), "id", "text", vecs)
+    found = {r.id: r.vector for r in means.collect()}
+    assert {k: v[0] for k, v in found.items()} == pytest.approx({1: 2.2, 2: 0.0, 3: 2.0, None: 1.0, 2**60 + 1: 4.0, 7: 5 / 3})
+    assert all(len(v) == vc.VECTOR_SIZE and len(set(v)) == 1 for v in found.values())
+    # Vectors meet words that are distinct within a slice; the means are not put together from rows of single tokens.
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroups" in plan and "aggregate_metrics" not in plan.lower()
+
+
 def test_global_index_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select(F.format_string("w%05d", (F.col("id") * 7919) % 5000).alias("word")).repartition(13)
     rows = global_index(df, "word", "i").collect()
