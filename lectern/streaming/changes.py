@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHOLE_EVERY = 50
@@ -58,6 +58,7 @@ def write_changes(changes: DataFrame, folder: str, batch_id: int, schema: str, m
     rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def read_changes(spark: SparkSession, folder: str, schema: str, merge: Merge) -> DataFrame:
-    """The table as it is after the last complete batch."""
-    return merge(_versions(spark, folder, schema, None))
+def read_changes(spark: SparkSession, folder: str, schema: str, merge: Merge, before: int | None = None, where: Column | None = None) -> DataFrame:
+    """The table as it is after the last complete batch, or the last one ``before`` a batch; ``where`` chooses versions of rows."""
+    versions = _versions(spark, folder, schema, before)
+    return merge(versions if where is None else versions.where(where))

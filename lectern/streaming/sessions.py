@@ -1,85 +1,62 @@
 """Sittings of each viewer, kept up to date from the view topic.
 
 A session is a longest run of one viewer's events, each at most half an hour after
-the one before.  Redelivered events are dropped by a keyed state of recent event ids.
-A second keyed state holds every viewer's recent sessions, as totals rather than
-events, so a viewer with any number of events needs little of it.  A
-late event joins its session and may merge two; sessions too old for that leave
-the state.  Both states live in the stream's checkpoint, so a restarted stream
-goes on where it stopped.
+the one before.  Redelivered events are dropped by a keyed state of recent event ids,
+which lives in the stream's checkpoint, so a restarted stream goes on where it stopped.
 
-Each batch writes the sessions that changed.  A session that was merged into an
-earlier one is written with no views, which takes it out of the table.
+Each batch joins its events to the sessions that earlier batches stored, and writes
+those that changed.  A late event joins its session and may merge two.  A session
+that was merged into an earlier one is written with no views, which takes it out of
+the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lectern.streaming.changes import newest, read_changes, write_changes
 from lectern.streaming.topic import decode, good_events
 
 GAP_MINUTES = 30
-# How much later than they happened events may arrive.
-LATEST_DAYS = 5
-SESSION_SCHEMA = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, views bigint, chapters bigint, watch_seconds bigint"
-LATEST_VERSION = newest(["user_id", "session_start"])
-
-_CHANGED = "user_id long, start long, end long, views long, chapters long, seconds long"
-# Recent sessions of a viewer, by start: times in milliseconds, totals, and the chapters seen.
-_STATE = "start array<long>, end array<long>, views array<long>, seconds array<long>, chapters array<array<int>>"
 GAP = GAP_MINUTES * 60_000
-LATEST = LATEST_DAYS * 86_400_000
-
-
-def merge_sessions(known: list[tuple], events: list[tuple]) -> list[tuple]:
-    """Sessions (start, end, views, seconds, chapters) of the known ones and the events of the same form, by start."""
-    merged: list[list] = []
-    for start, end, views, seconds, chapters in sorted([*known, *events], key=lambda s: s[0]):
-        if merged and start - merged[-1][1] <= GAP:
-            last = merged[-1]
-            last[1], last[2], last[3] = max(last[1], end), last[2] + views, last[3] + seconds
-            last[4] |= chapters
-        else:
-            merged.append([start, end, views, seconds, set(chapters)])
-    return [tuple(m) for m in merged]
+# Stored sessions: times in milliseconds, totals, and the chapters seen.
+STORED_SCHEMA = "user_id bigint, start bigint, end bigint, views bigint, seconds bigint, chapters array<bigint>"
+LATEST_VERSION = newest(["user_id", "start"])
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    stored = [(*totals, set(chapters)) for *totals, chapters in zip(*state.get)] if state.exists else []
-    known = stored
-    for batch in batches:
-        rows = zip(batch["viewed"].tolist(), batch.seconds.tolist(), batch.chapter_id.tolist())
-        known = merge_sessions(known, [(at, at, 1, seconds, {chapter}) for at, seconds, chapter in rows])
-    before = {s[0]: s for s in stored}
-    changed = [(key[0], s[0], s[1], s[2], len(s[4]), s[3]) for s in known if before.get(s[0]) != s]
-    gone = [(key[0], start, start, 0, 0, 0) for start in before.keys() - {s[0] for s in known}]
-    # An event that may still come happened after the watermark, less the time that it may be late.
-    oldest = state.getCurrentWatermarkMs() - LATEST - GAP
-    recent = [s for s in known if s[1] >= oldest]
-    if recent:
-        state.update(tuple([*column] for column in zip(*[(*s[:4], sorted(s[4])) for s in recent])))
-        state.setTimeoutTimestamp(max(recent[-1][1] + LATEST + GAP, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame([*changed, *gone], columns=["user_id", "start", "end", "views", "chapters", "seconds"])
-
-
-def session_changes(messages: DataFrame) -> DataFrame:
-    """A stream of changed sessions from a stream of topic messages, whose times of arrival drive the watermark."""
+def new_events(messages: DataFrame) -> DataFrame:
+    """Each good event of a stream of topic messages once, as a session of its own; times of arrival drive the watermark."""
     events = good_events(decode(messages)).withColumn("arrived", F.col("timestamp").cast("timestamp")).withWatermark("arrived", "1 day")
     once = events.dropDuplicatesWithinWatermark(["event_id"])
     at = F.unix_millis(F.col("viewed_at").cast("timestamp"))
-    rows = once.select("user_id", "chapter_id", F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"), at.alias("viewed"), "arrived")
-    return rows.groupBy("user_id").applyInPandasWithState(_update, _CHANGED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    seconds, chapters = F.coalesce("seconds", F.lit(0)).cast("bigint"), F.array(F.col("chapter_id").cast("bigint"))
+    return once.select("user_id", at.alias("start"), at.alias("end"), F.lit(1).cast("bigint").alias("views"), seconds.alias("seconds"), chapters.alias("chapters"))
+
+
+def changed_sessions(known: DataFrame, events: DataFrame) -> DataFrame:
+    """Sessions that ``events`` make or change, and with no views the known ones that are merged into an earlier one."""
+    rows = known.withColumn("stored", F.lit(True)).unionByName(events.withColumn("stored", F.lit(False)))
+    by_start = Window.partitionBy("user_id").orderBy("start")
+    last_end = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") - last_end > GAP, F.lit(True)).cast("int")
+    numbered = rows.withColumn("begins", begins).withColumn("session", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("user_id", "session").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("views").alias("views"),
+        F.sum("seconds").alias("seconds"),
+        F.array_distinct(F.flatten(F.collect_list("chapters"))).alias("chapters"),
+        F.collect_list(F.when(F.col("stored"), F.struct("start", "end"))).alias("old"),
+        F.every("stored").alias("same"),
+    )
+    none = F.lit(0).cast("bigint")
+    gone = F.transform(
+        F.filter("old", lambda s: s["start"] != F.col("start")),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), none.alias("views"), none.alias("seconds"), F.array().cast("array<bigint>").alias("chapters")),
+    )
+    whole = F.array(F.struct("start", "end", "views", "seconds", "chapters"))
+    return merged.where(~F.col("same")).select("user_id", F.inline(F.concat(whole, gone)))
 
 
 def run_sessions(messages: DataFrame, out_dir: str) -> DataFrame:
@@ -90,10 +67,21 @@ def run_sessions(messages: DataFrame, out_dir: str) -> DataFrame:
     folder, spark = f"{out_dir}/sessions", messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        start, end = (F.timestamp_millis(c).cast("timestamp_ntz") for c in ("start", "end"))
-        rows = batch.select("user_id", start.alias("session_start"), end.alias("session_end"), "views", "chapters", F.col("seconds").alias("watch_seconds"))
-        write_changes(rows, folder, batch_id, SESSION_SCHEMA, LATEST_VERSION)
-
-    query = session_changes(messages).writeStream.outputMode("append").foreachBatch(write)
+        events = batch.persist()
+        try:
+            first = events.agg(F.min("start")).first()[0]
+            # A session's last version ends last, so this leaves out no newer version of a row that it keeps.
+            near = F.col("end") >= F.lit(first).cast("bigint") - GAP
+            earlier = read_changes(batch.sparkSession, folder, STORED_SCHEMA, LATEST_VERSION, before=batch_id, where=near)
+            known = earlier.where("views > 0").join(events.select("user_id").distinct(), "user_id", "left_semi")
+            write_changes(changed_sessions(known, events), folder, batch_id, STORED_SCHEMA, LATEST_VERSION)
+        finally:
+            events.unpersist()
+
+    query = new_events(messages).writeStream.outputMode("append").foreachBatch(write)
     query.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return read_changes(spark, folder, SESSION_SCHEMA, LATEST_VERSION).where("views > 0")
+    start, end = (F.timestamp_millis(c).cast("timestamp_ntz") for c in ("start", "end"))
+    sessions = read_changes(spark, folder, STORED_SCHEMA, LATEST_VERSION).where("views > 0")
+    return sessions.select(
+        "user_id", start.alias("session_start"), end.alias("session_end"), "views", F.size("chapters").cast("bigint").alias("chapters"), F.col("seconds").alias("watch_seconds")
+    )

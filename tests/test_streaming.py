@@ -257,6 +257,17 @@ def test_sessions_survive_restart_late_events_and_replay(spark, scratch):
     assert table() == joined
 
 
+def test_changed_sessions_need_no_work_per_viewer_in_python(spark):
+    from lectern.streaming.sessions import GAP, STORED_SCHEMA, changed_sessions
+
+    known = spark.createDataFrame([(1, 0, 10, 2, 5, [1, 2]), (1, 2 * GAP, 2 * GAP + 5, 1, 5, [2]), (2, 0, 0, 1, 1, [1])], STORED_SCHEMA)
+    events = spark.createDataFrame([(1, GAP + 10, GAP + 10, 1, 3, [3]), (2, GAP + 1, GAP + 1, 1, 4, [1])], STORED_SCHEMA)
+    changed = changed_sessions(known, events)
+    found = sorted((*r[:5], sorted(r.chapters)) for r in changed.collect())
+    assert found == [(1, 0, 2 * GAP + 5, 4, 13, [1, 2, 3]), (1, 2 * GAP, 2 * GAP + 5, 0, 0, []), (2, GAP + 1, GAP + 1, 1, 4, [1])]
+    assert "Pandas" not in changed._jdf.queryExecution().toString()
+
+
 def test_decode_xml_payloads(spark):
     # Made-up payloads; all but the first two are broken.
     rest = "<chapter_id>3</chapter_id><viewed_at>2024-01-01T00:00:00Z</viewed_at>"
