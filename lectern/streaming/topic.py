mixed_topic_ingest: read and decode each message once per batch

Symptom: ingesting 714,022 messages read 6.47 million rows and took 3276 CPU seconds a GB.
Evidence: events and quarantine were two streams that each read and decoded the topic, and the filter on good events decoded every payload a second time; the days and chapters to count again were also read from the new files twice.
Fix: one stream decodes each message once and keeps the result for the batch, which writes both tables from it; the days and chapters are found once. Output folders begun with two streams go on with two.
Effect: at 1 GB of input CPU 1055 -> 861 s, shuffle 1.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.84 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4523 -> 3225 s, shuffle 8.14 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 17.14 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1002 -> 823 s, shuffle 1.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.84 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,11 +1,13 @@
 """The view topic: decoding, quarantine, de-duplicated ingestion and the daily report.
 
-Messages carry a JSON payload per chapter view, or an XML one where that is allowed.  Ingestion runs as two
-Structured Streaming queries over the same source, each with its own
-checkpoint, so both resume exactly where they stopped:
+Messages carry a JSON payload per chapter view, or an XML one where that is allowed.  Ingestion runs as one
+Structured Streaming query that reads and decodes each message once and
+resumes exactly where it stopped:
 
 * quarantine -- every message whose payload cannot be decoded, copied
-  unchanged with a reason, through the exactly-once file sink;
+  unchanged with a reason.  Each batch has its own folder, which a replayed
+  batch rewrites.  Where only the quarantine is wanted, a query of its own
+  writes it through the exactly-once file sink;
 * events -- decoded payloads.  Each micro-batch drops its own repeats and
   those already stored: a redelivery repeats its payload, so it can only
   be in the same month, and only months that the batch touches are read.
@@ -157,12 +159,21 @@ def _new_events(batch: DataFrame, batch_id: int, events_dir: str) -> DataFrame:
     return rows.join(stored.select("event_id"), "event_id", "left_anti")
 
 
-def _write_batch(events_dir: str, report_dir: str):
+def _batch_rows(decoded: DataFrame, quarantine: bool) -> DataFrame:
+    """What a batch keeps of each message: the event of a good one and, for the ``quarantine``, the whole of a bad one."""
+    events = [c for c in (*EVENT_COLUMNS, "format") if c in decoded.columns]
+    messages = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c != "reason"]
+    return decoded.select(*events, *(messages if quarantine else []), "reason")
+
+
+def _write_batch(events_dir: str, report_dir: str, quarantine_dir: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        rows = _new_events(batch, batch_id, events_dir).withColumn("batch", F.lit(batch_id)).persist()
+        rows = _new_events(good_events(batch), batch_id, events_dir).withColumn("batch", F.lit(batch_id)).persist()
         try:
+            if quarantine_dir:
+                bad_messages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
             # A month goes to as many tasks as its files need, each sorted by
             # time so later reads skip row groups outside the days they need.
             spread = F.pmod(F.xxhash64("event_id"), F.lit(1 + rows.count() // EVENTS_PER_FILE))
@@ -185,27 +196,46 @@ def _write_batch(events_dir: str, report_dir: str):
             within = (F.col("viewed_at") >= F.lit(min(days)).cast("timestamp_ntz")) & (F.col("viewed_at") < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz"))
             stored = stored.where(F.col("month").isin(sorted({d.strftime("%Y-%m") for d in days})) & within)
         day = F.to_date("viewed_at").alias("day")
-        touched = small_side(stored.where(F.col("batch") == batch_id).select(day, "chapter_id").distinct())
-        write_changes(daily_activity(stored.withColumn("day", day).join(touched, ["day", "chapter_id"], "left_semi")), report_dir, batch_id, REPORT_SCHEMA, REPORT_MERGE)
+        touched = stored.where(F.col("batch") == batch_id).select(day, "chapter_id").distinct().persist()
+        try:
+            write_changes(daily_activity(stored.withColumn("day", day).join(small_side(touched), ["day", "chapter_id"], "left_semi")), report_dir, batch_id, REPORT_SCHEMA, REPORT_MERGE)
+        finally:
+            touched.unpersist()
 
     return write
 
 
+def _one_query(spark: SparkSession, out_dir: str, outputs: tuple[str, ...]) -> bool:
+    """Whether the events query writes the quarantine too.
+
+    A folder goes on as it was begun, since a quarantine with a query of its
+    own has its own position in the topic.
+    """
+    if path_exists(spark, f"{out_dir}/checkpoints/quarantine"):
+        return False
+    if path_exists(spark, f"{out_dir}/checkpoints/events"):
+        return path_exists(spark, f"{out_dir}/quarantine")
+    return {"quarantine", "events"} <= set(outputs)
+
+
 def run_ingestion(messages: DataFrame, out_dir: str, outputs: tuple[str, ...] = ("quarantine", "events"), xml: bool = False) -> dict[str, str]:
-    """Run the ingestion queries until the source is drained; return the output folders.
+    """Run the ingestion until the source is drained; return the output folders.
 
-    ``outputs`` names the queries to run; the events query also keeps the
+    ``outputs`` names the tables to keep; with the events comes the
     report.  ``xml`` lets messages be XML as well as JSON.  Calling it again with the same ``out_dir`` resumes from the
     checkpoints and processes only new messages.
     """
     decoded = decode(messages, xml)
     folders = {name: f"{out_dir}/{name}" for name in ("quarantine", "events", "report")}
+    together = _one_query(messages.sparkSession, out_dir, outputs)
     running = []
-    if "quarantine" in outputs:
+    if "quarantine" in outputs and not together:
         writer = bad_messages(decoded).writeStream.format("parquet").option("path", folders["quarantine"]).outputMode("append")
         running.append(writer.option("checkpointLocation", f"{out_dir}/checkpoints/quarantine").trigger(availableNow=True).start())
-    if "events" in outputs:
-        writer = good_events(decoded).writeStream.foreachBatch(_write_batch(folders["events"], folders["report"]))
+    if "events" in outputs or together:
+        # Good and bad messages are told apart in the batch: a filter here would decode each payload once more.
+        write = _write_batch(folders["events"], folders["report"], folders["quarantine"] if together else None)
+        writer = _batch_rows(decoded, together).writeStream.foreachBatch(write)
         running.append(writer.option("checkpointLocation", f"{out_dir}/checkpoints/events").trigger(availableNow=True).start())
     for query in running:
         query.awaitTermination()

@@ -294,3 +294,50 @@ def test_filter_on_good_events_parses_each_payload_at_most_twice(spark, tiny, ca
 
     good_events(decode(spark.read.parquet(f"{tiny}/view_messages.parquet"), xml=True)).explain()
     assert 1 <= capsys.readouterr().out.count("from_xml(") <= 2
+
+
+def _messages(spark, folder, numbers):
+    """One more file of made-up messages: for each number a good one, its redelivery, a broken one and one without a value."""
+    at = dt.datetime(2024, 1, 1)
+    rows = []
+    for n in numbers:
+        good = json.dumps({"event_id": n, "user_id": 1, "chapter_id": n % 2, "viewed_at": f"2024-0{1 + n % 3}-01T00:00:00Z"}).encode()
+        rows += [(0, 4 * n + i, at, None if i else b"1", value) for i, value in enumerate([good, good, b"<view>", None])]
+    spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp_ntz, key binary, value binary").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _ingested(spark, out):
+    events = sorted(r.event_id for r in topic.read_events(spark, f"{out}/events").collect())
+    quarantine = topic.read_quarantine(spark, f"{out}/quarantine")
+    assert {(r.key, r.value and bytes(r.value)) for r in quarantine.collect()} == {(None, b"<view>"), (None, None)}
+    return events, sorted(r.offset for r in quarantine.collect())
+
+
+def test_one_query_reads_and_decodes_each_message_once(spark, scratch, capsys):
+    _messages(spark, f"{scratch}/topic", [1, 2])
+    stream = topic.topic_stream(spark, f"{scratch}/topic", files_per_batch=1)
+    topic.run_ingestion(stream, f"{scratch}/out", xml=True)
+    assert os.listdir(f"{scratch}/out/checkpoints") == ["events"]
+    topic._batch_rows(topic.decode(spark.read.parquet(f"{scratch}/topic"), xml=True), True).explain()
+    assert capsys.readouterr().out.count("from_xml(") == 1
+
+    _messages(spark, f"{scratch}/topic", [2, 3])
+    wanted = ([1, 2, 3], [6, 7, 10, 11, 10, 11, 14, 15])
+    topic.run_ingestion(stream, f"{scratch}/out", xml=True)
+    assert _ingested(spark, f"{scratch}/out") == (wanted[0], sorted(wanted[1]))
+    # Replay the last batch: forget its commit and run again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch}/out/checkpoints/events/commits/{name}")
+    topic.run_ingestion(stream, f"{scratch}/out", xml=True)
+    assert _ingested(spark, f"{scratch}/out") == (wanted[0], sorted(wanted[1]))
+
+
+@pytest.mark.parametrize("first", [["events"], ["quarantine"], ["quarantine", "events"]])
+def test_tables_begun_apart_go_on_without_loss(spark, scratch, first):
+    _messages(spark, f"{scratch}/topic", [1, 2])
+    stream = topic.topic_stream(spark, f"{scratch}/topic")
+    for output in first:
+        topic.run_ingestion(stream, f"{scratch}/out", (output,))
+    _messages(spark, f"{scratch}/topic", [3])
+    topic.run_ingestion(stream, f"{scratch}/out")
+    assert _ingested(spark, f"{scratch}/out") == ([1, 2, 3], [6, 7, 10, 11, 14, 15])
