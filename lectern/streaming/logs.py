@@ -7,6 +7,7 @@ names match a glob are read, all as one table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,15 @@ def load_view_logs(spark: SparkSession, folder: str, out_dir: str, glob: str = V
     Writes ``typed`` and ``quarantine`` below ``out_dir`` and returns the
     typed table as written.
     """
-    parsed = parse_view_lines(read_lines(spark, folder, glob))
-    write_table(parsed.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason"), f"{out_dir}/quarantine")
-    return write_and_reload(parsed.where(F.col("reason").isNull()).select("user_id", "chapter_id"), f"{out_dir}/typed")
+    malformed = F.col("reason").isNotNull()
+    line = F.when(malformed, F.col("value")).alias("line")
+    # Each line is read and parsed once for both tables.  The fields wait on disk, so memory doesn't grow with the log.
+    parsed = parse_view_lines(read_lines(spark, folder, glob)).select("user_id", "chapter_id", line, "reason").persist(StorageLevel.DISK_ONLY)
+    try:
+        write_table(parsed.where(malformed).select("line", "reason"), f"{out_dir}/quarantine")
+        return write_and_reload(parsed.where(~malformed).select("user_id", "chapter_id"), f"{out_dir}/typed")
+    finally:
+        parsed.unpersist()
 
 
 def split_first_comma(lines: DataFrame) -> DataFrame:

@@ -190,6 +190,26 @@ def test_view_log_loading_quarantines_malformed_lines(spark, scratch):
     assert spark.read.parquet(scratch + "/out/quarantine").count() == 4
 
 
+def test_view_log_loading_parses_lines_once_for_both_tables(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/logs")
+    # Made-up view-log lines, some malformed on purpose.
+    _write_lines(f"{scratch}/logs/views-a.csv", ["1,2,", "1,2,", "", "", "7", ",3,", "3,,", "4,99999999999", "5, 6"])
+    plans = []
+    for name in ("write_table", "write_and_reload"):
+        def write(df, path, original=getattr(logs, name)):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return original(df, path)
+
+        monkeypatch.setattr(logs, name, write)
+    typed = logs.load_view_logs(spark, f"{scratch}/logs", f"{scratch}/out")
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert typed.columns == ["user_id", "chapter_id"] and sorted(map(tuple, typed.collect())) == [(1, 2), (1, 2)]
+    user, chapter = "user_id not a whole number", "chapter_id not a whole number"
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert quarantine.columns == ["line", "reason"]
+    assert sorted(map(tuple, quarantine.collect())) == [("", user), ("", user), (",3,", user), ("3,,", chapter), ("4,99999999999", chapter), ("5, 6", chapter), ("7", chapter)]
+
+
 def test_late_files_and_bad_batches_lose_nothing(spark, tiny, scratch):
     """One file per partition, newest first, after a first file of bad messages only."""
     source = spark.read.parquet(tiny + "/view_messages.parquet")
